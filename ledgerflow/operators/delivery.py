@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.session import ship_package
+
 ATTEMPTS = 3
 DELAY_S = 3.0
 SUCCESS = 200
@@ -104,6 +106,7 @@ def deliver_batches(payloads: DataFrame, send: Callable[[int, int, str], int],
     ordered. The report must be written once before it is read, since every action
     on it would send again.
     """
+    ship_package(payloads.sparkSession)
     ranged = payloads.select("batch_no", "profiles", "body").repartitionByRange(streams, "batch_no")
     ordered = ranged.sortWithinPartitions("batch_no")
     return ordered.mapInArrow(_Deliverer(send, attempts, delay_s, sleep), REPORT_SCHEMA)

@@ -18,13 +18,14 @@ def _zero_if_missing(c, cast: str):
     return F.coalesce(c, F.lit(0)).cast(cast)
 
 
-def user_profiles(snapshot: DataFrame) -> DataFrame:
+def user_profiles(snapshot: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flat profile fields per snapshot row; NULL or NaN metrics become 0, -1 stays -1.
 
     Repeated rows, repeated users and NULL users are all kept: the export sends what
-    the snapshot holds.
+    the snapshot holds. Columns named in ``keep`` are carried through first.
     """
     return snapshot.select(
+        *keep,
         "account_num",
         F.col("user_id").alias("identity"),
         F.lit("profile").alias("type"),

@@ -8,6 +8,7 @@ per-date replacement absorb.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _schema_path(path: str) -> str:
+    # Spark readers skip names starting with '_', so the schema record sits inside the table.
+    return f"{path}/_schema"
+
+
+def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The schema recorded when ``ensure_table`` created the table, if it did."""
+    try:
+        text = spark.read.text(_schema_path(path)).first()
+    except AnalysisException:
+        return None
+    return T.StructType.fromJson(json.loads(text[0])) if text else None
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a readable table is stored at ``path``."""
+    """True when a table is stored at ``path``, even one created empty."""
+    if stored_schema(spark, path) is not None:
+        return True
     try:
         spark.read.parquet(path).schema
         return True
@@ -24,6 +41,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table, using its recorded schema so an empty table reads as empty."""
+    schema = stored_schema(spark, path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Replace every row of the table, whatever its dates (static overwrite)."""
     df.write.mode("overwrite").parquet(path)
@@ -62,6 +86,8 @@ def ensure_table(spark: SparkSession, df: DataFrame, path: str,
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(path)
+    record = df.sparkSession.createDataFrame([(df.schema.json(),)], "schema string")
+    record.coalesce(1).write.mode("overwrite").text(_schema_path(path))
     return True
 
 

@@ -74,7 +74,7 @@ def _stored_with_keys(spark: SparkSession, store: FunnelStore) -> DataFrame | No
     if not (sinks.table_exists(spark, store.loan_history) and sinks.table_exists(spark, store.ledger)):
         return None
     ledger = with_load_key(spark.read.parquet(store.ledger)).select("file_id", "load_key")
-    return spark.read.parquet(store.loan_history).join(ledger, "file_id")
+    return sinks.read_stored(spark, store.loan_history).join(ledger, "file_id")
 
 
 def run_loan_funnel(spark: SparkSession, inputs: Inputs, manifest: DataFrame, store: FunnelStore,
@@ -120,7 +120,7 @@ def run_loan_funnel(spark: SparkSession, inputs: Inputs, manifest: DataFrame, st
 
     channel = source_candidates(inputs.funnel_rows, files)
     stored_channels = (
-        spark.read.parquet(store.source_history).select("source", "file_date")
+        sinks.read_stored(spark, store.source_history).select("source", "file_date")
         if sinks.table_exists(spark, store.source_history) else None
     )
     channel = merge_insert(channel, stored_channels, ["source", "file_date"]).select(*SOURCE_HISTORY_COLUMNS)
@@ -132,7 +132,7 @@ def run_loan_funnel(spark: SparkSession, inputs: Inputs, manifest: DataFrame, st
     ).withColumn("job", F.lit(cfg.funnel_job))
     sinks.append_rows(ledger_rows, store.ledger)
 
-    history = spark.read.parquet(store.loan_history)
+    history = sinks.read_stored(spark, store.loan_history)
     sinks.replace_table(rollup(history).select(*ROLLUP_COLUMNS), store.loan_funnel)
 
     sinks.write_checkpoint(spark, store.checkpoint, cfg.funnel_job, last_date, now)

@@ -27,3 +27,28 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``ledgerflow`` importable in executor Python workers, once per application.
+
+    Jobs that run Python inside tasks (delivery, workbook decoding) need it there; a
+    zip of the package is added with ``addPyFile``, the same as ``--py-files``.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="ledgerflow-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "ledgerflow"), "zip", os.path.dirname(package), os.path.basename(package)
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
