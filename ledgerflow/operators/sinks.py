@@ -76,18 +76,16 @@ def append_rows(df: DataFrame, path: str, partition_col: str | None = None) -> N
 
 def ensure_table(spark: SparkSession, df: DataFrame, path: str,
                  partition_col: str | None = None) -> bool:
-    """Create an empty table with ``df``'s schema unless one exists; True if created.
+    """Create the table with ``df``'s schema unless one exists; True if created.
 
-    Only the schema is used: ``limit(0)`` folds to an empty relation, so no input is read.
+    Only the schema is used, so no input is read: the table starts as its folder and
+    a schema record, which ``read_stored`` reads as an empty table. Rows are added
+    later by appends, partitioned by ``partition_col``.
     """
     if table_exists(spark, path):
         return False
-    writer = df.limit(0).write.mode("ignore")
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(path)
-    record = df.sparkSession.createDataFrame([(df.schema.json(),)], "schema string")
-    record.coalesce(1).write.mode("overwrite").text(_schema_path(path))
+    record = spark.createDataFrame([(df.schema.json(),)], "schema string")
+    record.coalesce(1).write.mode("ignore").text(_schema_path(path))
     return True
 
 
