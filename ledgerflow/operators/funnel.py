@@ -99,23 +99,44 @@ def conform_loan_rows(loan_rows: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def latest_stored(history: DataFrame) -> DataFrame:
-    """Each loan's latest stored line: greatest file_date, later-loaded file, greater row_no.
+def latest_state(lines: DataFrame) -> DataFrame:
+    """Per loan, its latest line as ``latest = struct(load_key, row_no, s)``.
 
-    ``history`` must carry ``load_key``. Returns ``loan_id, prior_key, prior_date,
-    prior_status`` (upper-cased, NULL if NULL); a plain aggregate, so skew-safe.
+    ``s`` is the upper-cased status (NULL if NULL). A plain max aggregate, so it is
+    skew-safe, and states of two sets of lines merge with ``merge_states``.
     """
-    latest = history.groupBy("loan_id").agg(
-        F.max(F.struct("load_key", "row_no", F.upper("booked_status").alias("s"))).alias("_m")
+    return lines.groupBy("loan_id").agg(
+        F.max(F.struct("load_key", "row_no", F.upper("booked_status").alias("s"))).alias("latest")
     )
-    return latest.select(
+
+
+def merge_states(*states: DataFrame) -> DataFrame:
+    """Latest line per loan over several states (max of the ``latest`` structs)."""
+    union = states[0]
+    for other in states[1:]:
+        union = union.unionByName(other)
+    return union.groupBy("loan_id").agg(F.max("latest").alias("latest"))
+
+
+def prior_from_state(state: DataFrame) -> DataFrame:
+    """The gate's view of a state: ``loan_id, prior_key, prior_date, prior_status``."""
+    return state.select(
         "loan_id",
-        F.col("_m.load_key").alias("prior_key"),
-        F.col("_m.load_key.file_date").alias("prior_date"),
-        F.col("_m.s").alias("prior_status"),
+        F.col("latest.load_key").alias("prior_key"),
+        F.col("latest.load_key.file_date").alias("prior_date"),
+        F.col("latest.s").alias("prior_status"),
     )
 
 
+def latest_stored(history: DataFrame) -> DataFrame:
+    """Each loan's latest stored line: greatest file_date, later-loaded file, greater row_no.
+
+    ``history`` must carry ``load_key``. Returns ``loan_id, prior_key, prior_date,
+    prior_status`` (upper-cased, NULL if NULL).
+    """
+    return prior_from_state(latest_state(history))
+
+
 def gate(rows: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """Decide, for every conformed line, whether the funnel load stores it.
 

@@ -30,6 +30,20 @@ def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
     return T.StructType.fromJson(json.loads(text[0])) if text else None
 
 
+def run_concurrently(*writes) -> None:
+    """Run independent writes as concurrent Spark jobs; re-raise the first failure.
+
+    Each write is a zero-argument callable. Spark schedules jobs submitted from
+    separate threads side by side, so small writes overlap instead of queueing.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        futures = [pool.submit(w) for w in writes]
+    for f in futures:
+        f.result()
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a table is stored at ``path``, even one created empty."""
     if stored_schema(spark, path) is not None:

@@ -27,8 +27,10 @@ from ledgerflow.operators.funnel import (
     conform_loan_rows,
     gate,
     header_collisions,
-    latest_stored,
+    latest_state,
     merge_insert,
+    merge_states,
+    prior_from_state,
     rollup,
     sheet_route,
     source_candidates,
@@ -36,7 +38,7 @@ from ledgerflow.operators.funnel import (
 from ledgerflow.plans.config import DEFAULT, Inputs, JobConfig
 from ledgerflow.sources.checkpoint import read_watermark
 from ledgerflow.sources.landing import loan_files, with_load_key
-from ledgerflow.sources.storage import new_run_dir
+from ledgerflow.sources.storage import new_run_dir, shared_dir
 
 
 @dataclass
@@ -77,9 +79,43 @@ def _stored_with_keys(spark: SparkSession, store: FunnelStore) -> DataFrame | No
     return sinks.read_stored(spark, store.loan_history).join(ledger, "file_id")
 
 
+def _current_state(spark: SparkSession, store: FunnelStore) -> DataFrame | None:
+    """Latest stored line per loan, from the state table (or rebuilt once from history)."""
+    if sinks.table_exists(spark, store.loan_state):
+        return spark.read.parquet(store.loan_state)
+    stored = _stored_with_keys(spark, store)
+    return latest_state(stored) if stored is not None else None
+
+
+def _replace_from(df: DataFrame, path: str) -> None:
+    """Replace a table with rows computed from its own old version.
+
+    A reliable checkpoint in the shared folder first cuts the lineage, so the new
+    rows no longer read the files being overwritten.
+    """
+    shared_dir(df.sparkSession)
+    sinks.replace_table(df.checkpoint(eager=True), path)
+
+
+def _sync_checkpoint(spark: SparkSession, store: FunnelStore, cfg: JobConfig, watermark,
+                     now: dt.datetime | None) -> None:
+    """Write the checkpoint as the greatest file_date the ledger holds, if it moved."""
+    if not sinks.table_exists(spark, store.ledger):
+        return
+    latest = spark.read.parquet(store.ledger).agg(F.max("file_date").alias("d")).first().d
+    if latest is not None and (watermark is None or latest > watermark):
+        sinks.write_checkpoint(spark, store.checkpoint, cfg.funnel_job, latest, now)
+
+
 def run_loan_funnel(spark: SparkSession, inputs: Inputs, manifest: DataFrame, store: FunnelStore,
                     cfg: JobConfig = DEFAULT, now: dt.datetime | None = None) -> DataFrame:
-    """One run of the funnel job over ``manifest``; returns the loan rollup as stored."""
+    """One run of the funnel job over ``manifest``; returns the loan rollup as stored.
+
+    Writes go histories, quarantine, state and rollup, ledger, checkpoint. A crash
+    anywhere replays to the same tables: files not in the ledger are gated again
+    against the state as it was, the insert-only merges drop keys already stored,
+    and the min/max merges of state and rollup absorb lines counted twice.
+    """
     checkpoint = sinks.read_checkpoint_file(spark, store.checkpoint)
     watermark = read_watermark(checkpoint, cfg.funnel_job).first().last_processed_date
 
@@ -95,48 +131,83 @@ def run_loan_funnel(spark: SparkSession, inputs: Inputs, manifest: DataFrame, st
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     pending.write.parquet(f"{store.pending_files}/{run_id}")
     files = with_load_key(spark.read.parquet(f"{store.pending_files}/{run_id}"))
-    last_date = files.agg(F.max("file_date").alias("d")).first().d
-    if last_date is None:
+    if files.isEmpty():
+        _sync_checkpoint(spark, store, cfg, watermark, now)
         return read_rollup(spark, store)
+    dates = files.select("file_date").distinct()
 
-    stored = _stored_with_keys(spark, store)
-    prior = latest_stored(stored) if stored is not None else None
+    state = _current_state(spark, store)
+    prior = prior_from_state(state) if state is not None else None
     decided = gate(conform_loan_rows(inputs.loan_rows, files), prior)
     staged = f"{store.gate_staging}/{run_id}"
-    decided.drop("load_key").write.parquet(staged)
+    decided.write.parquet(staged)
     decided = spark.read.parquet(staged)
-
-    stored_keys = stored.select("loan_id", "file_date") if stored is not None else None
-    new_lines = merge_insert(decided.filter("stored"), stored_keys, ["loan_id", "file_date"])
-    new_lines = new_lines.select(*HISTORY_COLUMNS)
-    sinks.ensure_table(spark, new_lines, store.loan_history, "file_date")
-    sinks.append_rows(new_lines, store.loan_history, "file_date")
-    sinks.append_rows(
-        decided.filter(~F.col("stored")).select(
+    accepted = decided.filter("stored")
+
+    history_exists = sinks.table_exists(spark, store.loan_history)
+    channels_exist = sinks.table_exists(spark, store.source_history)
+    rejections_exist = sinks.table_exists(spark, store.gate_rejections)
+    rollup_exists = sinks.table_exists(spark, store.loan_funnel)
+
+    def write_history() -> None:
+        # Only the pending dates' partitions can hold a clashing key, so the merge
+        # reads just those (dynamic partition pruning on file_date).
+        stored_keys = None
+        if history_exists:
+            stored_keys = sinks.read_stored(spark, store.loan_history).join(
+                F.broadcast(dates), "file_date", "left_semi").select("loan_id", "file_date")
+        new_lines = merge_insert(accepted, stored_keys, ["loan_id", "file_date"]).select(*HISTORY_COLUMNS)
+        sinks.ensure_table(spark, new_lines, store.loan_history, "file_date")
+        sinks.append_rows(new_lines, store.loan_history, "file_date")
+
+    def write_quarantine() -> None:
+        dropped = decided.filter(~F.col("stored")).select(
             "file_id", "row_no", "loan_id", "file_date", "reason", "latest_status"
-        ),
-        store.gate_rejections,
-    )
-
-    channel = source_candidates(inputs.funnel_rows, files)
-    stored_channels = (
-        sinks.read_stored(spark, store.source_history).select("source", "file_date")
-        if sinks.table_exists(spark, store.source_history) else None
-    )
-    channel = merge_insert(channel, stored_channels, ["source", "file_date"]).select(*SOURCE_HISTORY_COLUMNS)
-    sinks.ensure_table(spark, channel, store.source_history, "file_date")
-    sinks.append_rows(channel, store.source_history, "file_date")
+        )
+        if rejections_exist:
+            seen = spark.read.parquet(store.gate_rejections).join(files.select("file_id"), "file_id", "left_semi")
+            dropped = merge_insert(dropped, seen, ["file_id", "row_no"])
+        sinks.append_rows(dropped, store.gate_rejections)
+
+    def write_channels() -> None:
+        channel = source_candidates(inputs.funnel_rows, files)
+        stored_channels = None
+        if channels_exist:
+            stored_channels = sinks.read_stored(spark, store.source_history).join(
+                F.broadcast(dates), "file_date", "left_semi").select("source", "file_date")
+        channel = merge_insert(channel, stored_channels, ["source", "file_date"]).select(*SOURCE_HISTORY_COLUMNS)
+        sinks.ensure_table(spark, channel, store.source_history, "file_date")
+        sinks.append_rows(channel, store.source_history, "file_date")
+
+    # State and rollup are min/max merges of the old tables with this run's lines,
+    # so a run reads one row per loan instead of the whole history.
+    def write_state() -> None:
+        new_state = latest_state(accepted)
+        _replace_from(merge_states(state, new_state) if state is not None else new_state, store.loan_state)
+
+    def write_rollup() -> None:
+        new_rollup = rollup(accepted).select(*ROLLUP_COLUMNS)
+        if rollup_exists:
+            new_rollup = rollup(spark.read.parquet(store.loan_funnel).unionByName(new_rollup))
+        _replace_from(new_rollup.select(*ROLLUP_COLUMNS), store.loan_funnel)
+
+    sinks.run_concurrently(write_history, write_quarantine, write_channels, write_state, write_rollup)
 
     ledger_rows = sinks.with_archive_path(
         files.select("file_id", "path", "modification_time", "file_date"), cfg.archive_folder
     ).withColumn("job", F.lit(cfg.funnel_job))
     sinks.append_rows(ledger_rows, store.ledger)
+    _sync_checkpoint(spark, store, cfg, watermark, now)
+    return read_rollup(spark, store)
 
-    history = sinks.read_stored(spark, store.loan_history)
-    sinks.replace_table(rollup(history).select(*ROLLUP_COLUMNS), store.loan_funnel)
 
-    sinks.write_checkpoint(spark, store.checkpoint, cfg.funnel_job, last_date, now)
-    return read_rollup(spark, store)
+def rebuild_rollup(spark: SparkSession, store: FunnelStore) -> None:
+    """Recompute state and rollup from the whole history, e.g. after restoring it."""
+    stored = _stored_with_keys(spark, store)
+    if stored is None:
+        return
+    _replace_from(latest_state(stored), store.loan_state)
+    _replace_from(rollup(stored).select(*ROLLUP_COLUMNS), store.loan_funnel)
 
 
 ROLLUP_SCHEMA = T.StructType(

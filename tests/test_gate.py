@@ -134,3 +134,22 @@ def test_replayed_run_inserts_nothing_twice(spark, medium, tmp_path):
     run_loan_funnel(spark, inputs, inputs.landing_files, store)
     assert spark.read.parquet(store.loan_history).count() == before
     assert spark.read.parquet(store.ledger).count() == ledger
+
+
+def test_incremental_rollup_equals_full_rebuild(spark, medium, tmp_path):
+    from ledgerflow.operators.funnel import ROLLUP_COLUMNS
+    from ledgerflow.plans.funnel import _stored_with_keys, rebuild_rollup
+    from ledgerflow.operators.funnel import latest_state, rollup
+
+    inputs = Inputs(spark, medium)
+    store = FunnelStore(str(tmp_path / "resume"))
+    early = inputs.landing_files.filter(F.col("modification_time") <= F.lit(dt.datetime(2024, 2, 1)))
+    run_loan_funnel(spark, inputs, early, store)
+    incremental = run_loan_funnel(spark, inputs, inputs.landing_files, store)
+    stored = _stored_with_keys(spark, store)
+    full = rollup(stored).select(*ROLLUP_COLUMNS)
+    assert sorted(map(tuple, incremental.collect())) == sorted(map(tuple, full.collect()))
+    state = spark.read.parquet(store.loan_state)
+    assert sorted(map(tuple, state.collect())) == sorted(map(tuple, latest_state(stored).collect()))
+    rebuild_rollup(spark, store)
+    assert sorted(map(tuple, spark.read.parquet(store.loan_funnel).collect())) == sorted(map(tuple, full.collect()))
