@@ -79,6 +79,19 @@ def _stored_with_keys(spark: SparkSession, store: FunnelStore) -> DataFrame | No
     return sinks.read_stored(spark, store.loan_history).join(ledger, "file_id")
 
 
+# Up to this many pending files, their ids filter the line scans directly, so
+# Parquet row-group statistics skip other files' lines; beyond it, the join does.
+PUSHDOWN_FILES = 1000
+
+
+def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines of the pending ``files``, with the file filter pushed into the scan when small."""
+    ids = files.select("file_id").limit(PUSHDOWN_FILES + 1).collect()
+    if len(ids) > PUSHDOWN_FILES:
+        return lines
+    return lines.filter(F.col("file_id").isin([r.file_id for r in ids]))
+
+
 def _current_state(spark: SparkSession, store: FunnelStore) -> DataFrame | None:
     """Latest stored line per loan, from the state table (or rebuilt once from history)."""
     if sinks.table_exists(spark, store.loan_state):
@@ -138,7 +151,7 @@ def run_loan_funnel(spark: SparkSession, inputs: Inputs, manifest: DataFrame, st
 
     state = _current_state(spark, store)
     prior = prior_from_state(state) if state is not None else None
-    decided = gate(conform_loan_rows(inputs.loan_rows, files), prior)
+    decided = gate(conform_loan_rows(lines_of(inputs.loan_rows, files), files), prior)
     staged = f"{store.gate_staging}/{run_id}"
     decided.write.parquet(staged)
     decided = spark.read.parquet(staged)
@@ -170,7 +183,7 @@ def run_loan_funnel(spark: SparkSession, inputs: Inputs, manifest: DataFrame, st
         sinks.append_rows(dropped, store.gate_rejections)
 
     def write_channels() -> None:
-        channel = source_candidates(inputs.funnel_rows, files)
+        channel = source_candidates(lines_of(inputs.funnel_rows, files), files)
         stored_channels = None
         if channels_exist:
             stored_channels = sinks.read_stored(spark, store.source_history).join(

@@ -136,27 +136,32 @@ def loan_snapshot_as_of(spark: SparkSession, root: str, as_of: dt.date = AS_OF)
     return rollup(history).select(*ROLLUP_COLUMNS)
 
 
+# Lines per ordered chunk of one (loan, file); bounds the rows any window sorts.
+TRANSITION_CHUNK = 4096
+
+
 def status_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Loans per change of booking status across the daily workbooks, before any gate.
 
-    Pairs are found in two levels so no window holds all of a busy loan's lines:
-    within one (loan, file), then between each file's first status and the previous
-    file's last one, over one row per (loan, file).
+    Adjacent pairs are found in two levels so no task orders all lines of a busy
+    loan: within fixed-size chunks of a (loan, file) by ``row_no``, then between the
+    last status of each chunk and the first of the next, over one row per chunk.
     """
     lines = _all_dated_lines(Inputs(spark, root)).filter(F.col("booked_status").isNotNull()).select(
-        "loan_id", "file_id", "load_key", "row_no", F.upper("booked_status").alias("status")
+        "loan_id", "load_key", "row_no", F.upper("booked_status").alias("status"),
+        F.floor(F.col("row_no") / F.lit(TRANSITION_CHUNK)).alias("chunk"),
     )
-    in_file = Window.partitionBy("loan_id", "file_id").orderBy("row_no")
+    in_chunk = Window.partitionBy("loan_id", "load_key", "chunk").orderBy("row_no")
     within = lines.select(
-        "loan_id", F.lag("status").over(in_file).alias("from_status"), F.col("status").alias("to_status")
+        "loan_id", F.lag("status").over(in_chunk).alias("from_status"), F.col("status").alias("to_status")
     )
-    per_file = lines.groupBy("loan_id", "load_key").agg(
+    per_chunk = lines.groupBy("loan_id", "load_key", "chunk").agg(
         F.min(F.struct("row_no", "status"))["status"].alias("first"),
         F.max(F.struct("row_no", "status"))["status"].alias("last"),
     )
-    across_files = Window.partitionBy("loan_id").orderBy("load_key")
-    between = per_file.select(
-        "loan_id", F.lag("last").over(across_files).alias("from_status"), F.col("first").alias("to_status")
+    across = Window.partitionBy("loan_id").orderBy("load_key", "chunk")
+    between = per_chunk.select(
+        "loan_id", F.lag("last").over(across).alias("from_status"), F.col("first").alias("to_status")
     )
     pairs = within.unionByName(between).filter(
         F.col("from_status").isNotNull() & (F.col("from_status") != F.col("to_status"))

@@ -12,7 +12,7 @@ import datetime as dt
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,22 +126,26 @@ def run_spend_snapshot(spark: SparkSession, inputs: Inputs, store: SpendStore,
     check_bound_columns(inputs.sheet_headers, c.file_id)
 
     lines = typed_txn_rows(inputs.txn_rows.filter(F.col("file_id") == F.lit(c.file_id)))
-    metrics = account_metrics(lines).withColumn("file_date", F.lit(c.file_date))
-    snapshot = snapshot_rows(inputs.account_map, metrics, [c.file_date])
+    aggregated = Observation("accounts_aggregated")
+    metrics = account_metrics(lines).observe(aggregated, F.count(F.lit(1)).alias("n"))
+    snapshot = snapshot_rows(inputs.account_map, metrics.withColumn("file_date", F.lit(c.file_date)),
+                             [c.file_date])
+    seeded = Observation("snapshot_rows")
+    snapshot = snapshot.observe(seeded, F.count(F.lit(1)).alias("n"))
 
     sinks.replace_table(snapshot.select(*SNAPSHOT_COLUMNS), store.snapshot)
     written = spark.read.schema(SNAPSHOT_SCHEMA).parquet(store.snapshot)
-    sinks.replace_partitions(written, store.history)
-    sinks.replace_table(coverage_stats(written), store.coverage)
-
-    counts = written.agg(F.count(F.lit(1)).alias("n")).first().n
-    seeded = inputs.account_map.count()
-    aggregated = metrics.count()
+    # One snapshot row per mapping row: the seeded rows are the rows to export.
+    rows = seeded.get["n"]
     audit = spark.createDataFrame(
-        [(seeded, aggregated, counts, math.ceil(counts / cfg.batch_size))],
+        [(rows, aggregated.get["n"], rows, math.ceil(rows / cfg.batch_size))],
         "seeded_rows long, accounts_aggregated long, export_rows long, export_batches long",
     )
-    sinks.replace_table(audit, store.audit)
+    sinks.run_concurrently(
+        lambda: sinks.replace_partitions(written, store.history),
+        lambda: sinks.replace_table(coverage_stats(written), store.coverage),
+        lambda: sinks.replace_table(audit, store.audit),
+    )
     ledger_row = files.filter(F.col("file_id") == F.lit(c.file_id)).select(
         "file_id", "path", "modification_time", "file_date",
         F.lit(cfg.spend_job).alias("job"),
