@@ -212,6 +212,34 @@ def gate(rows: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     ).drop("_mode", "_frozen_status")
 
 
+def merge_update(target: DataFrame, source: DataFrame, keys: list[str], columns: list[str],
+                 where=None) -> DataFrame:
+    """Update-only merge: target rows matching ``source`` on ``keys`` take its ``columns``.
+
+    Other target rows stay as they are and unmatched source rows are dropped. A
+    match marker, not ``coalesce``, decides, so a NULL in the source does update.
+    ``where`` (a Column over the target) limits which target rows may match. More
+    than one source row per key is refused, as SQL MERGE refuses it.
+    """
+    repeated = source.groupBy(*keys).count().filter("count > 1").limit(1).collect()
+    if repeated:
+        raise ValueError(f"merge source has more than one row for key {tuple(repeated[0])[:-1]}")
+    s = source.select(*[F.col(k).alias(f"_s_{k}") for k in keys],
+                      *[F.col(c).alias(f"_s_{c}") for c in columns], F.lit(True).alias("_s_hit"))
+    cond = None
+    for k in keys:
+        c = target[k] == s[f"_s_{k}"]
+        cond = c if cond is None else cond & c
+    if where is not None:
+        cond = cond & where
+    joined = target.join(s, cond, "left")
+    hit = F.col("_s_hit").isNotNull()
+    return joined.select(*[
+        F.when(hit, F.col(f"_s_{c}")).otherwise(target[c]).alias(c) if c in columns else target[c]
+        for c in target.columns
+    ])
+
+
 def merge_insert(candidates: DataFrame, stored_keys: DataFrame | None, keys: list[str]) -> DataFrame:
     """Insert-only merge: keep candidates whose key is not stored yet.
 
