@@ -283,38 +283,51 @@ def ensure_history_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_path string, attempt int, created boolean, columns int, rows long")
 
 
-def booking_propensity(spark: SparkSession, root: str) -> DataFrame:
-    """Score each open loan's chance of reaching a booking from its channel and steps.
+def booking_features(funnel: DataFrame) -> DataFrame:
+    """Per loan: channel, the nine pre-booking step flags, and the outcome if known.
 
-    Trained on loans whose outcome is known: booked (a bookings date or a booked or
-    approved status) or closed without booking (rejected or dropped). A logistic
-    regression over the channel and the nine pre-booking step flags, fitted with
-    Spark ML on the executors.
+    ``label`` is 1.0 for a booked loan (a bookings date, or a booked or approved
+    status), 0.0 for one closed without booking (rejected or dropped), else NULL.
     """
-    f = _funnel(spark, root)
     status = F.upper(strip_unicode("booked_status"))
     booked = F.col("bookings").isNotNull() | status.isin("BOOKED", "APPROVED")
     closed = status.isin("REJECTED", "DROPPED")
-    steps = STEPS[:-1]
-    data = f.select(
+    return funnel.select(
         "loan_id",
         F.lower(loan_source("loan_id")).alias("channel"),
-        *[F.col(s).isNotNull().cast("double").alias(s) for s in steps],
+        *[F.col(s).isNotNull().cast("double").alias(s) for s in STEPS[:-1]],
         F.when(booked, 1.0).when(closed, 0.0).alias("label"),
     )
-    known = data.filter(F.col("label").isNotNull())
-    open_loans = data.filter(F.col("label").isNull())
-    model = Pipeline(stages=[
+
+
+def fit_booking_model(known: DataFrame):
+    """Logistic regression of booking on channel and steps reached, fitted by Spark ML."""
+    steps = STEPS[:-1]
+    return Pipeline(stages=[
         StringIndexer(inputCol="channel", outputCol="channel_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["channel_ix"], outputCols=["channel_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["channel_vec", *steps], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]).fit(known)
-    scored = model.transform(open_loans)
-    reached = sum(F.col(s).cast("int") for s in steps)
-    return scored.select(
+
+
+def score_loans(model, loans: DataFrame) -> DataFrame:
+    """``loan_id, channel, steps_reached, booking_score`` for each loan given."""
+    reached = sum(F.col(s).cast("int") for s in STEPS[:-1])
+    return model.transform(loans).select(
         "loan_id",
         "channel",
         reached.alias("steps_reached"),
         vector_to_array("probability")[1].alias("booking_score"),
     )
+
+
+def booking_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Score each open loan's chance of reaching a booking from its channel and steps.
+
+    Trained on loans whose outcome is known, scored on the rest; the model is fitted
+    on the executors, and scoring is a plain projection.
+    """
+    data = booking_features(_funnel(spark, root))
+    model = fit_booking_model(data.filter(F.col("label").isNotNull()))
+    return score_loans(model, data.filter(F.col("label").isNull()))

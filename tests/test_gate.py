@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -68,8 +70,9 @@ def test_gate_equals_file_by_file_load(spark, seed):
     assert one_pass(spark, files, lines) == sequential_load(files, lines)
 
 
-def test_gate_on_sample_tables(spark, medium):
-    inputs = Inputs(spark, medium)
+@pytest.mark.parametrize("sample", ["medium", "odd"])
+def test_gate_on_sample_tables(spark, request, sample):
+    inputs = Inputs(spark, request.getfixturevalue(sample))
     loadable, _ = classify_loan_files(inputs.landing_files, inputs.sheet_headers, DEFAULT)
     files = [r.asDict() for r in loadable.collect()]
     ids = [f["file_id"] for f in files]
