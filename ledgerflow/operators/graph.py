@@ -2,10 +2,13 @@
 
 Each account starts labelled with itself. A round gives every user the smallest
 label among its accounts, then every account the smallest label among its users
-(and its own). Labels only decrease, so rounds stop when none changes; each round is
-two joins and two aggregates, which partially aggregate before their shuffles, so a
-user or account with very many links never lands whole in one task. Lineage is cut
-with a reliable checkpoint each round.
+(and its own), then lets each account jump to its label's own label (a label is
+itself an account of the component). Jumping halves long chains each round, so
+rounds grow with the logarithm of a chain's length rather than with it. Labels only
+decrease, so rounds stop when none changes. Every step is a join or an aggregate
+that partially aggregates before its shuffle, so a user or account with very many
+links never lands whole in one task. Lineage is cut with a reliable checkpoint each
+round.
 """
 
 from __future__ import annotations
@@ -36,12 +39,21 @@ def account_components(mapping: DataFrame, max_rounds: int = 100) -> DataFrame:
             edges.join(user_labels, "user_id")
             .groupBy("account_num").agg(F.min("label").alias("offered"))
         )
+        proposed = labels.join(offered, "account_num", "left").select(
+            "account_num", "label", F.least("label", F.coalesce("offered", "label")).alias("_new")
+        )
+        hop = proposed.select(F.col("account_num").alias("_new"), F.col("_new").alias("_hop"))
         updated = (
-            labels.join(offered, "account_num", "left")
+            proposed.join(hop, "_new", "left")
+            .select(
+                "account_num",
+                F.least("_new", F.coalesce("_hop", "_new")).alias("new_label"),
+                "label",
+            )
             .select(
                 "account_num",
-                F.least("label", F.coalesce("offered", "label")).alias("label"),
-                (F.coalesce(F.col("offered") < F.col("label"), F.lit(False))).alias("_changed"),
+                F.col("new_label").alias("label"),
+                (F.col("new_label") < F.col("label")).alias("_changed"),
             )
             .checkpoint(eager=True)
         )

@@ -89,3 +89,12 @@ def test_spend_quantiles_within_rank_bounds(spark, small):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert any(abs(k - q * n) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_long_chain_settles_in_few_rounds(spark):
+    # A chain of 300 accounts linked pairwise through shared users, listed in reverse.
+    n = 300
+    rows = [(f"a{i:04d}", f"u{i:04d}") for i in range(n)] + [(f"a{i + 1:04d}", f"u{i:04d}") for i in range(n - 1)]
+    mapping = spark.createDataFrame(rows[::-1], "account_num string, user_id string")
+    got = account_components(mapping, max_rounds=20).collect()
+    assert {r.cluster_id for r in got} == {"a0000"} and len(got) == n
