@@ -38,13 +38,23 @@ def user_profiles(snapshot: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def assign_positions(df: DataFrame, order: list[str], batch_size: int = BATCH_SIZE) -> DataFrame:
     """Number rows 1..n in ``order`` (ascending, NULLs first) and cut batches of ``batch_size``.
 
-    The sort range-partitions the rows, and a reliable checkpoint fixes that layout so
-    numbering is stable even if an executor is lost. Each partition then counts its
+    Rows equal in ``order`` must be interchangeable (equal in every column), since
+    their relative order is arbitrary. The sort range-partitions the rows, and a
+    reliable checkpoint fixes that layout so numbering is stable even if an executor
+    is lost. Each partition then counts its
     rows; the counts (one per partition) give each partition's offset, which is
     broadcast back. No single task ever sees all rows.
     """
     shared_dir(df.sparkSession)
-    ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).checkpoint(eager=True)
+    # A seeded random last key lets the range partitioner split a run of equal keys
+    # (a hot account or NULL) over several partitions; such rows are interchangeable.
+    salt = F.rand(seed=17).alias("_salt")
+    ordered = (
+        df.select("*", salt)
+        .orderBy(*[F.col(c).asc_nulls_first() for c in order], "_salt")
+        .drop("_salt")
+        .checkpoint(eager=True)
+    )
     pid = F.spark_partition_id()
     local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
     numbered = ordered.select("*", pid.alias("_part"), local.alias("_local"))

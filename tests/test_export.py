@@ -95,3 +95,19 @@ def test_export_run_on_sample(spark, small):
     per_batch = attempts.groupBy("batch_no").agg(F.count(F.lit(1)).alias("n")).collect()
     made = {r.batch_no: r.n for r in per_batch}
     assert {r.batch_no: r.attempts for r in report if r.attempts} == made
+
+
+def test_a_hot_key_spreads_over_partitions(spark):
+    from pyspark.sql import functions as F
+    # Made-up export rows where one key holds most rows.
+    rows = [("000001", "u1")] * 3000 + [(f"{i:06d}", "u") for i in range(2, 500)]
+    df = spark.createDataFrame(rows, "account_num string, user_id string").repartition(8)
+    # Small data would otherwise be coalesced into one partition, hiding the split.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = assign_positions(df, ["account_num", "user_id"])
+        assert sorted(r.position for r in numbered.collect()) == list(range(1, len(rows) + 1))
+        per_part = numbered.groupBy(F.spark_partition_id().alias("p")).count().collect()
+        assert max(r["count"] for r in per_part) < 3000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
