@@ -12,7 +12,7 @@ import datetime as dt
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,19 +126,17 @@ def run_spend_snapshot(spark: SparkSession, inputs: Inputs, store: SpendStore,
     check_bound_columns(inputs.sheet_headers, c.file_id)
 
     lines = typed_txn_rows(inputs.txn_rows.filter(F.col("file_id") == F.lit(c.file_id)))
-    aggregated = Observation("accounts_aggregated")
-    metrics = account_metrics(lines).observe(aggregated, F.count(F.lit(1)).alias("n"))
+    metrics = account_metrics(lines)
     snapshot = snapshot_rows(inputs.account_map, metrics.withColumn("file_date", F.lit(c.file_date)),
                              [c.file_date])
-    seeded = Observation("snapshot_rows")
-    snapshot = snapshot.observe(seeded, F.count(F.lit(1)).alias("n"))
 
     sinks.replace_table(snapshot.select(*SNAPSHOT_COLUMNS), store.snapshot)
     written = spark.read.schema(SNAPSHOT_SCHEMA).parquet(store.snapshot)
     # One snapshot row per mapping row: the seeded rows are the rows to export.
-    rows = seeded.get["n"]
+    # Both counts are cheap: Parquet footers, and one file's lines re-aggregated.
+    rows = written.count()
     audit = spark.createDataFrame(
-        [(rows, aggregated.get["n"], rows, math.ceil(rows / cfg.batch_size))],
+        [(rows, metrics.count(), rows, math.ceil(rows / cfg.batch_size))],
         "seeded_rows long, accounts_aggregated long, export_rows long, export_batches long",
     )
     sinks.run_concurrently(
