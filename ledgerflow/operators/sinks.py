@@ -88,6 +88,19 @@ def append_rows(df: DataFrame, path: str, partition_col: str | None = None) -> N
     writer.parquet(path)
 
 
+def append_history(df: DataFrame, path: str, replace_date: bool = False,
+                   partition_col: str = "file_date") -> None:
+    """Add one or more dates of rows to a date-partitioned history.
+
+    By default rows are appended, so re-running a date adds it again; with
+    ``replace_date`` the dates present in ``df`` are replaced instead.
+    """
+    if replace_date:
+        replace_partitions(df, path, partition_col)
+    else:
+        append_rows(df, path, partition_col)
+
+
 def ensure_table(spark: SparkSession, df: DataFrame, path: str,
                  partition_col: str | None = None) -> bool:
     """Create the table with ``df``'s schema unless one exists; True if created.
@@ -133,6 +146,29 @@ def table_exists_json(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def mark_processed(files: DataFrame, ledger: str, archive_folder: str, job: str) -> None:
+    """Record loaded files in the ledger, after their load committed.
+
+    Files are not moved; the ledger keeps where each one is archived. Later runs
+    take as pending only files the ledger does not hold (see ``pending_files``).
+    """
+    rows = with_archive_path(
+        files.select("file_id", "path", "modification_time", "file_date"), archive_folder
+    ).withColumn("job", F.lit(job))
+    append_rows(rows, ledger)
+
+
+def pending_files(spark: SparkSession, files: DataFrame, ledger: str) -> DataFrame:
+    """Files the ledger does not hold by (path, modification_time).
+
+    Keyed on both, so a re-upload under the same name counts as new.
+    """
+    if not table_exists(spark, ledger):
+        return files
+    done = spark.read.parquet(ledger).select("path", "modification_time")
+    return files.join(done, ["path", "modification_time"], "left_anti")
+
+
 def with_archive_path(files: DataFrame, archive_folder: str) -> DataFrame:
     """Add where a loaded file is archived: the archive folder and its base name."""
     folder = archive_folder if archive_folder.endswith("/") else archive_folder + "/"

@@ -36,7 +36,7 @@ from ledgerflow.operators.funnel import (
     source_candidates,
 )
 from ledgerflow.plans.config import DEFAULT, Inputs, JobConfig
-from ledgerflow.sources.checkpoint import read_watermark
+from ledgerflow.sources.checkpoint import after_watermark, read_watermark
 from ledgerflow.sources.landing import loan_files, with_load_key
 from ledgerflow.sources.storage import new_run_dir, shared_dir
 
@@ -135,10 +135,7 @@ def run_loan_funnel(spark: SparkSession, inputs: Inputs, manifest: DataFrame, st
     loadable, rejected = classify_loan_files(manifest, inputs.sheet_headers, cfg)
     sinks.append_rows(rejected.withColumn("run_at", F.current_timestamp()), store.rejected_files)
 
-    pending = loadable if watermark is None else loadable.filter(F.col("file_date") > F.lit(watermark))
-    if sinks.table_exists(spark, store.ledger):
-        done = spark.read.parquet(store.ledger).select("path", "modification_time")
-        pending = pending.join(done, ["path", "modification_time"], "left_anti")
+    pending = sinks.pending_files(spark, after_watermark(loadable, watermark), store.ledger)
     # Freeze this run's file list in a staged table: later steps and the ledger see
     # exactly the files that were gated, even if the landing folder changes meanwhile.
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -206,10 +203,7 @@ def run_loan_funnel(spark: SparkSession, inputs: Inputs, manifest: DataFrame, st
 
     sinks.run_concurrently(write_history, write_quarantine, write_channels, write_state, write_rollup)
 
-    ledger_rows = sinks.with_archive_path(
-        files.select("file_id", "path", "modification_time", "file_date"), cfg.archive_folder
-    ).withColumn("job", F.lit(cfg.funnel_job))
-    sinks.append_rows(ledger_rows, store.ledger)
+    sinks.mark_processed(files, store.ledger, cfg.archive_folder, cfg.funnel_job)
     _sync_checkpoint(spark, store, cfg, watermark, now)
     return read_rollup(spark, store)
 

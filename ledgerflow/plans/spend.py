@@ -140,15 +140,12 @@ def run_spend_snapshot(spark: SparkSession, inputs: Inputs, store: SpendStore,
         "seeded_rows long, accounts_aggregated long, export_rows long, export_batches long",
     )
     sinks.run_concurrently(
-        lambda: sinks.replace_partitions(written, store.history),
+        lambda: sinks.append_history(written, store.history, replace_date=True),
         lambda: sinks.replace_table(coverage_stats(written), store.coverage),
         lambda: sinks.replace_table(audit, store.audit),
     )
-    ledger_row = files.filter(F.col("file_id") == F.lit(c.file_id)).select(
-        "file_id", "path", "modification_time", "file_date",
-        F.lit(cfg.spend_job).alias("job"),
-    )
-    sinks.append_rows(sinks.with_archive_path(ledger_row, cfg.archive_folder), store.ledger)
+    sinks.mark_processed(files.filter(F.col("file_id") == F.lit(c.file_id)), store.ledger,
+                         cfg.archive_folder, cfg.spend_job)
     return written
 
 
@@ -196,7 +193,7 @@ def run_spend_backfill(spark: SparkSession, inputs: Inputs, store: SpendStore,
         store.rejected,
     )
     history = history_for_files(spark, inputs, accepted_winners(files))
-    sinks.replace_partitions(history.select(*SNAPSHOT_COLUMNS), store.history)
+    sinks.append_history(history.select(*SNAPSHOT_COLUMNS), store.history, replace_date=True)
     return read_history(spark, store)
 
 

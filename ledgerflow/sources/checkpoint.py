@@ -22,3 +22,14 @@ def read_watermark(checkpoints: DataFrame, job: str) -> DataFrame:
     return rows.agg(checked.cast("date").alias("last_processed_date")).select(
         F.lit(job).alias("job"), "last_processed_date"
     )
+
+
+def after_watermark(files: DataFrame, watermark) -> DataFrame:
+    """Files dated strictly after the watermark date, or all of them when it is None.
+
+    Skipped files are not loaded, archived or ledgered, so a late upload dated at or
+    before the watermark stays skipped in later runs too.
+    """
+    if watermark is None:
+        return files
+    return files.filter(F.col("file_date") > F.lit(watermark))

@@ -39,16 +39,12 @@ def load_spend_batch(spark: SparkSession, inputs: Inputs, batch: DataFrame, stor
     if not newest:
         return
     history = history_for_files(spark, inputs, winners).select(*SNAPSHOT_COLUMNS)
-    sinks.replace_partitions(history, store.history)
+    sinks.append_history(history, store.history, replace_date=True)
     current = spark.read.schema(SNAPSHOT_SCHEMA).parquet(store.history).filter(
         F.col("file_date") == F.lit(newest[0].file_date)
     )
     sinks.replace_table(current.select(*SNAPSHOT_COLUMNS), store.snapshot)
-    ledger = sinks.with_archive_path(
-        files.filter(~F.col("too_large")).select("file_id", "path", "modification_time", "file_date"),
-        cfg.archive_folder,
-    ).withColumn("job", F.lit(cfg.spend_job))
-    sinks.append_rows(ledger, store.ledger)
+    sinks.mark_processed(files.filter(~F.col("too_large")), store.ledger, cfg.archive_folder, cfg.spend_job)
 
 
 def run_spend_stream(spark: SparkSession, inputs: Inputs, landing: DataFrame, store: SpendStore,

@@ -59,3 +59,12 @@ def test_gate_plan_stays_in_the_jvm(spark, small):
     decided = gate(conform_loan_rows(inputs.loan_rows, with_load_key(loadable)))
     plan = decided._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "BatchEval" not in plan and "ArrowEval" not in plan
+
+
+def test_job_plans_run_no_python(spark, small):
+    from ledgerflow.plans import export, funnel_reports, spend_reports
+
+    for df in [funnel_reports.funnel_rollup_ungated(spark, small), spend_reports.top_spenders(spark, small),
+               export.export_payloads(spark, small), funnel_reports.status_transitions(spark, small)]:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
