@@ -61,6 +61,28 @@ def gate_rejections(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(store.gate_rejections)
 
 
+def file_load_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per funnel file a first run loaded: customer-level lines, and how many were
+    stored, frozen by the gate or dropped as duplicate keys."""
+    store = first_run(spark, root)
+    if not sinks.table_exists(spark, store.ledger):
+        return spark.createDataFrame(
+            [], "file_id long, path string, file_date date, lines long, stored long, frozen long, duplicate long")
+    ledger = spark.read.parquet(store.ledger).select("file_id", "path", "file_date")
+    stored = sinks.read_stored(spark, store.loan_history).groupBy("file_id").agg(F.count(F.lit(1)).alias("stored"))
+    dropped = spark.read.parquet(store.gate_rejections).groupBy("file_id").agg(
+        F.sum((F.col("reason") == "frozen").cast("long")).alias("frozen"),
+        F.sum((F.col("reason") == "duplicate_key").cast("long")).alias("duplicate"),
+    )
+    counts = ledger.join(stored, "file_id", "left").join(dropped, "file_id", "left")
+    filled = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ["stored", "frozen", "duplicate"]]
+    return counts.select(
+        "file_id", "path", "file_date",
+        (sum(F.coalesce(F.col(c), F.lit(0)) for c in ["stored", "frozen", "duplicate"])).cast("long").alias("lines"),
+        *filled,
+    )
+
+
 def _history_with_keys(spark: SparkSession, store: FunnelStore) -> DataFrame:
     ledger = with_load_key(spark.read.parquet(store.ledger)).select("file_id", "load_key")
     return sinks.read_stored(spark, store.loan_history).join(ledger, "file_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.text import parse_decimal, strip_space
+from ledgerflow.functions.text import DECIMAL_PATTERN, parse_decimal, strip_space, strip_unicode
 from ledgerflow.operators import sinks
 from ledgerflow.operators.graph import account_components, component_sizes
 from ledgerflow.operators.spend import account_metrics, typed_txn_rows
@@ -178,3 +178,28 @@ def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Accounts and users linked directly or through chains of shared mappings."""
     mapping = Inputs(spark, root).account_map
     return component_sizes(mapping, account_components(mapping))
+
+
+def spend_file_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per spend workbook: lines, distinct accounts, junk cells and spend, with its date.
+
+    A junk cell is one that does not read as a number and so counts as 0. Lines are
+    aggregated per file before the (small) file list joins them; files without
+    lines show zeros.
+    """
+    inputs = Inputs(spark, root)
+    files = spend_files(inputs.landing_files, DEFAULT.spend_folder, DEFAULT.as_of)
+    junk = lambda c: F.coalesce(~strip_unicode(c).rlike(DECIMAL_PATTERN), F.lit(True)).cast("long")
+    per_file = inputs.txn_rows.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.countDistinct(strip_space("mt_acct")).alias("accounts"),
+        F.sum(junk("txn_amount")).alias("junk_amounts"),
+        F.sum(junk("emi_prop_decile")).alias("junk_deciles"),
+        F.sum(parse_decimal("txn_amount")).alias("total_spends"),
+    )
+    joined = files.join(per_file, "file_id", "left")
+    return joined.select(
+        "file_id", "path", "file_date", "too_large",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ["lines", "accounts", "junk_amounts", "junk_deciles"]],
+        F.coalesce("total_spends", F.lit(0.0)).alias("total_spends"),
+    )

@@ -156,3 +156,20 @@ def test_incremental_rollup_equals_full_rebuild(spark, medium, tmp_path):
     assert sorted(map(tuple, state.collect())) == sorted(map(tuple, latest_state(stored).collect()))
     rebuild_rollup(spark, store)
     assert sorted(map(tuple, spark.read.parquet(store.loan_funnel).collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_file_load_summary_counts(spark, small):
+    from collections import Counter
+
+    from ledgerflow.plans.funnel_reports import file_load_summary
+
+    inputs = Inputs(spark, small)
+    loadable, _ = classify_loan_files(inputs.landing_files, inputs.sheet_headers, DEFAULT)
+    files = [r.asDict() for r in loadable.collect()]
+    ids = [f["file_id"] for f in files]
+    lines = [r.asDict() for r in inputs.loan_rows.filter(F.col("file_id").isin(ids))
+             .select("file_id", "row_no", "source", "customer_id", "booked_status").collect()]
+    stored = Counter(f for f, _ in sequential_load(files, lines))
+    total = Counter(l["file_id"] for l in lines)
+    got = {r.file_id: (r.lines, r.stored, r.frozen + r.duplicate) for r in file_load_summary(spark, small).collect()}
+    assert got == {f: (total[f], stored[f], total[f] - stored[f]) for f in ids}
