@@ -61,7 +61,8 @@ def seed_defaults(accounts: DataFrame, file_date: dt.date) -> DataFrame:
     )
 
 
-def snapshot_rows(accounts: DataFrame, metrics: DataFrame, dates: list[dt.date]) -> DataFrame:
+def snapshot_rows(accounts: DataFrame, metrics: DataFrame, dates: list[dt.date],
+                  broadcast_metrics: bool = False) -> DataFrame:
     """Lay workbook metrics over the defaults of every mapping row, for each date.
 
     ``metrics`` holds ``file_date, account_num`` and the three metrics. A mapping row
@@ -69,7 +70,9 @@ def snapshot_rows(accounts: DataFrame, metrics: DataFrame, dates: list[dt.date])
     other rows keep the defaults, and metrics of unmapped or NULL keys are dropped.
     Seeding and updating are one left join, so the snapshot is written once.
     ``dates`` is bounded by the calendar (one year of day-month names), so expanding
-    each mapping row over it stays a narrow, per-row operation.
+    each mapping row over it stays a narrow, per-row operation. ``broadcast_metrics``
+    ships the metrics to every task instead of shuffling the mapping table; pass it
+    only when the metrics have a proven size bound.
     """
     if len(dates) == 1:
         date_col = F.lit(dates[0])
@@ -84,6 +87,8 @@ def snapshot_rows(accounts: DataFrame, metrics: DataFrame, dates: list[dt.date])
         F.col("emi_prop_decile_count").alias("_m_decile"),
         F.lit(True).alias("_matched"),
     )
+    if broadcast_metrics:
+        m = F.broadcast(m)
     joined = base.join(
         m, (base["file_date"] == m["_m_date"]) & (base["account_num"] == m["_m_key"]), "left"
     )

@@ -68,3 +68,18 @@ def test_job_plans_run_no_python(spark, small):
                export.export_payloads(spark, small), funnel_reports.status_transitions(spark, small)]:
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
+
+
+def test_snapshot_never_shuffles_the_mapping(spark, small):
+    from ledgerflow.plans.config import Inputs as In
+
+    inputs = In(spark, small)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        metrics = account_metrics(typed_txn_rows(inputs.txn_rows.filter("file_id = 7000000000004")))
+        snap = snapshot_rows(inputs.account_map, metrics.withColumn("file_date", F.lit(DAY)), [DAY],
+                             broadcast_metrics=True)
+        plan = snap._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
