@@ -74,15 +74,21 @@ def header_collisions(headers: DataFrame) -> DataFrame:
     )
 
 
-def conform_loan_rows(loan_rows: DataFrame, files: DataFrame) -> DataFrame:
+def _file_side(files: DataFrame, broadcast: bool) -> DataFrame:
+    side = files.select("file_id", "file_date", "load_key")
+    return F.broadcast(side) if broadcast else side
+
+
+def conform_loan_rows(loan_rows: DataFrame, files: DataFrame, broadcast_files: bool = False) -> DataFrame:
     """Customer-level lines of ``files`` with loan key, file date and step dates.
 
     ``files`` holds ``file_id, file_date, load_key``; lines of other files are dropped.
     ``source`` and ``customer_id`` stay raw. Each step becomes the file's date when
-    its flag means reached, else NULL.
+    its flag means reached, else NULL. ``broadcast_files`` ships the file list to
+    every task; pass it only when its length is bounded.
     """
     routed = loan_rows.filter(sheet_route("sheet_name") == CUSTOMER_LEVEL)
-    joined = routed.join(files.select("file_id", "file_date", "load_key"), "file_id")
+    joined = routed.join(_file_side(files, broadcast_files), "file_id")
     return joined.select(
         loan_key("source", "customer_id").alias("loan_id"),
         "file_date",
@@ -250,7 +256,7 @@ def merge_insert(candidates: DataFrame, stored_keys: DataFrame | None, keys: lis
     return candidates.join(stored_keys.select(*keys).distinct(), keys, "left_anti")
 
 
-def source_candidates(funnel_rows: DataFrame, files: DataFrame) -> DataFrame:
+def source_candidates(funnel_rows: DataFrame, files: DataFrame, broadcast_files: bool = False) -> DataFrame:
     """Funnel-sheet lines of ``files`` ready for the per-channel history.
 
     ``source`` is stripped (NULL becomes 'nan'; case and 'Total' lines kept). For
@@ -258,7 +264,7 @@ def source_candidates(funnel_rows: DataFrame, files: DataFrame) -> DataFrame:
     of its lines with that key do.
     """
     routed = funnel_rows.filter(sheet_route("sheet_name") == FUNNEL)
-    joined = routed.join(files.select("file_id", "file_date", "load_key"), "file_id")
+    joined = routed.join(_file_side(files, broadcast_files), "file_id")
     lines = joined.select(
         "file_id",
         "row_no",

@@ -84,12 +84,15 @@ def _stored_with_keys(spark: SparkSession, store: FunnelStore) -> DataFrame | No
 PUSHDOWN_FILES = 1000
 
 
-def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines of the pending ``files``, with the file filter pushed into the scan when small."""
+def pending_ids(files: DataFrame) -> list[int] | None:
+    """The pending file ids when there are at most ``PUSHDOWN_FILES`` of them, else None."""
     ids = files.select("file_id").limit(PUSHDOWN_FILES + 1).collect()
-    if len(ids) > PUSHDOWN_FILES:
-        return lines
-    return lines.filter(F.col("file_id").isin([r.file_id for r in ids]))
+    return None if len(ids) > PUSHDOWN_FILES else [r.file_id for r in ids]
+
+
+def lines_of(lines: DataFrame, ids: list[int] | None) -> DataFrame:
+    """Lines of the pending files, with the file filter pushed into the scan when known."""
+    return lines if ids is None else lines.filter(F.col("file_id").isin(ids))
 
 
 def _current_state(spark: SparkSession, store: FunnelStore) -> DataFrame | None:
@@ -148,7 +151,11 @@ def run_loan_funnel(spark: SparkSession, inputs: Inputs, manifest: DataFrame, st
 
     state = _current_state(spark, store)
     prior = prior_from_state(state) if state is not None else None
-    decided = gate(conform_loan_rows(lines_of(inputs.loan_rows, files), files), prior)
+    # With a checked, bounded file list, its ids filter the line scans and the list
+    # itself is broadcast to the line joins.
+    ids = pending_ids(files)
+    bounded = ids is not None
+    decided = gate(conform_loan_rows(lines_of(inputs.loan_rows, ids), files, bounded), prior)
     staged = f"{store.gate_staging}/{run_id}"
     decided.write.parquet(staged)
     decided = spark.read.parquet(staged)
@@ -180,7 +187,7 @@ def run_loan_funnel(spark: SparkSession, inputs: Inputs, manifest: DataFrame, st
         sinks.append_rows(dropped, store.gate_rejections)
 
     def write_channels() -> None:
-        channel = source_candidates(lines_of(inputs.funnel_rows, files), files)
+        channel = source_candidates(lines_of(inputs.funnel_rows, ids), files, bounded)
         stored_channels = None
         if channels_exist:
             stored_channels = sinks.read_stored(spark, store.source_history).join(
