@@ -30,7 +30,7 @@ from ledgerflow.sources.landing import loan_files, with_load_key
 from ledgerflow.sources.storage import new_run_dir
 
 # Upload time up to which the first of two runs sees the landing folder.
-RESUME_CUTOFF = dt.datetime(2024, 2, 1, 0, 0, 0)
+RESUME_CUTOFF = dt.datetime(2024, 2, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 AS_OF = dt.date(2024, 2, 15)
 
 

@@ -173,3 +173,32 @@ def test_file_load_summary_counts(spark, small):
     total = Counter(l["file_id"] for l in lines)
     got = {r.file_id: (r.lines, r.stored, r.frozen + r.duplicate) for r in file_load_summary(spark, small).collect()}
     assert got == {f: (total[f], stored[f], total[f] - stored[f]) for f in ids}
+
+
+def test_resumed_run_equals_two_file_by_file_runs(spark, medium, tmp_path):
+    cutoff = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
+    inputs = Inputs(spark, medium)
+    loadable, _ = classify_loan_files(inputs.landing_files, inputs.sheet_headers, DEFAULT)
+    files = [r.asDict() for r in loadable.collect()]
+    ids = [f["file_id"] for f in files]
+    lines = [r.asDict() for r in inputs.loan_rows.filter(F.col("file_id").isin(ids))
+             .select("file_id", "row_no", "source", "customer_id", "booked_status").collect()]
+    naive_cut = cutoff.replace(tzinfo=None)
+    first = [f for f in files if f["modification_time"] <= naive_cut]
+    stored_first = sequential_load(first, lines)
+    watermark = max(f["file_date"] for f in first)
+    second = [f for f in files if f["file_date"] > watermark]
+    order = sorted(first, key=lambda f: (f["file_date"], f["path"], f["modification_time"], f["file_id"]))
+    prior = {}
+    for f in order:
+        for l in sorted((l for l in lines if l["file_id"] == f["file_id"]), key=lambda l: l["row_no"]):
+            if (l["file_id"], l["row_no"]) in stored_first:
+                s = l["booked_status"].upper() if l["booked_status"] is not None else None
+                prior[loan_id(l["source"], l["customer_id"])] = (((dt.date.min, 0), 0), s)
+    expected = stored_first | sequential_load(second, lines, prior)
+
+    store = FunnelStore(str(tmp_path / "resume"))
+    run_loan_funnel(spark, inputs, inputs.landing_files.filter(F.col("modification_time") <= F.lit(cutoff)), store)
+    run_loan_funnel(spark, inputs, inputs.landing_files, store)
+    got = {(r.file_id, r.row_no) for r in spark.read.parquet(store.loan_history).select("file_id", "row_no").collect()}
+    assert got == expected
