@@ -202,3 +202,24 @@ def test_resumed_run_equals_two_file_by_file_runs(spark, medium, tmp_path):
     run_loan_funnel(spark, inputs, inputs.landing_files, store)
     got = {(r.file_id, r.row_no) for r in spark.read.parquet(store.loan_history).select("file_id", "row_no").collect()}
     assert got == expected
+
+
+def test_replay_after_a_crash_stores_nothing_twice(spark, small, tmp_path):
+    import shutil
+
+    from ledgerflow.operators.funnel import ROLLUP_COLUMNS
+
+    inputs = Inputs(spark, small)
+    store = FunnelStore(str(tmp_path / "crash"))
+    rollup_once = sorted(map(tuple, run_loan_funnel(spark, inputs, inputs.landing_files, store).collect()))
+    history = sorted(map(tuple, spark.read.parquet(store.loan_history).collect()))
+    channels = spark.read.parquet(store.source_history).count()
+    quarantined = spark.read.parquet(store.gate_rejections).count()
+    # The run dies after appending the histories: later tables were never written.
+    for table in ("loan_state", "loan_funnel", "ledger", "checkpoint"):
+        shutil.rmtree(getattr(store, table))
+    replayed = run_loan_funnel(spark, inputs, inputs.landing_files, store).select(*ROLLUP_COLUMNS)
+    assert sorted(map(tuple, spark.read.parquet(store.loan_history).collect())) == history
+    assert spark.read.parquet(store.source_history).count() == channels
+    assert spark.read.parquet(store.gate_rejections).count() == quarantined
+    assert sorted(map(tuple, replayed.collect())) == rollup_once
