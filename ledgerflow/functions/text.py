@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 # suffixes, spreadsheet error codes) is not a number.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Surrounding white space in the Unicode sense, as Python's str.strip() removes it.
-_EDGE_WHITE_SPACE = r"(?U)^\s+|\s+$"
+# The characters Python's str.strip() removes: ASCII controls TAB to CR, the file,
+# group, record and unit separators, SPACE, NEXT LINE, NO-BREAK SPACE, OGHAM SPACE
+# MARK, EN QUAD to HAIR SPACE, LINE and PARAGRAPH SEPARATOR, NARROW NO-BREAK SPACE,
+# MEDIUM MATHEMATICAL SPACE and IDEOGRAPHIC SPACE.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -20,7 +27,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_unicode(c: Column | str) -> Column:
     """Remove surrounding Unicode white space (tabs, no-break spaces, ...); NULL stays NULL."""
-    return F.regexp_replace(_col(c), _EDGE_WHITE_SPACE, "")
+    return F.btrim(_col(c), F.lit(UNICODE_WHITE_SPACE))
 
 
 def strip_space(c: Column | str) -> Column:
