@@ -38,7 +38,7 @@ from ledgerflow.operators.funnel import (
 from ledgerflow.plans.config import DEFAULT, Inputs, JobConfig
 from ledgerflow.sources.checkpoint import after_watermark, read_watermark
 from ledgerflow.sources.landing import loan_files, with_load_key
-from ledgerflow.sources.storage import new_run_dir, shared_dir
+from ledgerflow.sources.storage import new_run_dir
 
 
 @dataclass
@@ -106,11 +106,13 @@ def _current_state(spark: SparkSession, store: FunnelStore) -> DataFrame | None:
 def _replace_from(df: DataFrame, path: str) -> None:
     """Replace a table with rows computed from its own old version.
 
-    A reliable checkpoint in the shared folder first cuts the lineage, so the new
-    rows no longer read the files being overwritten.
+    The new rows are first written as Parquet next to the table (the job's own
+    staging copy, overwritten each run), which cuts the lineage, so the final
+    overwrite no longer reads the files it replaces.
     """
-    shared_dir(df.sparkSession)
-    sinks.replace_table(df.checkpoint(eager=True), path)
+    staging = f"{path}__next"
+    df.write.mode("overwrite").parquet(staging)
+    sinks.replace_table(df.sparkSession.read.parquet(staging), path)
 
 
 def _sync_checkpoint(spark: SparkSession, store: FunnelStore, cfg: JobConfig, watermark,
