@@ -7,8 +7,8 @@ itself an account of the component). Jumping halves long chains each round, so
 rounds grow with the logarithm of a chain's length rather than with it. Labels only
 decrease, so rounds stop when none changes. Every step is a join or an aggregate
 that partially aggregates before its shuffle, so a user or account with very many
-links never lands whole in one task. Lineage is cut with a reliable checkpoint each
-round.
+links never lands whole in one task. Each round's labels are written as a table in
+the shared folder, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.sources.storage import shared_dir
+from ledgerflow.sources.storage import new_run_dir
 
 
 def account_components(mapping: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -25,12 +25,16 @@ def account_components(mapping: DataFrame, max_rounds: int = 100) -> DataFrame:
     Nodes are distinct stored account numbers and distinct non-NULL users; one edge
     per mapping row with a user.
     """
-    shared_dir(mapping.sparkSession)
-    edges = mapping.filter(F.col("user_id").isNotNull()).select("account_num", "user_id").distinct()
-    edges = edges.checkpoint(eager=True)
-    labels = mapping.select("account_num").distinct().withColumn("label", F.col("account_num"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    spark = mapping.sparkSession
+    folder = new_run_dir(spark, "components")
+
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    edges = stage(mapping.filter(F.col("user_id").isNotNull()).select("account_num", "user_id").distinct(), "edges")
+    labels = stage(mapping.select("account_num").distinct().withColumn("label", F.col("account_num")), "labels_0")
+    for round_no in range(1, max_rounds + 1):
         user_labels = (
             edges.join(labels, "account_num")
             .groupBy("user_id").agg(F.min("label").alias("label"))
@@ -55,8 +59,8 @@ def account_components(mapping: DataFrame, max_rounds: int = 100) -> DataFrame:
                 F.col("new_label").alias("label"),
                 (F.col("new_label") < F.col("label")).alias("_changed"),
             )
-            .checkpoint(eager=True)
         )
+        updated = stage(updated, f"labels_{round_no}")
         changed = updated.filter("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if not changed:
