@@ -35,17 +35,19 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``ledgerflow`` importable in executor Python workers, once per application.
+    """Make ``ledgerflow`` importable in local executor Python workers, once per application.
 
-    Jobs that run Python inside tasks (delivery, workbook decoding) need it there; a
-    zip of the package is added with ``addPyFile``, the same as ``--py-files``.
+    Jobs that run Python inside tasks (delivery, workbook decoding) need the package
+    there. In a local session a zip of it is added with ``addPyFile``; on a cluster
+    it must be deployed with the job (``--py-files`` or an installed package), so
+    nothing is staged on the driver's own disk.
     """
     import os
     import shutil
     import tempfile
 
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     package = os.path.dirname(os.path.abspath(__file__))
     staging = tempfile.mkdtemp(prefix="ledgerflow-pkg-")
