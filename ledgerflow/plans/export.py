@@ -88,7 +88,11 @@ def _replayed_run(spark: SparkSession, root: str, job: str) -> DataFrame:
 
 
 def profile_export_run(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome per batch of an export run against the recorded endpoint answers."""
+    """Outcome per batch of an export run against the recorded endpoint answers.
+
+    The report is returned as written; a scheduler ends the run as failed with
+    ``check_delivered``, which raises when a batch failed.
+    """
     return _replayed_run(spark, root, "export-run").select("batch_no", "profiles", "attempts", "outcome")
 
 

@@ -292,8 +292,8 @@ def step_flag_dates(spark: SparkSession, root: str) -> DataFrame:
 def ensure_history_table(spark: SparkSession, root: str) -> DataFrame:
     """Create the loan history table from the incoming lines' schema, only if missing.
 
-    Returns one row per attempt: the table path and whether that attempt created it;
-    the second attempt finds the table and leaves it alone.
+    Returns one row per attempt: the table, whether that attempt created it, and its
+    column and row counts; the second attempt finds the table and leaves it alone.
     """
     inputs = Inputs(spark, root)
     files = with_load_key(loan_files(inputs.landing_files, DEFAULT.loan_folder))
@@ -301,8 +301,8 @@ def ensure_history_table(spark: SparkSession, root: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'ensure-table')}/loan_history"
     created = [sinks.ensure_table(spark, incoming, path, "file_date") for _ in range(2)]
     stored = sinks.read_stored(spark, path)
-    rows = [(path, i + 1, c, len(stored.columns), stored.count()) for i, c in enumerate(created)]
-    return spark.createDataFrame(rows, "table_path string, attempt int, created boolean, columns int, rows long")
+    rows = [("loan_history", i + 1, c, len(stored.columns), stored.count()) for i, c in enumerate(created)]
+    return spark.createDataFrame(rows, "table_name string, attempt int, created boolean, columns int, rows long")
 
 
 def booking_features(funnel: DataFrame) -> DataFrame:
