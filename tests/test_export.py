@@ -111,3 +111,13 @@ def test_a_hot_key_spreads_over_partitions(spark):
         assert max(r["count"] for r in per_part) < 3000
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_a_failed_batch_fails_the_run(spark):
+    from ledgerflow.plans.export import ExportFailed, check_delivered
+
+    report = spark.createDataFrame([(0, 1000, 1, "delivered"), (1, 5, 3, "failed")],
+                                   "batch_no long, profiles int, attempts int, outcome string")
+    with pytest.raises(ExportFailed, match="batch 1"):
+        check_delivered(report)
+    check_delivered(report.filter("outcome = 'delivered'"))
