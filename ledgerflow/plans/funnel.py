@@ -138,13 +138,15 @@ def run_loan_funnel(spark: SparkSession, inputs: Inputs, manifest: DataFrame, st
     watermark = read_watermark(checkpoint, cfg.funnel_job).first().last_processed_date
 
     loadable, rejected = classify_loan_files(manifest, inputs.sheet_headers, cfg)
-    sinks.append_rows(rejected.withColumn("run_at", F.current_timestamp()), store.rejected_files)
-
     pending = sinks.pending_files(spark, after_watermark(loadable, watermark), store.ledger)
     # Freeze this run's file list in a staged table: later steps and the ledger see
     # exactly the files that were gated, even if the landing folder changes meanwhile.
+    # The rejection report is written alongside.
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    pending.write.parquet(f"{store.pending_files}/{run_id}")
+    sinks.run_concurrently(
+        lambda: sinks.append_rows(rejected.withColumn("run_at", F.current_timestamp()), store.rejected_files),
+        lambda: pending.write.parquet(f"{store.pending_files}/{run_id}"),
+    )
     files = with_load_key(spark.read.parquet(f"{store.pending_files}/{run_id}"))
     if files.isEmpty():
         _sync_checkpoint(spark, store, cfg, watermark, now)
