@@ -48,6 +48,17 @@ def map_blocks(docs: DataFrame, columns: list[str], schema: str,
     return docs.select(*columns).mapInArrow(run, schema)
 
 
+def keep_rows(docs: DataFrame, verdict: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """Rows of ``docs``, with all their columns, for which ``verdict`` on a block is true."""
+    ship_package(docs.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            yield block.filter(pa.array(verdict(block)))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def id_type(docs: DataFrame) -> str:
     """SQL type of ``doc_id``, to declare it in result schemas."""
     return docs.schema["doc_id"].dataType.simpleString()

@@ -27,7 +27,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 TREES = 25
 DEPTH = 5
-NEAR = 4
+NEAR = 8
 
 _rng = np.random.default_rng(20240101)
 MULTIPLIERS = _rng.integers(0, 1 << 32, TREES * DEPTH, np.uint32) | np.uint32(1)
