@@ -3,8 +3,8 @@
 Each shingle set gets TREES sorted orders of MinHash values. Sets that agree on the
 first DEPTH values of an order share a region of it. Sorting by the further values
 puts those with the longest common prefix side by side, so the depth at which two sets
-meet adapts to how crowded their region is. A set is compared with its NEAR neighbours
-on either side in every order.
+meet adapts to how crowded their region is. In every order a set is compared with the
+CLOSE neighbours on either side, then with those of other groups up to NEAR places away.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.blocks import ROLL, hash_words, id_type, map_blocks, mix64, split_words, texts_of
@@ -27,7 +28,9 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 TREES = 25
 DEPTH = 5
-NEAR = 8
+CLOSE = 2
+NEAR = 12
+BITMAP_BITS = 1 << 27
 
 _rng = np.random.default_rng(20240101)
 MULTIPLIERS = _rng.integers(0, 1 << 32, TREES * DEPTH, np.uint32) | np.uint32(1)
@@ -84,50 +87,85 @@ def signatures(docs: DataFrame, length: int) -> DataFrame:
 
 
 def neighbours(rows: DataFrame, near: int) -> DataFrame:
-    """Pairs ``(a, b)`` of nodes at most ``near`` places apart in one region.
+    """Distinct pairs ``(a, b)`` of nodes at most ``near`` places apart in one region.
 
-    ``rows`` has ``region, place, node``. They are sorted over range partitions, so a
-    crowded region spreads over many tasks. The rows at both ends of each partition
-    come back as well, and one small second pass pairs them across the boundaries.
+    ``rows`` has ``region, place, node, part``; nodes of the same part are not paired.
+    Rows are sorted over range partitions, so a crowded region spreads over many
+    tasks. The rows at both ends of each partition come back as well, and one small
+    second pass pairs them across the boundaries.
     """
     kind = rows.schema["node"].dataType.simpleString()
-    schema = f"a {kind}, b {kind}, region long, place long"
+    names = ["a", "b", "region", "place", "part"]
+
+    def ends_of(table: pa.Table) -> pa.Table:
+        return table.select(["node", "region", "place", "part"]).rename_columns(["a", "region", "place", "part"]).add_column(
+            1, "b", pa.nulls(table.num_rows, table["node"].type))
 
     def pair(batches: Iterator[pa.RecordBatch], ends: bool) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             if held is None and ends:
-                yield _end_rows(table.slice(0, near))
+                yield from ends_of(table.slice(0, near)).to_batches()
             known = 0 if held is None else held.num_rows
-            held = table if held is None else pa.concat_tables([held, table])
+            held = (table if held is None else pa.concat_tables([held, table])).combine_chunks()
             region, later = held["region"].to_numpy(), np.arange(known, held.num_rows)
             for apart in range(1, near + 1):
                 second = later[later >= apart]
                 second = second[region[second] == region[second - apart]]
-                a, b = held["node"].take(pa.array(second - apart)), held["node"].take(pa.array(second))
-                nothing = pa.nulls(len(second), pa.int64())
-                yield from pa.table([a, b, nothing, nothing], ["a", "b", "region", "place"]).combine_chunks().to_batches()
-            held = held.slice(max(0, held.num_rows - near)).combine_chunks()
+                one, two = held.take(pa.array(second - apart)), held.take(pa.array(second))
+                differ = pc.not_equal(one["part"], two["part"])
+                a, b = one["node"].filter(differ), two["node"].filter(differ)
+                place = pa.nulls(len(a), pa.int64())
+                yield from pa.table([a, b, place, place, pa.nulls(len(a), a.type)], names).combine_chunks().to_batches()
+            held = held.slice(max(0, held.num_rows - near))
         if held is not None and ends:
-            yield _end_rows(held)
+            yield from ends_of(held).combine_chunks().to_batches()
 
+    schema = f"a {kind}, b {kind}, region long, place long, part {kind}"
     order = ["region", "place", "node"]
     folder = new_run_dir(rows.sparkSession, "forest")
     rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         lambda batches: pair(batches, True), schema).write.parquet(folder)
     found = rows.sparkSession.read.parquet(folder)
-    ends = found.filter("b is null").select("region", "place", F.col("a").alias("node"))
+    ends = found.filter("b is null").select("region", "place", F.col("a").alias("node"), "part")
     across = ends.coalesce(1).sortWithinPartitions(*order).mapInArrow(lambda batches: pair(batches, False), schema)
-    return found.filter("b is not null").unionByName(across).select("a", "b")
+    met = found.filter("b is not null").unionByName(across)
+    pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a != b").distinct()
+    pairs.write.parquet(f"{folder}-pairs")
+    return rows.sparkSession.read.parquet(f"{folder}-pairs")
+
+
+def candidate_sets(nodes: DataFrame, docs: DataFrame, length: int) -> DataFrame:
+    """Full shingle sets ``(a, shingles)`` of the documents in ``nodes``, as a table in the shared folder.
+
+    Documents are chosen at the scan by a bitmap of hashed ids, at most BITMAP_BITS long
+    whatever the input, so no text is shuffled. Ids that share a bit add a few sets that
+    no pair asks for.
+    """
+    kind = nodes.schema["node"].dataType.simpleString()
+
+    def place(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(BITMAP_BITS)) + 1
+
+    marked = nodes.groupBy(F.bitmap_bucket_number(place("node")).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place("node"))).alias("marks"))
+    bit = F.bitmap_bit_position(place("doc_id"))
+    byte = F.conv(F.hex(F.substring("marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = (
+        docs.select("doc_id", "text", F.bitmap_bucket_number(place("doc_id")).alias("bucket"))
+        .join(F.broadcast(marked), "bucket")
+        .filter(F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1)
+    )
+    folder = new_run_dir(nodes.sparkSession, "near-sets")
+    map_blocks(likely, ["doc_id", "text"], f"a {kind}, shingles binary", lambda block: {
+        "a": block["doc_id"], "shingles": [shingles.tobytes() for shingles in shingle_sets(block, length)],
+    }).write.parquet(folder)
+    return nodes.sparkSession.read.parquet(folder)
 
 
-def _end_rows(table: pa.Table) -> pa.RecordBatch:
-    table = table.combine_chunks()
-    node = table["node"].combine_chunks()
-    return pa.RecordBatch.from_arrays(
-        [node, pa.nulls(len(node), node.type), table["region"].combine_chunks(), table["place"].combine_chunks()],
-        ["a", "b", "region", "place"])
+def both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.select("a", "b").union(pairs.select("b", "a")).toDF("node", "other")
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -137,21 +175,16 @@ def confirm(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> Dat
     spans two steps from its hub, so its size is bounded by the number of neighbours,
     and a small cluster ships each of its sets once.
     """
-    spark = pairs.sparkSession
     kind = pairs.schema["a"].dataType.simpleString()
-    both = pairs.union(pairs.select("b", "a")).toDF("node", "other")
-    hubs = both.groupBy("node").agg(F.min("other").alias("other")).select("node", F.least("node", "other").alias("hub"))
+    full_sets = candidate_sets(both_ways(pairs).select("node").distinct(), docs, length)
+    hubs = both_ways(pairs).groupBy("node").agg(F.min("other").alias("other")).select(
+        "node", F.least("node", "other").alias("hub"))
     placed = (
         pairs.join(hubs.toDF("a", "hub_a"), "a").join(hubs.toDF("b", "hub_b"), "b")
         .select(F.least("hub_a", "hub_b").alias("hub"), "a", "b")
     )
-    folder = new_run_dir(spark, "near-sets")
-    texts = docs.select("doc_id", "text").join(hubs.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    map_blocks(texts, ["doc_id", "text"], f"a {kind}, shingles binary", lambda block: {
-        "a": block["doc_id"], "shingles": [shingles.tobytes() for shingles in shingle_sets(block, length)],
-    }).write.parquet(folder)
     members = placed.select("hub", "a").union(placed.select("hub", "b")).distinct()
-    sets = members.join(spark.read.parquet(folder), "a").select("hub", "a", F.lit(None).cast(kind).alias("b"), "shingles")
+    sets = members.join(full_sets, "a").select("hub", "a", F.lit(None).cast(kind).alias("b"), "shingles")
     rows = sets.union(placed.withColumn("shingles", F.lit(None).cast("binary")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,11 +257,20 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     usable = signed.filter("doc_id is not null and set_key is not null")
     nodes = usable.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("regions").alias("regions"),
                                           F.first("orders").alias("orders"))
-    rows = nodes.select("node", F.explode(F.arrays_zip("regions", "orders")).alias("key")).select(
-        F.col("key.regions").alias("region"), F.col("key.orders").alias("place"), "node")
-    pairs = neighbours(rows, NEAR).filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs.distinct().write.parquet(f"{folder}-pairs")
-    near = confirm(spark.read.parquet(f"{folder}-pairs"), docs, words, percent)
+    nodes.write.parquet(f"{folder}-nodes")
+    nodes = spark.read.parquet(f"{folder}-nodes")
+
+    def keyed(parts: DataFrame) -> DataFrame:
+        return parts.select("node", "part", F.explode(F.arrays_zip("regions", "orders")).alias("key")).select(
+            F.col("key.regions").alias("region"), F.col("key.orders").alias("place"), "node", "part")
+
+    # Most links show between the closest neighbours. Others matter only between the groups
+    # that these form, so a crowded region of one group is not paired any further.
+    close = neighbours(keyed(nodes.withColumn("part", F.col("node"))), CLOSE)
+    confirm(close, docs, words, percent).write.parquet(f"{folder}-links")
+    links = spark.read.parquet(f"{folder}-links")
+    grouped = nodes.join(components(links), "node", "left").withColumn("part", F.coalesce("component", "node"))
+    near = links.union(confirm(neighbours(keyed(grouped), NEAR), docs, words, percent))
     copies = usable.groupBy("set_key").agg(F.min("doc_id").alias("node"))
     placed = usable.select("doc_id", "set_key").join(copies, "set_key").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     found = components(near.union(placed.filter("a != b")))
