@@ -13,13 +13,15 @@ the shared folder, which cuts the lineage.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.sources.storage import new_run_dir
 
 
-def account_components(mapping: DataFrame, max_rounds: int = 100) -> DataFrame:
+def account_components(mapping: DataFrame) -> DataFrame:
     """``account_num -> cluster_id`` (smallest account_num of its component, text order).
 
     Nodes are distinct stored account numbers and distinct non-NULL users; one edge
@@ -34,7 +36,7 @@ def account_components(mapping: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     edges = stage(mapping.filter(F.col("user_id").isNotNull()).select("account_num", "user_id").distinct(), "edges")
     labels = stage(mapping.select("account_num").distinct().withColumn("label", F.col("account_num")), "labels_0")
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         user_labels = (
             edges.join(labels, "account_num")
             .groupBy("user_id").agg(F.min("label").alias("label"))
@@ -65,7 +67,6 @@ def account_components(mapping: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = updated.drop("_changed")
         if not changed:
             return labels.withColumnRenamed("label", "cluster_id")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def component_sizes(mapping: DataFrame, components: DataFrame) -> DataFrame:

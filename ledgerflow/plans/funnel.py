@@ -58,7 +58,8 @@ def classify_loan_files(manifest: DataFrame, headers: DataFrame, cfg: JobConfig)
     files = loan_files(manifest, cfg.loan_folder)
     routed_headers = headers.filter(sheet_route("sheet_name").isNotNull())
     collided = header_collisions(routed_headers.join(files.select("file_id"), "file_id", "left_semi"))
-    collided_ids = collided.select("file_id").distinct()
+    # Blank header cells bind to no column, so two of them are no collision.
+    collided_ids = collided.filter("column_name != ''").select("file_id").distinct()
     dated = files.filter(F.col("file_date").isNotNull())
     loadable = dated.join(collided_ids, "file_id", "left_anti")
     rejected = files.filter(F.col("file_date").isNull()).select(
@@ -79,20 +80,14 @@ def _stored_with_keys(spark: SparkSession, store: FunnelStore) -> DataFrame | No
     return sinks.read_stored(spark, store.loan_history).join(ledger, "file_id")
 
 
-# Up to this many pending files, their ids filter the line scans directly, so
-# Parquet row-group statistics skip other files' lines; beyond it, the join does.
-PUSHDOWN_FILES = 1000
+def lines_between(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines from the least to the greatest of the pending file ids.
 
-
-def pending_ids(files: DataFrame) -> list[int] | None:
-    """The pending file ids when there are at most ``PUSHDOWN_FILES`` of them, else None."""
-    ids = files.select("file_id").limit(PUSHDOWN_FILES + 1).collect()
-    return None if len(ids) > PUSHDOWN_FILES else [r.file_id for r in ids]
-
-
-def lines_of(lines: DataFrame, ids: list[int] | None) -> DataFrame:
-    """Lines of the pending files, with the file filter pushed into the scan when known."""
-    return lines if ids is None else lines.filter(F.col("file_id").isin(ids))
+    Two numbers bound the scan whatever the number of files, so Parquet statistics skip
+    older files' lines; the join with the file list drops the rest.
+    """
+    first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+    return lines.filter(F.col("file_id").between(first, last))
 
 
 def _current_state(spark: SparkSession, store: FunnelStore) -> DataFrame | None:
@@ -155,11 +150,7 @@ def run_loan_funnel(spark: SparkSession, inputs: Inputs, manifest: DataFrame, st
 
     state = _current_state(spark, store)
     prior = prior_from_state(state) if state is not None else None
-    # With a checked, bounded file list, its ids filter the line scans and the list
-    # itself is broadcast to the line joins.
-    ids = pending_ids(files)
-    bounded = ids is not None
-    decided = gate(conform_loan_rows(lines_of(inputs.loan_rows, ids), files, bounded), prior)
+    decided = gate(conform_loan_rows(lines_between(inputs.loan_rows, files), files), prior)
     staged = f"{store.gate_staging}/{run_id}"
     decided.write.parquet(staged)
     decided = spark.read.parquet(staged)
@@ -191,7 +182,7 @@ def run_loan_funnel(spark: SparkSession, inputs: Inputs, manifest: DataFrame, st
         sinks.append_rows(dropped, store.gate_rejections)
 
     def write_channels() -> None:
-        channel = source_candidates(lines_of(inputs.funnel_rows, ids), files, bounded)
+        channel = source_candidates(lines_between(inputs.funnel_rows, files), files)
         stored_channels = None
         if channels_exist:
             stored_channels = sinks.read_stored(spark, store.source_history).join(

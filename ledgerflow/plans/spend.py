@@ -99,7 +99,7 @@ def check_bound_columns(headers: DataFrame, file_id: int) -> None:
     )
     missing = names.select(
         "sheet_name", F.array_except(F.array(*[F.lit(c) for c in SPEND_COLUMNS]), "names").alias("m")
-    ).filter(F.size("m") > 0).limit(20).collect()
+    ).filter(F.size("m") > 0).collect()
     if missing:
         detail = "; ".join(f"{r.sheet_name!r} lacks {', '.join(r.m)}" for r in missing)
         raise UnboundColumns(f"file {file_id}: {detail}")
@@ -175,8 +175,6 @@ def history_for_files(spark: SparkSession, inputs: Inputs, winners: DataFrame) -
     chosen = winners.select("file_id", "file_date").collect()
     if not chosen:
         return _empty(spark)
-    if len(chosen) > 400:
-        raise ValueError("more than one year of business dates in one backfill")
     ids = [r.file_id for r in chosen]
     dates = spark.createDataFrame([(r.file_id, r.file_date) for r in chosen], "file_id long, file_date date")
     lines = typed_txn_rows(inputs.txn_rows.filter(F.col("file_id").isin(ids)))

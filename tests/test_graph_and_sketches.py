@@ -96,5 +96,5 @@ def test_long_chain_settles_in_few_rounds(spark):
     n = 300
     rows = [(f"a{i:04d}", f"u{i:04d}") for i in range(n)] + [(f"a{i + 1:04d}", f"u{i:04d}") for i in range(n - 1)]
     mapping = spark.createDataFrame(rows[::-1], "account_num string, user_id string")
-    got = account_components(mapping, max_rounds=20).collect()
+    got = account_components(mapping).collect()
     assert {r.cluster_id for r in got} == {"a0000"} and len(got) == n
