@@ -110,6 +110,19 @@ def _replace_from(df: DataFrame, path: str) -> None:
     sinks.replace_table(df.sparkSession.read.parquet(staging), path)
 
 
+def _note_run(spark: SparkSession, store: FunnelStore, run_id: str, committed: bool) -> None:
+    """Record that a run is about to write its tables, or that its ledger is written."""
+    sinks.append_rows(spark.createDataFrame([(run_id, committed)], "run_id string, committed boolean"), store.runs)
+
+
+def _was_interrupted(spark: SparkSession, store: FunnelStore) -> bool:
+    """Whether the latest run began to write its tables and never reached its ledger."""
+    if not sinks.table_exists(spark, store.runs):
+        return False
+    last = spark.read.parquet(store.runs).agg(F.max(F.struct("run_id", "committed")).alias("last")).first().last
+    return not last.committed
+
+
 def _sync_checkpoint(spark: SparkSession, store: FunnelStore, cfg: JobConfig, watermark,
                      now: dt.datetime | None) -> None:
     """Write the checkpoint as the greatest file_date the ledger holds, if it moved."""
@@ -125,9 +138,9 @@ def run_loan_funnel(spark: SparkSession, inputs: Inputs, manifest: DataFrame, st
     """One run of the funnel job over ``manifest``; returns the loan rollup as stored.
 
     Writes go histories, quarantine, state and rollup, ledger, checkpoint. A crash
-    anywhere replays to the same tables: files not in the ledger are gated again
-    against the state as it was, the insert-only merges drop keys already stored,
-    and the min/max merges of state and rollup absorb lines counted twice.
+    anywhere replays to the same tables: state and rollup are first rebuilt from the
+    history of the files in the ledger, files not in it are gated again against that
+    state, and the insert-only merges drop keys already stored.
     """
     checkpoint = sinks.read_checkpoint_file(spark, store.checkpoint)
     watermark = read_watermark(checkpoint, cfg.funnel_job).first().last_processed_date
@@ -148,7 +161,13 @@ def run_loan_funnel(spark: SparkSession, inputs: Inputs, manifest: DataFrame, st
         return read_rollup(spark, store)
     dates = files.select("file_date").distinct()
 
-    state = _current_state(spark, store)
+    committed_rollup = sinks.table_exists(spark, store.loan_funnel)
+    if _was_interrupted(spark, store):
+        committed_rollup = rebuild_rollup(spark, store)
+        state = _current_state(spark, store) if committed_rollup else None
+    else:
+        state = _current_state(spark, store)
+    _note_run(spark, store, run_id, committed=False)
     prior = prior_from_state(state) if state is not None else None
     decided = gate(conform_loan_rows(lines_between(inputs.loan_rows, files), files), prior)
     staged = f"{store.gate_staging}/{run_id}"
@@ -159,7 +178,6 @@ def run_loan_funnel(spark: SparkSession, inputs: Inputs, manifest: DataFrame, st
     history_exists = sinks.table_exists(spark, store.loan_history)
     channels_exist = sinks.table_exists(spark, store.source_history)
     rejections_exist = sinks.table_exists(spark, store.gate_rejections)
-    rollup_exists = sinks.table_exists(spark, store.loan_funnel)
 
     def write_history() -> None:
         # Only the pending dates' partitions can hold a clashing key, so the merge
@@ -199,24 +217,29 @@ def run_loan_funnel(spark: SparkSession, inputs: Inputs, manifest: DataFrame, st
 
     def write_rollup() -> None:
         new_rollup = rollup(accepted).select(*ROLLUP_COLUMNS)
-        if rollup_exists:
+        if committed_rollup:
             new_rollup = rollup(spark.read.parquet(store.loan_funnel).unionByName(new_rollup))
         _replace_from(new_rollup.select(*ROLLUP_COLUMNS), store.loan_funnel)
 
     sinks.run_concurrently(write_history, write_quarantine, write_channels, write_state, write_rollup)
 
     sinks.mark_processed(files, store.ledger, cfg.archive_folder, cfg.funnel_job)
+    _note_run(spark, store, run_id, committed=True)
     _sync_checkpoint(spark, store, cfg, watermark, now)
     return read_rollup(spark, store)
 
 
-def rebuild_rollup(spark: SparkSession, store: FunnelStore) -> None:
-    """Recompute state and rollup from the whole history, e.g. after restoring it."""
+def rebuild_rollup(spark: SparkSession, store: FunnelStore) -> bool:
+    """Recompute state and rollup from the history of the files in the ledger.
+
+    Returns False, and changes nothing, if no run has reached its ledger yet.
+    """
     stored = _stored_with_keys(spark, store)
     if stored is None:
-        return
+        return False
     _replace_from(latest_state(stored), store.loan_state)
     _replace_from(rollup(stored).select(*ROLLUP_COLUMNS), store.loan_funnel)
+    return True
 
 
 ROLLUP_SCHEMA = T.StructType(

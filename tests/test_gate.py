@@ -223,3 +223,30 @@ def test_replay_after_a_crash_stores_nothing_twice(spark, small, tmp_path):
     assert spark.read.parquet(store.source_history).count() == channels
     assert spark.read.parquet(store.gate_rejections).count() == quarantined
     assert sorted(map(tuple, replayed.collect())) == rollup_once
+
+
+@pytest.mark.parametrize("first_files", [0, 3])
+def test_a_run_that_dies_before_its_ledger_replays_to_the_same_tables(spark, small, tmp_path, monkeypatch, first_files):
+    from ledgerflow.operators import sinks
+
+    inputs = Inputs(spark, small)
+    drops = inputs.landing_files
+    early = drops.filter(drops.path.contains("/loans/")).orderBy("modification_time", "file_id").limit(first_files)
+    stores = {name: FunnelStore(str(tmp_path / name)) for name in ("clean", "crashed")}
+    for store in stores.values():
+        run_loan_funnel(spark, inputs, early, store)
+
+    def die(*args):
+        raise OSError("the run dies here")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "mark_processed", die)
+        with pytest.raises(OSError, match="dies here"):
+            run_loan_funnel(spark, inputs, drops, stores["crashed"])
+    for store in stores.values():
+        run_loan_funnel(spark, inputs, drops, store)
+    for table in ("loan_history", "loan_state", "loan_funnel", "source_history", "gate_rejections"):
+        clean, replayed = (spark.read.parquet(getattr(store, table)) for store in stores.values())
+        columns = [name for name in clean.columns if name != "run_at"]
+        assert clean.count() > 0 or table == "gate_rejections"
+        assert sorted(map(str, replayed.select(columns).collect())) == sorted(map(str, clean.select(columns).collect())), table
