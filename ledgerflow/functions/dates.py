@@ -50,3 +50,15 @@ def iso_date(name: Column) -> Column:
 def unix_day(ts: Column) -> Column:
     """Whole UTC days since 1970-01-01 of a timestamp, independent of the session time zone."""
     return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
+
+
+def serial_timestamp(serial: Column, from_1904: Column) -> Column:
+    """Local time of a spreadsheet date serial, to the nearest second; NULL if it is no number.
+
+    Serials count days from 1904-01-01, or from 1899-12-31 with a 29 February 1900
+    that never was, so those from 60 on are one day ahead.
+    """
+    days = serial.try_cast("double")
+    shifted = F.when(from_1904, days + 1462).when(days < 60, days + 1).otherwise(days)
+    seconds = F.round(shifted * 86_400).cast("decimal(18,6)")
+    return F.lit("1899-12-30 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)

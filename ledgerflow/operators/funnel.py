@@ -100,14 +100,13 @@ def conform_loan_rows(loan_rows: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def latest_state(lines: DataFrame) -> DataFrame:
-    """Per loan, its latest line as ``latest = struct(load_key, row_no, s)``.
+    """Per loan, its latest line as ``latest = struct(load_key, row_no, s, booked_status)``.
 
     ``s`` is the upper-cased status (NULL if NULL). A plain max aggregate, so it is
     skew-safe, and states of two sets of lines merge with ``merge_states``.
     """
-    return lines.groupBy("loan_id").agg(
-        F.max(F.struct("load_key", "row_no", F.upper("booked_status").alias("s"))).alias("latest")
-    )
+    return lines.groupBy("loan_id").agg(F.max(F.struct(
+        "load_key", "row_no", F.upper("booked_status").alias("s"), "booked_status")).alias("latest"))
 
 
 def merge_states(*states: DataFrame) -> DataFrame:
@@ -268,10 +267,10 @@ def source_candidates(funnel_rows: DataFrame, files: DataFrame) -> DataFrame:
         F.col("conversion_pct").cast("double").alias("conversion_pct"),
         "load_key",
     )
-    first = Window.partitionBy("source", "file_date")
+    first = lines.groupBy("source", "file_date").agg(F.min("load_key").alias("_first"))
     return (
-        lines.withColumn("_first", F.min("load_key").over(first))
-        .filter(F.col("load_key") == F.col("_first"))
+        lines.join(first.select("source", "file_date", F.col("_first.file_id").alias("file_id")),
+                   ["source", "file_date", "file_id"], "left_semi")
         .select(*SOURCE_HISTORY_COLUMNS)
     )
 

@@ -70,10 +70,12 @@ def replace_table(df: DataFrame, path: str) -> None:
 def replace_partitions(df: DataFrame, path: str, partition_col: str = "file_date") -> None:
     """Replace only the partitions present in ``df``; other dates stay as they are.
 
-    Re-running a date therefore never doubles its rows.
+    Re-running a date therefore never doubles its rows. Rows are first gathered by
+    ``partition_col`` in parts of even size, so the files of a date grow with its rows
+    and not with the number of tasks.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", F.col(partition_col)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
@@ -146,15 +148,19 @@ def table_exists_json(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def mark_processed(files: DataFrame, ledger: str, archive_folder: str, job: str) -> None:
+def mark_processed(files: DataFrame, ledger: str, archive_folder: str, job: str,
+                   landing_folder: str | None = None) -> None:
     """Record loaded files in the ledger, after their load committed.
 
-    Files are not moved; the ledger keeps where each one is archived. Later runs
-    take as pending only files the ledger does not hold (see ``pending_files``).
+    A file that the ledger already holds is not recorded again. Files are not moved; the
+    ledger keeps where each one is archived. Later runs take as pending only files the
+    ledger does not hold (see ``pending_files``).
     """
     rows = with_archive_path(
-        files.select("file_id", "path", "modification_time", "file_date"), archive_folder
+        files.select("file_id", "path", "modification_time", "file_date"), archive_folder, landing_folder
     ).withColumn("job", F.lit(job))
+    if table_exists(files.sparkSession, ledger):
+        rows = rows.join(files.sparkSession.read.parquet(ledger).select("file_id"), "file_id", "left_anti")
     append_rows(rows, ledger)
 
 
@@ -169,9 +175,12 @@ def pending_files(spark: SparkSession, files: DataFrame, ledger: str) -> DataFra
     return files.join(done, ["path", "modification_time"], "left_anti")
 
 
-def with_archive_path(files: DataFrame, archive_folder: str) -> DataFrame:
-    """Add where a loaded file is archived: the archive folder and its base name."""
+def with_archive_path(files: DataFrame, archive_folder: str, landing_folder: str | None = None) -> DataFrame:
+    """Add where a loaded file is archived: the archive folder and its base name.
+
+    With ``landing_folder``, the path below that folder is kept instead of the base name.
+    """
     folder = archive_folder if archive_folder.endswith("/") else archive_folder + "/"
-    return files.withColumn(
-        "archive_path", F.concat(F.lit(folder), F.substring_index("path", "/", -1))
-    )
+    kept = (F.substring_index("path", "/", -1) if landing_folder is None
+            else F.expr(f"substring(path, {len(landing_folder) + 1})"))
+    return files.withColumn("archive_path", F.concat(F.lit(folder), kept))

@@ -105,6 +105,28 @@ def snapshot_rows(accounts: DataFrame, metrics: DataFrame, dates: list[dt.date],
     )
 
 
+def history_rows(accounts: DataFrame, metrics: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """The rows of ``snapshot_rows`` for many dates, with one join per account.
+
+    The metrics of an account are gathered into one map by date (at most one entry per
+    date), joined once, and only then is each mapping row expanded over the dates, so
+    the shuffle carries the mapping as it is stored.
+    """
+    values = ["total_spends", "number_of_transactions", "emi_prop_decile_count"]
+    by_date = (
+        metrics.filter("account_num is not null").groupBy(F.col("account_num").alias("_key"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("file_date", F.struct(*values)))).alias("_by_date"))
+    )
+    joined = accounts.select("account_num", "user_id").join(by_date, F.col("account_num") == F.col("_key"), "left")
+    dated = joined.withColumn("file_date", F.explode(F.array(*[F.lit(d) for d in sorted(set(dates))])))
+    found = F.try_element_at("_by_date", F.col("file_date"))
+    defaults = F.struct(
+        F.lit(DEFAULT_SPEND).cast("double").alias(values[0]), F.lit(DEFAULT_TRANSACTIONS).cast("long").alias(values[1]),
+        F.lit(DEFAULT_DECILE).cast("int").alias(values[2]))
+    return dated.withColumn("_m", F.coalesce(found, defaults)).select(
+        "account_num", "user_id", *[F.col("_m")[name].alias(name) for name in values], "file_date")
+
+
 def coverage_stats(snapshot: DataFrame) -> DataFrame:
     """Rows, rows with workbook metrics (decile >= 0) and rows on defaults (decile = -1).
 

@@ -17,6 +17,7 @@ class JobConfig:
     spend_folder: str = "/mnt/landing/spend/"
     loan_folder: str = "/mnt/landing/loans/"
     archive_folder: str = "/mnt/landing/processed/"
+    spend_archive_folder: str = "/mnt/landing/spend_processed/"
     # Date used when a spend file name carries no readable day and month; its year
     # is the year given to every day-month name.
     as_of: dt.date = dt.date(2024, 6, 30)
@@ -40,3 +41,15 @@ class Inputs:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
+
+
+@dataclass
+class WorkbookInputs:
+    """The tables a job reads, as decoded from workbook files."""
+
+    landing_files: DataFrame
+    sheet_headers: DataFrame
+    txn_rows: DataFrame | None = None
+    account_map: DataFrame | None = None
+    loan_rows: DataFrame | None = None
+    funnel_rows: DataFrame | None = None

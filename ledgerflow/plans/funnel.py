@@ -15,11 +15,14 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.functions.dates import serial_timestamp
+from ledgerflow.functions.headers import normalize_header
 from ledgerflow.operators import sinks
+from ledgerflow.operators.conform import CUSTOMER_LINE_COLUMNS, FUNNEL_LINE_COLUMNS
 from ledgerflow.operators.funnel import (
     HISTORY_COLUMNS,
     ROLLUP_COLUMNS,
@@ -35,10 +38,15 @@ from ledgerflow.operators.funnel import (
     sheet_route,
     source_candidates,
 )
-from ledgerflow.plans.config import DEFAULT, Inputs, JobConfig
+from ledgerflow.plans.config import DEFAULT, Inputs, JobConfig, WorkbookInputs
 from ledgerflow.sources.checkpoint import after_watermark, read_watermark
 from ledgerflow.sources.landing import loan_files, with_load_key
 from ledgerflow.sources.storage import new_run_dir
+from ledgerflow.sources.workbooks import decode_values, header_cells, named_lines
+
+
+# Cell texts that desks type for a missing value.
+MISSING_TEXTS = ["NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan"]
 
 
 @dataclass
@@ -133,7 +141,7 @@ def _sync_checkpoint(spark: SparkSession, store: FunnelStore, cfg: JobConfig, wa
         sinks.write_checkpoint(spark, store.checkpoint, cfg.funnel_job, latest, now)
 
 
-def run_loan_funnel(spark: SparkSession, inputs: Inputs, manifest: DataFrame, store: FunnelStore,
+def run_loan_funnel(spark: SparkSession, inputs: Inputs | WorkbookInputs, manifest: DataFrame, store: FunnelStore,
                     cfg: JobConfig = DEFAULT, now: dt.datetime | None = None) -> DataFrame:
     """One run of the funnel job over ``manifest``; returns the loan rollup as stored.
 
@@ -266,3 +274,38 @@ def first_run(spark: SparkSession, root: str, job: str = "loan-funnel") -> Funne
     store = FunnelStore(new_run_dir(spark, job))
     run_loan_funnel(spark, inputs, inputs.landing_files, store)
     return store
+
+
+def decoded_funnel_inputs(spark: SparkSession, workbooks: DataFrame, store: FunnelStore,
+                          cfg: JobConfig = DEFAULT) -> WorkbookInputs:
+    """Funnel sheets read from workbook bytes, as the tables the funnel job takes.
+
+    ``workbooks`` is a file listing with ``content``. Decoded rows are staged in the
+    store, so each file is decoded once. A file that is no readable workbook is reported
+    as rejected and left out of the listing.
+    """
+    listing = workbooks.drop("content")
+    files = loan_files(listing, cfg.loan_folder)
+    folder = new_run_dir(spark, "loan-workbooks")
+    decode_values(workbooks.join(files.select("file_id"), "file_id", "left_semi")).write.parquet(folder)
+    decoded = spark.read.parquet(folder)
+    unreadable = decoded.filter(~F.col("readable")).select("file_id").distinct()
+    rejected = files.join(unreadable, "file_id", "left_semi").select(
+        "file_id", "path", F.lit("unreadable").alias("reason"), F.current_timestamp().alias("run_at"))
+    sinks.append_rows(rejected, store.rejected_files)
+
+    def lines(columns: dict[str, str]) -> DataFrame:
+        named = named_lines(decoded, normalize_header, list(columns))
+
+        def typed(name: str, kind: str) -> Column:
+            text = F.when(~F.col(name).isin(MISSING_TEXTS), F.col(name))
+            if kind == "timestamp_ntz":
+                return F.coalesce(serial_timestamp(text, F.col("from_1904")), text.try_cast(kind))
+            return text.try_cast(kind)
+
+        return named.select("file_id", "sheet_name", "row_no", *[
+            typed(name, kind).alias(name) for name, kind in columns.items()])
+
+    return WorkbookInputs(
+        listing.join(unreadable, "file_id", "left_anti"), header_cells(decoded),
+        loan_rows=lines(CUSTOMER_LINE_COLUMNS), funnel_rows=lines(FUNNEL_LINE_COLUMNS))

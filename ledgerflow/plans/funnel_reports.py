@@ -25,7 +25,7 @@ from ledgerflow.operators.funnel import (
     rollup,
 )
 from ledgerflow.plans.config import DEFAULT, Inputs
-from ledgerflow.plans.funnel import FunnelStore, first_run, read_rollup, run_loan_funnel
+from ledgerflow.plans.funnel import FunnelStore, decoded_funnel_inputs, first_run, read_rollup, run_loan_funnel
 from ledgerflow.sources.landing import loan_files, with_load_key
 from ledgerflow.sources.storage import new_run_dir
 
@@ -129,13 +129,54 @@ def loan_funnel_resume(spark: SparkSession, root: str) -> DataFrame:
     The first run sees the landing folder as it stood at the cut-off time; the
     second sees everything and loads only files dated after the saved date.
     """
-    inputs = Inputs(spark, root)
-    store = FunnelStore(new_run_dir(spark, "loan-funnel-resume"))
+    return read_rollup(spark, _resumed_store(spark, Inputs(spark, root), "loan-funnel-resume"))
+
+
+def _resumed_store(spark: SparkSession, inputs: Inputs, job: str) -> FunnelStore:
+    store = FunnelStore(new_run_dir(spark, job))
     seen_then = inputs.landing_files.filter(F.col("modification_time") <= F.lit(RESUME_CUTOFF))
     run_loan_funnel(spark, inputs, seen_then, store)
+    run_loan_funnel(spark, inputs, inputs.landing_files, store)
+    return store
+
+
+def loan_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each loan's latest stored line, as carried from a first run to a resumed one."""
+    inputs = Inputs(spark, root)
+    store = _resumed_store(spark, inputs, "loan-state")
+    if not sinks.table_exists(spark, store.loan_state):
+        return spark.createDataFrame([], "loan_id string, file_date date, file_id long, row_no int, booked_status string")
+    return spark.read.parquet(store.loan_state).select(
+        "loan_id", "latest.load_key.file_date", "latest.load_key.file_id", "latest.row_no", "latest.booked_status")
+
+
+def funnel_workbook_run(spark: SparkSession, root: str) -> DataFrame:
+    """The loan rollup after a first run over workbook files, read from their bytes."""
+    store = FunnelStore(new_run_dir(spark, "funnel-workbooks"))
+    inputs = decoded_funnel_inputs(spark, Inputs(spark, root).workbook_files, store)
     return run_loan_funnel(spark, inputs, inputs.landing_files, store)
 
 
+def stalled_loans(spark: SparkSession, root: str) -> DataFrame:
+    """Loans with neither a booking nor a status: the last step reached, and days without progress."""
+    return find_stalled(loan_funnel_run(spark, root))
+
+
+def find_stalled(funnel: DataFrame) -> DataFrame:
+    """The loans of a rollup without booking and status; idle days count to its latest file date.
+
+    A loan that reached no step has NULL for the step, its date and the idle days.
+    """
+    steps = STEPS[:-1]
+    latest = funnel.agg(F.max("file_date").alias("latest"))
+    last_step = F.coalesce(*[F.when(F.col(step).isNotNull(), F.lit(step)) for step in reversed(steps)])
+    return (
+        funnel.filter("bookings is null and booked_status is null").join(F.broadcast(latest))
+        .select("loan_id", last_step.alias("last_step"), F.greatest(*steps).alias("last_progress"), "latest")
+        .select("loan_id", "last_step", "last_progress", F.datediff("latest", "last_progress").alias("idle_days"))
+    )
+
+
 def _all_dated_lines(inputs: Inputs) -> DataFrame:
     files = loan_files(inputs.landing_files, DEFAULT.loan_folder).filter(F.col("file_date").isNotNull())
     return conform_loan_rows(inputs.loan_rows, with_load_key(files))

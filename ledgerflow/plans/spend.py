@@ -17,18 +17,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.headers import normalize_header
+from ledgerflow.functions.text import strip_unicode
 from ledgerflow.operators import sinks
 from ledgerflow.operators.spend import (
     SNAPSHOT_COLUMNS,
     account_metrics,
     coverage_stats,
+    history_rows,
     seed_defaults,
     snapshot_rows,
     typed_txn_rows,
 )
-from ledgerflow.plans.config import DEFAULT, Inputs, JobConfig
+from ledgerflow.plans.config import DEFAULT, Inputs, JobConfig, WorkbookInputs
 from ledgerflow.sources.landing import latest_file, spend_files
 from ledgerflow.sources.storage import new_run_dir
+from ledgerflow.sources.workbooks import decode_values, header_cells, named_lines
 
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("account_num", T.StringType()),
@@ -109,7 +112,7 @@ def _empty(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], SNAPSHOT_SCHEMA)
 
 
-def run_spend_snapshot(spark: SparkSession, inputs: Inputs, store: SpendStore,
+def run_spend_snapshot(spark: SparkSession, inputs: Inputs | WorkbookInputs, store: SpendStore,
                        cfg: JobConfig = DEFAULT) -> DataFrame:
     """One run of the spend snapshot job; returns the snapshot as written.
 
@@ -149,7 +152,7 @@ def run_spend_snapshot(spark: SparkSession, inputs: Inputs, store: SpendStore,
         lambda: sinks.replace_table(audit, store.audit),
     )
     sinks.mark_processed(files.filter(F.col("file_id") == F.lit(c.file_id)), store.ledger,
-                         cfg.archive_folder, cfg.spend_job)
+                         cfg.spend_archive_folder, cfg.spend_job, cfg.spend_folder)
     return written
 
 
@@ -166,7 +169,7 @@ def accepted_winners(files: DataFrame) -> DataFrame:
     return accepted.withColumn("_rn", F.row_number().over(last)).filter("_rn = 1").drop("_rn")
 
 
-def history_for_files(spark: SparkSession, inputs: Inputs, winners: DataFrame) -> DataFrame:
+def history_for_files(spark: SparkSession, inputs: Inputs | WorkbookInputs, winners: DataFrame) -> DataFrame:
     """Snapshot rows of several dates at once, one winning file per date.
 
     The winners are bounded by the calendar (one file per day of one year), so their
@@ -179,26 +182,65 @@ def history_for_files(spark: SparkSession, inputs: Inputs, winners: DataFrame) -
     dates = spark.createDataFrame([(r.file_id, r.file_date) for r in chosen], "file_id long, file_date date")
     lines = typed_txn_rows(inputs.txn_rows.filter(F.col("file_id").isin(ids)))
     metrics = account_metrics(lines).join(F.broadcast(dates), "file_id")
-    return snapshot_rows(inputs.account_map, metrics, [r.file_date for r in chosen])
+    return history_rows(inputs.account_map, metrics, [r.file_date for r in chosen])
 
 
-def run_spend_backfill(spark: SparkSession, inputs: Inputs, store: SpendStore,
-                       cfg: JobConfig = DEFAULT) -> DataFrame:
+def last_loaded(files: DataFrame) -> DataFrame:
+    """The accepted file that a replay in upload order loads last."""
+    return files.filter(~F.col("too_large")).orderBy(
+        F.desc("modification_time"), F.desc("path"), F.desc("file_id")).limit(1)
+
+
+def run_spend_backfill(spark: SparkSession, inputs: Inputs | WorkbookInputs, store: SpendStore,
+                       cfg: JobConfig = DEFAULT, refused: DataFrame | None = None) -> DataFrame:
     """Rebuild the history as if every accepted spend file had been loaded in upload order.
 
-    Each date keeps the snapshot of its last accepted upload; files above the limit
-    are reported in the rejection table and skipped.
+    Each date keeps the snapshot of its last accepted upload, and the last file loaded is
+    the current snapshot. Files above the limit, and those in ``refused`` (``file_id,
+    reason``), are reported in the rejection table and skipped. Accepted files are
+    recorded in the ledger after the writes.
     """
     files = spend_files(inputs.landing_files, cfg.spend_folder, cfg.as_of)
-    sinks.replace_table(
-        files.filter("too_large").select("file_id", "path", F.lit("too_large").alias("reason")),
-        store.rejected,
-    )
+    rejected = files.filter("too_large").select("file_id", "path", F.lit("too_large").alias("reason"))
+    if refused is not None:
+        rejected = rejected.union(
+            files.filter(~F.col("too_large")).join(refused, "file_id").select("file_id", "path", "reason"))
+        files = files.join(refused, "file_id", "left_anti")
+    sinks.replace_table(rejected, store.rejected)
     history = history_for_files(spark, inputs, accepted_winners(files))
     sinks.append_history(history.select(*SNAPSHOT_COLUMNS), store.history, replace_date=True)
+    newest = last_loaded(files).select("file_date").collect()
+    if newest:
+        current = read_history(spark, store).filter(F.col("file_date") == F.lit(newest[0].file_date))
+        sinks.replace_table(current, store.snapshot)
+        sinks.mark_processed(files.filter(~F.col("too_large")), store.ledger,
+                             cfg.spend_archive_folder, cfg.spend_job, cfg.spend_folder)
     return read_history(spark, store)
 
 
+def decoded_spend_inputs(spark: SparkSession, workbooks: DataFrame, account_map: DataFrame, folder: str,
+                         cfg: JobConfig = DEFAULT) -> tuple[WorkbookInputs, DataFrame]:
+    """Spend lines read from workbook bytes, and the files refused with the reason.
+
+    ``workbooks`` is a file listing with ``content``. Decoded rows are staged below
+    ``folder``, so each file is decoded once. Only files within the intake limit are
+    opened. A file is refused when it is no readable workbook, or when one of its
+    sheets lacks a spend column.
+    """
+    listing = workbooks.drop("content")
+    small = spend_files(listing, cfg.spend_folder, cfg.as_of).filter(~F.col("too_large"))
+    decode_values(workbooks.join(small.select("file_id"), "file_id", "left_semi")).write.parquet(f"{folder}/decoded")
+    decoded = spark.read.parquet(f"{folder}/decoded")
+    names = F.transform("values", lambda header: F.upper(strip_unicode(header)))
+    wanted = F.array(*[F.lit(name.upper()) for name in SPEND_COLUMNS])
+    unreadable = decoded.filter(~F.col("readable")).select("file_id", F.lit("unreadable").alias("reason"))
+    unbound = decoded.filter((F.col("row_no") == 0) & (F.size(F.array_except(wanted, names)) > 0)).select(
+        "file_id", F.lit("missing_column").alias("reason"))
+    refused = unreadable.union(unbound).groupBy("file_id").agg(F.max("reason").alias("reason"))
+    lines = named_lines(decoded, lambda header: F.lower(strip_unicode(header)), SPEND_COLUMNS)
+    return WorkbookInputs(listing, header_cells(decoded), txn_rows=lines, account_map=account_map), refused
+
+
 def read_history(spark: SparkSession, store: SpendStore) -> DataFrame:
     """The snapshot history; empty when no date was written yet."""
     if not sinks.table_exists(spark, store.history):
@@ -233,6 +275,29 @@ def spend_history_backfill(spark: SparkSession, root: str) -> DataFrame:
     return run_spend_backfill(spark, Inputs(spark, root), store)
 
 
+def spend_workbook_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """History rebuilt from the bytes of every accepted spend workbook."""
+    store = SpendStore(new_run_dir(spark, "spend-workbooks"))
+    tables = Inputs(spark, root)
+    inputs, refused = decoded_spend_inputs(spark, tables.workbook_files, tables.account_map, store.root)
+    return run_spend_backfill(spark, inputs, store, refused=refused)
+
+
+def spend_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger after every accepted spend workbook was loaded and the last one loaded again."""
+    inputs = Inputs(spark, root)
+    store = SpendStore(new_run_dir(spark, "spend-ledger"))
+    run_spend_backfill(spark, inputs, store)
+    if not sinks.table_exists(spark, store.ledger):
+        return spark.createDataFrame(
+            [], "file_id long, path string, modification_time timestamp, file_date date, archive_path string")
+    last = last_loaded(spend_files(inputs.landing_files, DEFAULT.spend_folder, DEFAULT.as_of))
+    again = WorkbookInputs(inputs.landing_files.join(last.select("file_id"), "file_id", "left_semi"),
+                           inputs.sheet_headers, txn_rows=inputs.txn_rows, account_map=inputs.account_map)
+    run_spend_snapshot(spark, again, store)
+    return spark.read.parquet(store.ledger).select("file_id", "path", "modification_time", "file_date", "archive_path")
+
+
 def coverage_report(spark: SparkSession, root: str) -> DataFrame:
     """How many snapshot rows got workbook metrics and how many kept the defaults."""
     store = SpendStore(new_run_dir(spark, "spend-coverage"))

@@ -8,11 +8,12 @@ each line's cells by its sheet's normalised headers, in Spark.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,3 +127,60 @@ def bind_lines(decoded: DataFrame) -> DataFrame:
     return joined.select(
         "path", "sheet_name", "sheet_no", "row_no", F.map_from_entries(pairs).alias("cells"),
     )
+
+
+VALUES_SCHEMA = ("file_id long, sheet_no int, sheet_name string, row_no int, from_1904 boolean, "
+                 "readable boolean, values array<string>")
+
+_VALUES_ARROW = pa.schema([
+    ("file_id", pa.int64()), ("sheet_no", pa.int32()), ("sheet_name", pa.string()), ("row_no", pa.int32()),
+    ("from_1904", pa.bool_()), ("readable", pa.bool_()), ("values", pa.list_(pa.string())),
+])
+
+
+def _decode_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    from ledgerflow.sources.xlsx_cells import uses_1904_dates, value_rows
+
+    def rows_of(file_id: int, content: bytes) -> Iterator[tuple]:
+        # Whatever a damaged file raises, it is that file's fault: it is reported, not loaded.
+        try:
+            from_1904 = uses_1904_dates(content)
+            for sheet_no, sheet, row_no, values in value_rows(content):
+                yield file_id, sheet_no, sheet, row_no, from_1904, True, values
+        except Exception:
+            yield file_id, None, None, None, None, False, None
+
+    for batch in batches:
+        for at in range(batch.num_rows):
+            rows = rows_of(batch["file_id"][at].as_py(), batch["content"][at].as_py())
+            while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, field.type) for column, field in zip(zip(*chunk), _VALUES_ARROW, strict=True)],
+                    schema=_VALUES_ARROW)
+
+
+def decode_values(files: DataFrame) -> DataFrame:
+    """Cell values of every sheet row of ``files`` (``file_id, content``); ``row_no`` 0 holds the headers.
+
+    A file that is no readable workbook gives a row with ``readable`` false; rows read
+    before the damage may come with it, so callers leave out such files whole.
+    """
+    ship_package(files.sparkSession)
+    # Decoding costs far more than moving the bytes, so files spread over all tasks.
+    return files.select("file_id", "content").repartition("file_id").mapInArrow(_decode_values, VALUES_SCHEMA)
+
+
+def header_cells(decoded: DataFrame) -> DataFrame:
+    """Header cells as typed: ``file_id, sheet_name, col_pos, header``."""
+    return decoded.filter("row_no = 0").select("file_id", "sheet_name", F.posexplode("values").alias("col_pos", "header"))
+
+
+def named_lines(decoded: DataFrame, name_of: Callable[[Column], Column], columns: list[str]) -> DataFrame:
+    """Lines with the text of ``columns``, found by their sheet's headers after ``name_of``.
+
+    A column that the sheet lacks is NULL; of two with one name the first counts.
+    """
+    names = decoded.filter("row_no = 0").select("file_id", "sheet_no", F.transform("values", name_of).alias("names"))
+    lines = decoded.filter("row_no > 0").join(names, ["file_id", "sheet_no"])
+    return lines.select("file_id", "sheet_name", "row_no", "from_1904", *[
+        F.get("values", (F.array_position("names", F.lit(name)) - 1).cast("int")).alias(name) for name in columns])

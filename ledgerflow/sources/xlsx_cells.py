@@ -6,6 +6,9 @@ of the shared-string table. Cell text is kept as stored: text cells (shared or
 inline) keep leading zeros, numbers keep their stored digits, booleans read
 TRUE/FALSE, formulas give their cached value. A leading zero that exists only
 in a cell's display format is not in the data and does not appear.
+
+``sheet_rows`` keeps the stored text of every cell; ``value_rows`` gives its value, as
+the jobs load it.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import io
 import posixpath
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -77,6 +81,29 @@ def _cell_text(cell: ET.Element, shared: list[str]) -> str | None:
     return value.text
 
 
+def _rows_of(book: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, list[tuple[str, str | None]]]]:
+    """Row number and positional ``(type, text)`` cells of every row with a stored cell."""
+    with book.open(part) as stream:
+        next_row = 1
+        for _, element in ET.iterparse(stream):
+            if element.tag != f"{_MAIN}row":
+                continue
+            number = int(element.get("r", next_row))
+            next_row = number + 1
+            cells: list[tuple[str, str | None]] = []
+            position = 0
+            for cell in element.iter(f"{_MAIN}c"):
+                ref = cell.get("r")
+                position = _column_index(ref) if ref else position
+                while len(cells) < position:
+                    cells.append(("n", None))
+                cells.append((cell.get("t", "n"), _cell_text(cell, shared)))
+                position += 1
+            element.clear()
+            if any(text is not None for _, text in cells):
+                yield number, cells
+
+
 def sheet_rows(content: bytes) -> Iterator[tuple[int, str, int, list[str | None]]]:
     """Yield ``(sheet_no, sheet_name, row_number, cells)`` for every non-empty row.
 
@@ -86,22 +113,42 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, str, int, list[str | None]
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         shared = _shared_strings(book)
         for sheet_no, (name, part) in enumerate(_sheet_parts(book)):
-            with book.open(part) as stream:
-                next_row = 1
-                for _, element in ET.iterparse(stream):
-                    if element.tag != f"{_MAIN}row":
-                        continue
-                    number = int(element.get("r", next_row))
-                    next_row = number + 1
-                    cells: list[str | None] = []
-                    position = 0
-                    for cell in element.iter(f"{_MAIN}c"):
-                        ref = cell.get("r")
-                        position = _column_index(ref) if ref else position
-                        while len(cells) < position:
-                            cells.append(None)
-                        cells.append(_cell_text(cell, shared))
-                        position += 1
-                    element.clear()
-                    if any(c is not None for c in cells):
-                        yield sheet_no, name, number, cells
+            for number, cells in _rows_of(book, part, shared):
+                yield sheet_no, name, number, [text for _, text in cells]
+
+
+def uses_1904_dates(content: bytes) -> bool:
+    """Whether the workbook counts its date serials from 1904 instead of 1900."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        settings = ET.fromstring(book.read("xl/workbook.xml")).find(f"{_MAIN}workbookPr")
+    return settings is not None and settings.get("date1904", "0") in ("1", "true")
+
+
+def _value_text(kind: str, text: str | None) -> str | None:
+    """A cell's value as text: whole numbers without fraction or exponent, errors as None."""
+    if not text or kind == "e":
+        return None
+    if kind == "b":
+        return text.lower()
+    if kind != "n":
+        return text
+    value = float(text)
+    return str(int(Decimal(text.strip()))) if value.is_integer() else repr(value)
+
+
+def value_rows(content: bytes) -> Iterator[tuple[int, str, int, list[str | None]]]:
+    """Yield ``(sheet_no, sheet_name, row_no, values)``: headers as row 0, then the lines.
+
+    The first row with a filled cell holds the headers; lines are numbered by their
+    distance below it. A sheet without rows gives an empty header row.
+    """
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        shared = _shared_strings(book)
+        for sheet_no, (name, part) in enumerate(_sheet_parts(book)):
+            first = None
+            for number, cells in _rows_of(book, part, shared):
+                if any(text for _, text in cells):
+                    first = number if first is None else first
+                    yield sheet_no, name, number - first, [_value_text(*cell) for cell in cells]
+            if first is None:
+                yield sheet_no, name, 0, []

@@ -19,9 +19,10 @@ from ledgerflow.plans.spend import (
     SpendStore,
     accepted_winners,
     history_for_files,
+    last_loaded,
     read_history,
 )
-from ledgerflow.sources.landing import latest_file, spend_files
+from ledgerflow.sources.landing import spend_files
 from ledgerflow.sources.storage import new_run_dir
 from ledgerflow.sources.tables import stream_table
 
@@ -35,7 +36,7 @@ def load_spend_batch(spark: SparkSession, inputs: Inputs, batch: DataFrame, stor
         store.rejected,
     )
     winners = accepted_winners(files)
-    newest = latest_file(files.filter(~F.col("too_large"))).select("file_date").collect()
+    newest = last_loaded(files).select("file_date").collect()
     if not newest:
         return
     history = history_for_files(spark, inputs, winners).select(*SNAPSHOT_COLUMNS)
@@ -44,7 +45,8 @@ def load_spend_batch(spark: SparkSession, inputs: Inputs, batch: DataFrame, stor
         F.col("file_date") == F.lit(newest[0].file_date)
     )
     sinks.replace_table(current.select(*SNAPSHOT_COLUMNS), store.snapshot)
-    sinks.mark_processed(files.filter(~F.col("too_large")), store.ledger, cfg.archive_folder, cfg.spend_job)
+    sinks.mark_processed(files.filter(~F.col("too_large")), store.ledger,
+                         cfg.spend_archive_folder, cfg.spend_job, cfg.spend_folder)
 
 
 def run_spend_stream(spark: SparkSession, inputs: Inputs, landing: DataFrame, store: SpendStore,
