@@ -51,12 +51,15 @@ _ARROW_SCHEMA = pa.schema([
 
 def send_with_retries(send: Callable[[int, int, str], int], batch_no: int, body: str,
                       attempts: int = ATTEMPTS, delay_s: float = DELAY_S,
-                      sleep: Callable[[float], None] = time.sleep) -> tuple[bool, list[dict]]:
-    """Send one body until status 200 or ``attempts`` tries; returns (delivered, trail)."""
+                      sleep: Callable[[float], None] = time.sleep, made: int = 0) -> tuple[bool, list[dict]]:
+    """Send one body until status 200 or ``attempts`` tries; returns (delivered, trail).
+
+    Attempts are numbered on from the ``made`` ones of earlier runs.
+    """
     trail = []
-    for attempt in range(1, attempts + 1):
+    for attempt in range(made + 1, made + attempts + 1):
         waited = 0
-        if attempt > 1:
+        if trail:
             sleep(delay_s)
             waited = int(delay_s)
         try:
@@ -84,8 +87,10 @@ class _Deliverer:
                     out.append({"batch_no": row["batch_no"], "profiles": row["profiles"],
                                 "attempts": 0, "outcome": "skipped", "trail": []})
                     continue
-                ok, trail = send_with_retries(self.send, row["batch_no"], row["body"],
-                                              self.attempts, self.delay_s, self.sleep)
+                send = self.send or ReplaySender(
+                    {(row["batch_no"], a["attempt"]): a["status_code"] for a in row["answers"] or []})
+                ok, trail = send_with_retries(send, row["batch_no"], row["body"], self.attempts,
+                                              self.delay_s, self.sleep, row.get("made") or 0)
                 out.append({"batch_no": row["batch_no"], "profiles": row["profiles"],
                             "attempts": len(trail), "outcome": "delivered" if ok else "failed",
                             "trail": trail})
@@ -94,7 +99,7 @@ class _Deliverer:
                 yield pa.RecordBatch.from_pylist(out, schema=_ARROW_SCHEMA)
 
 
-def deliver_batches(payloads: DataFrame, send: Callable[[int, int, str], int],
+def deliver_batches(payloads: DataFrame, send: Callable[[int, int, str], int] | None,
                     attempts: int = ATTEMPTS, delay_s: float = DELAY_S,
                     sleep: Callable[[float], None] = time.sleep, streams: int = 1) -> DataFrame:
     """Send every ``(batch_no, profiles, body)`` and return the delivery report.
@@ -105,9 +110,13 @@ def deliver_batches(payloads: DataFrame, send: Callable[[int, int, str], int],
     own range. Building the bodies stays fully parallel either way; only sending is
     ordered. The report must be written once before it is read, since every action
     on it would send again.
+
+    Optional columns: ``made`` counts a batch's attempts in earlier runs; ``answers``
+    (see ``with_answers``) replies in place of an endpoint when ``send`` is None.
     """
     ship_package(payloads.sparkSession)
-    ranged = payloads.select("batch_no", "profiles", "body").repartitionByRange(streams, "batch_no")
+    optional = [name for name in ("made", "answers") if name in payloads.columns]
+    ranged = payloads.select("batch_no", "profiles", "body", *optional).repartitionByRange(streams, "batch_no")
     ordered = ranged.sortWithinPartitions("batch_no")
     return ordered.mapInArrow(_Deliverer(send, attempts, delay_s, sleep), REPORT_SCHEMA)
 
@@ -133,15 +142,10 @@ class ReplaySender:
         return int(status)
 
 
-def replay_sender(responses: DataFrame, max_rows: int = 100_000) -> ReplaySender:
-    """Build a ``ReplaySender`` from recorded answers ``(batch_no, attempt, status_code)``.
-
-    The script ships with every task, so its size is checked first.
-    """
-    rows = responses.select("batch_no", "attempt", "status_code").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"response script exceeds {max_rows} rows")
-    return ReplaySender({(int(r.batch_no), int(r.attempt)): r.status_code for r in rows})
+def with_answers(payloads: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add each batch's recorded ``answers`` from rows ``(batch_no, attempt, status_code)``."""
+    answers = responses.groupBy("batch_no").agg(F.collect_list(F.struct("attempt", "status_code")).alias("answers"))
+    return payloads.join(answers, "batch_no", "left")
 
 
 def attempt_trail(report: DataFrame) -> DataFrame:

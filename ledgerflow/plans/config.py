@@ -26,6 +26,8 @@ class JobConfig:
     batch_size: int = 1000
     attempts: int = 3
     delay_s: float = 3.0
+    # Batches that one task sends before their report is stored.
+    range_batches: int = 200
 
 
 DEFAULT = JobConfig()

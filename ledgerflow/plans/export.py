@@ -1,8 +1,10 @@
 """Profile export job: every snapshot row as a JSON user profile, 1,000 per request.
 
-One read of the snapshot feeds the row count, the positions and the bodies. The
-delivery report is written once, before anything reads it, because each action on
-an unwritten report would send the requests again.
+One read of the snapshot feeds the row count, the positions and the bodies, which are
+written once. They are then sent in consecutive ranges, one small task each, and the
+report of a range is stored before the next one starts: a lost task sends only its own
+range again. After a failed batch the rest is reported as skipped without reading its
+bodies, and the run ends as failed. A later run sends only what is undelivered.
 """
 
 from __future__ import annotations
@@ -12,8 +14,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerflow.operators.delivery import attempt_trail, deliver_batches, replay_sender
+from ledgerflow.operators import sinks
+from ledgerflow.operators.delivery import REPORT_SCHEMA, attempt_trail, deliver_batches, with_answers
 from ledgerflow.operators.export import assign_positions, batch_payloads, user_profiles
 from ledgerflow.plans.config import DEFAULT, Inputs, JobConfig
 from ledgerflow.plans.spend import SpendStore, run_spend_snapshot
@@ -23,6 +27,10 @@ from ledgerflow.sources.storage import new_run_dir
 EXPORT_ORDER = ["account_num", "user_id"]
 
 
+# The delivery report as stored: one row per batch and run.
+STORED_REPORT = T.StructType([*REPORT_SCHEMA.fields, T.StructField("run_no", T.IntegerType())])
+
+
 class ExportFailed(RuntimeError):
     """A batch exhausted its attempts; the report says which."""
 
@@ -33,18 +41,66 @@ def positioned_profiles(snapshot: DataFrame, cfg: JobConfig = DEFAULT) -> DataFr
     return user_profiles(ordered, keep=("position", "batch_no"))
 
 
+def stage_bodies(snapshot: DataFrame, store_root: str, cfg: JobConfig = DEFAULT,
+                 responses: DataFrame | None = None) -> None:
+    """Write the request bodies of an export, sorted by batch; with recorded answers if given."""
+    payloads = batch_payloads(positioned_profiles(snapshot, cfg))
+    if responses is not None:
+        payloads = with_answers(payloads, responses)
+    payloads.repartitionByRange("batch_no").sortWithinPartitions("batch_no").write.parquet(f"{store_root}/bodies")
+
+
+def read_report(spark: SparkSession, store_root: str) -> DataFrame:
+    """Every run's outcome per batch, with its ``run_no``; empty before the first run."""
+    path = f"{store_root}/delivery_report"
+    if not sinks.table_exists(spark, path):
+        return spark.createDataFrame([], STORED_REPORT)
+    return spark.read.schema(STORED_REPORT).parquet(path)
+
+
+def send_undelivered(spark: SparkSession, store_root: str, send: Callable[[int, int, str], int] | None,
+                     cfg: JobConfig = DEFAULT, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """One run over the staged bodies that no earlier run delivered; returns its report.
+
+    Batches go out in ``batch_no`` order. Raises ``ExportFailed`` once the report is
+    stored if a batch failed; sent batches stay sent.
+    """
+    bodies = spark.read.parquet(f"{store_root}/bodies")
+    earlier = read_report(spark, store_root)
+    run_no = (earlier.agg(F.max("run_no")).first()[0] or 0) + 1
+    made = earlier.groupBy("batch_no").agg(F.sum("attempts").cast("int").alias("made"))
+    # Batches go out in order, so all before the first undelivered one are delivered.
+    delivered = earlier.filter("outcome = 'delivered'").agg(F.max("batch_no")).first()[0]
+    start = 0 if delivered is None else delivered + 1
+    last = bodies.agg(F.max("batch_no")).first()[0]
+    path = f"{store_root}/delivery_report"
+    failed = None
+    while last is not None and start <= last and failed is None:
+        end = start + cfg.range_batches
+        batches = bodies.filter((F.col("batch_no") >= start) & (F.col("batch_no") < end)).join(made, "batch_no", "left")
+        part = f"{path}/run_no={run_no}"
+        deliver_batches(batches, send, cfg.attempts, cfg.delay_s, sleep).write.mode("append").parquet(part)
+        failed = spark.read.schema(REPORT_SCHEMA).parquet(part).filter("outcome = 'failed'").first()
+        start = end
+    if failed is not None:
+        skipped = bodies.filter(F.col("batch_no") >= start).select(
+            "batch_no", "profiles", F.lit(0).alias("attempts"), F.lit("skipped").alias("outcome"),
+            F.array().cast(REPORT_SCHEMA["trail"].dataType).alias("trail"))
+        skipped.write.mode("append").parquet(f"{path}/run_no={run_no}")
+    report = read_report(spark, store_root).filter(F.col("run_no") == run_no)
+    check_delivered(report)
+    return report
+
+
 def run_export(spark: SparkSession, snapshot: DataFrame, store_root: str,
                send: Callable[[int, int, str], int], cfg: JobConfig = DEFAULT,
-               sleep: Callable[[float], None] = time.sleep, streams: int = 1) -> DataFrame:
-    """Send the snapshot as profiles and return the written delivery report.
+               sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Send the snapshot as profiles and return the stored delivery report.
 
-    Raises nothing itself: a failed batch shows in the report (see ``check_delivered``).
+    Raises ``ExportFailed`` when a batch failed; ``send_undelivered`` then resumes.
     """
-    payloads = batch_payloads(positioned_profiles(snapshot, cfg))
-    report = deliver_batches(payloads, send, cfg.attempts, cfg.delay_s, sleep, streams)
-    path = f"{store_root}/delivery_report"
-    report.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    stage_bodies(snapshot, store_root, cfg)
+    return send_undelivered(spark, store_root, send, cfg, sleep)
 
 
 def check_delivered(report: DataFrame) -> None:
@@ -81,17 +137,23 @@ def export_payloads(spark: SparkSession, root: str) -> DataFrame:
     return batch_payloads(positioned_profiles(snapshot))
 
 
-def _replayed_run(spark: SparkSession, root: str, job: str) -> DataFrame:
+def _replayed_run(spark: SparkSession, root: str, job: str, until_delivered: bool = False) -> DataFrame:
+    """Report of an export against the recorded answers: of one run, or of all it takes."""
     snapshot, store_root = _snapshot(spark, root, job)
-    send = replay_sender(Inputs(spark, root).upload_responses)
-    return run_export(spark, snapshot, store_root, send)
+    stage_bodies(snapshot, store_root, responses=Inputs(spark, root).upload_responses)
+    while True:
+        try:
+            send_undelivered(spark, store_root, send=None)
+        except ExportFailed:
+            if until_delivered:
+                continue
+        return read_report(spark, store_root)
 
 
 def profile_export_run(spark: SparkSession, root: str) -> DataFrame:
     """Outcome per batch of an export run against the recorded endpoint answers.
 
-    The report is returned as written; a scheduler ends the run as failed with
-    ``check_delivered``, which raises when a batch failed.
+    A failed run still leaves its report, which is returned.
     """
     return _replayed_run(spark, root, "export-run").select("batch_no", "profiles", "attempts", "outcome")
 
@@ -101,6 +163,14 @@ def delivery_attempts(spark: SparkSession, root: str) -> DataFrame:
     return attempt_trail(_replayed_run(spark, root, "export-attempts"))
 
 
+def export_resume(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch, all requests made and the run that delivered it, with failed runs resumed until none is left."""
+    report = _replayed_run(spark, root, "export-resume", until_delivered=True)
+    return report.groupBy("batch_no").agg(
+        F.max("profiles").alias("profiles"), F.sum("attempts").cast("int").alias("attempts"),
+        F.min(F.when(F.col("outcome") == "delivered", F.col("run_no"))).alias("delivered_run"))
+
+
 def export_identity_issues(spark: SparkSession, root: str) -> DataFrame:
     """Identities the export would send more than once or without a value."""
     snapshot, _ = _snapshot(spark, root, "export-identities")

@@ -121,3 +121,25 @@ def test_a_failed_batch_fails_the_run(spark):
     with pytest.raises(ExportFailed, match="batch 1"):
         check_delivered(report)
     check_delivered(report.filter("outcome = 'delivered'"))
+
+
+def test_a_resumed_export_sends_only_undelivered_batches(spark, tmp_path):
+    from ledgerflow.plans.config import JobConfig
+    from ledgerflow.plans.export import ExportFailed, read_report, send_undelivered, stage_bodies
+
+    # Made-up endpoint answers: batch 3 refuses four requests, batch 0 one.
+    responses = spark.createDataFrame(
+        [(3, a, 500) for a in range(1, 5)] + [(0, 1, None)], "batch_no long, attempt int, status_code int")
+    cfg = JobConfig(batch_size=100, range_batches=2)
+    stage_bodies(snapshot(spark, 650), str(tmp_path), cfg, responses)
+    with pytest.raises(ExportFailed, match="batch 3"):
+        send_undelivered(spark, str(tmp_path), None, cfg, sleep=lambda s: None)
+    send_undelivered(spark, str(tmp_path), None, cfg, sleep=lambda s: None)
+    got = [(r.run_no, r.batch_no, r.attempts, r.outcome)
+           for r in read_report(spark, str(tmp_path)).orderBy("run_no", "batch_no").collect()]
+    assert got == [
+        (1, 0, 2, "delivered"), (1, 1, 1, "delivered"), (1, 2, 1, "delivered"), (1, 3, 3, "failed"),
+        (1, 4, 0, "skipped"), (1, 5, 0, "skipped"), (1, 6, 0, "skipped"),
+        (2, 3, 2, "delivered"), (2, 4, 1, "delivered"), (2, 5, 1, "delivered"), (2, 6, 1, "delivered")]
+    last = attempt_trail(read_report(spark, str(tmp_path)).filter("run_no = 2 and batch_no = 3")).collect()
+    assert [(t.attempt, t.status_code, t.waited_s) for t in last] == [(4, 500, 0), (5, 200, 3)]

@@ -83,3 +83,19 @@ def test_snapshot_never_shuffles_the_mapping(spark, small):
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_many_dates_equal_one_snapshot_per_date(spark):
+    from ledgerflow.operators.spend import history_rows
+
+    days = [DAY, dt.date(2024, 1, 6), dt.date(2024, 1, 7)]
+    metrics = spark.createDataFrame(
+        [(days[0], "007", 5.0, 2, 3), (days[1], "007", 1.0, 1, -1), (days[1], None, 9.0, 9, 9), (days[2], "999", 1.0, 1, 1)],
+        "file_date date, account_num string, total_spends double, number_of_transactions long, emi_prop_decile_count int")
+    accounts = spark.createDataFrame([("007", "u1"), ("007", "u1"), ("008", None)], "account_num string, user_id string")
+    key = repr
+    expected = [tuple(r) for day in days for r in snapshot_rows(accounts, metrics, [day]).collect()]
+    joined = history_rows(accounts, metrics, days)
+    assert sorted(map(tuple, joined.collect()), key=key) == sorted(expected, key=key)
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import zipfile
 
@@ -62,3 +63,47 @@ def test_lines_bind_by_header(spark):
     assert bound[1] == {"mt_acct": "007", "txn_amount": "10.5", "flag": "TRUE"}
     assert bound[3] == {"mt_acct": " 0042 ", "txn_amount": "2", "flag": None}
     assert bound[4] == {"mt_acct": None, "txn_amount": "n/a", "flag": None}
+
+
+def made_up_funnel_workbook(from_1904: bool) -> bytes:
+    # Made up for the test: a customer-level sheet with typed cells, a serial date, an
+    # error cell, a text for a missing value and a column without a header.
+    def text(ref: str, value: str) -> str:
+        return f'<c r="{ref}" t="inlineStr"><is><t>{value}</t></is></c>'
+
+    head = "".join(text(f"{c}1", h) for c, h in zip("ABCDE", ["Source", "Customer ID", "GET OTP", "Booking Timestamp", "Booked Status"]))
+    serial = 45296.5 - (1462 if from_1904 else 0)
+    sheet = (f'<worksheet xmlns="{MAIN}"><sheetData><row r="1">{head}</row>'
+             f'<row r="2">{text("A2", "web")}<c r="B2"><v>4.2E1</v></c><c r="C2"><v>1.0</v></c><c r="D2"><v>{serial}</v></c>'
+             f'{text("E2", "N/A")}{text("F2", "stray")}</row><row r="3"><c r="A3" s="1"/></row>'
+             f'<row r="4">{text("A4", "web")}{text("B4", "43")}<c r="C4" t="b"><v>1</v></c><c r="E4" t="e"><v>#N/A</v></c></row>'
+             '</sheetData></worksheet>')
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><workbookPr date1904="{int(from_1904)}"/>'
+                   '<sheets><sheet name="Customer Level" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
+    return buf.getvalue()
+
+
+def test_funnel_lines_from_workbook_bytes(spark, tmp_path):
+    from ledgerflow.plans.funnel import FunnelStore, decoded_funnel_inputs
+
+    noon, folder = dt.datetime(2024, 1, 5, 12), "/mnt/landing/loans/"
+    files = spark.createDataFrame([
+        (1, f"{folder}a_2024-01-05.xlsx", noon, 1, bytearray(made_up_funnel_workbook(False))),
+        (2, f"{folder}b_2024-01-05.xlsx", noon, 1, bytearray(made_up_funnel_workbook(True))),
+        (3, f"{folder}c_2024-01-05.xlsx", noon, 1, bytearray(b"no workbook")),
+    ], "file_id long, path string, modification_time timestamp, length long, content binary")
+    store = FunnelStore(str(tmp_path))
+    inputs = decoded_funnel_inputs(spark, files, store)
+    got = inputs.loan_rows.orderBy("file_id", "row_no").select(
+        "file_id", "row_no", "source", "customer_id", "get_otp", "booking_timestamp", "booked_status", "remarks").collect()
+    assert [tuple(r) for r in got] == [
+        row for file_id in (1, 2) for row in [
+            (file_id, 1, "web", "42", "1", noon, None, None), (file_id, 3, "web", "43", "true", None, None, None)]]
+    assert sorted(r.file_id for r in inputs.landing_files.collect()) == [1, 2]
+    assert [(r.file_id, r.reason) for r in spark.read.parquet(store.rejected_files).collect()] == [(3, "unreadable")]
