@@ -130,12 +130,10 @@ def run_spend_snapshot(spark: SparkSession, inputs: Inputs | WorkbookInputs, sto
 
     lines = typed_txn_rows(inputs.txn_rows.filter(F.col("file_id") == F.lit(c.file_id)))
     metrics = account_metrics(lines)
-    # The metrics come from one workbook that passed the 20 MiB intake check above:
-    # at most one row per account line of that file. That bound lets them be
-    # broadcast, so the mapping table, the large side, is scanned once and never
-    # shuffled.
+    # The intake limit bounds the packed workbook, not its lines, so adaptive execution
+    # decides by the measured size whether the metrics are broadcast.
     snapshot = snapshot_rows(inputs.account_map, metrics.withColumn("file_date", F.lit(c.file_date)),
-                             [c.file_date], broadcast_metrics=True)
+                             [c.file_date])
 
     sinks.replace_table(snapshot.select(*SNAPSHOT_COLUMNS), store.snapshot)
     written = spark.read.schema(SNAPSHOT_SCHEMA).parquet(store.snapshot)
