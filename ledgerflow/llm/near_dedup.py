@@ -3,8 +3,9 @@
 Each shingle set gets TREES sorted orders of MinHash values. Sets that agree on the
 first DEPTH values of an order share a region of it. Sorting by the further values
 puts those with the longest common prefix side by side, so the depth at which two sets
-meet adapts to how crowded their region is. In every order a set is compared with the
-CLOSE neighbours on either side, then with those of other groups up to NEAR places away.
+meet adapts to how crowded their region is. In FIRST_TREES orders a set is compared with
+the CLOSE neighbours on either side, which joins most groups; then in every order with the
+sets of other groups up to NEAR places away.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 TREES = 25
 DEPTH = 5
+FIRST_TREES = 6
 CLOSE = 2
 NEAR = 12
 BITMAP_BITS = 1 << 27
@@ -86,19 +88,21 @@ def signatures(docs: DataFrame, length: int) -> DataFrame:
     return map_blocks(docs, ["doc_id", "text"], schema, work)
 
 
-def neighbours(rows: DataFrame, near: int) -> DataFrame:
+def neighbours(rows: DataFrame, near: int, percent: int) -> DataFrame:
     """Distinct pairs ``(a, b)`` of nodes at most ``near`` places apart in one region.
 
-    ``rows`` has ``region, place, node, part``; nodes of the same part are not paired.
+    ``rows`` has ``region, place, node, part, size``. Nodes of the same part are not
+    paired, nor are sets whose sizes alone rule out an overlap of ``percent``.
     Rows are sorted over range partitions, so a crowded region spreads over many
     tasks. The rows at both ends of each partition come back as well, and one small
     second pass pairs them across the boundaries.
     """
     kind = rows.schema["node"].dataType.simpleString()
-    names = ["a", "b", "region", "place", "part"]
+    names = ["a", "b", "region", "place", "part", "size"]
+    known_columns = ["region", "place", "part", "size"]
 
     def ends_of(table: pa.Table) -> pa.Table:
-        return table.select(["node", "region", "place", "part"]).rename_columns(["a", "region", "place", "part"]).add_column(
+        return table.select(["node", *known_columns]).rename_columns(["a", *known_columns]).add_column(
             1, "b", pa.nulls(table.num_rows, table["node"].type))
 
     def pair(batches: Iterator[pa.RecordBatch], ends: bool) -> Iterator[pa.RecordBatch]:
@@ -109,26 +113,29 @@ def neighbours(rows: DataFrame, near: int) -> DataFrame:
                 yield from ends_of(table.slice(0, near)).to_batches()
             known = 0 if held is None else held.num_rows
             held = (table if held is None else pa.concat_tables([held, table])).combine_chunks()
-            region, later = held["region"].to_numpy(), np.arange(known, held.num_rows)
+            region, size = held["region"].to_numpy(), held["size"].to_numpy()
+            later = np.arange(known, held.num_rows)
             for apart in range(1, near + 1):
                 second = later[later >= apart]
                 second = second[region[second] == region[second - apart]]
+                small, large = np.sort([size[second], size[second - apart]], axis=0)
+                second = second[100 * small >= percent * large]
                 one, two = held.take(pa.array(second - apart)), held.take(pa.array(second))
                 differ = pc.not_equal(one["part"], two["part"])
                 a, b = one["node"].filter(differ), two["node"].filter(differ)
                 place = pa.nulls(len(a), pa.int64())
-                yield from pa.table([a, b, place, place, pa.nulls(len(a), a.type)], names).combine_chunks().to_batches()
+                yield from pa.table([a, b, place, place, pa.nulls(len(a), a.type), place], names).combine_chunks().to_batches()
             held = held.slice(max(0, held.num_rows - near))
         if held is not None and ends:
             yield from ends_of(held).combine_chunks().to_batches()
 
-    schema = f"a {kind}, b {kind}, region long, place long, part {kind}"
+    schema = f"a {kind}, b {kind}, region long, place long, part {kind}, size long"
     order = ["region", "place", "node"]
     folder = new_run_dir(rows.sparkSession, "forest")
     rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         lambda batches: pair(batches, True), schema).write.parquet(folder)
     found = rows.sparkSession.read.parquet(folder)
-    ends = found.filter("b is null").select("region", "place", F.col("a").alias("node"), "part")
+    ends = found.filter("b is null").select("region", "place", F.col("a").alias("node"), "part", "size")
     across = ends.coalesce(1).sortWithinPartitions(*order).mapInArrow(lambda batches: pair(batches, False), schema)
     met = found.filter("b is not null").unionByName(across)
     pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a != b").distinct()
@@ -179,10 +186,10 @@ def confirm(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> Dat
     full_sets = candidate_sets(both_ways(pairs).select("node").distinct(), docs, length)
     hubs = both_ways(pairs).groupBy("node").agg(F.min("other").alias("other")).select(
         "node", F.least("node", "other").alias("hub"))
-    placed = (
-        pairs.join(hubs.toDF("a", "hub_a"), "a").join(hubs.toDF("b", "hub_b"), "b")
-        .select(F.least("hub_a", "hub_b").alias("hub"), "a", "b")
-    )
+    folder = new_run_dir(pairs.sparkSession, "near-placed")
+    pairs.join(hubs.toDF("a", "hub_a"), "a").join(hubs.toDF("b", "hub_b"), "b").select(
+        F.least("hub_a", "hub_b").alias("hub"), "a", "b").write.parquet(folder)
+    placed = pairs.sparkSession.read.parquet(folder)
     members = placed.select("hub", "a").union(placed.select("hub", "b")).distinct()
     sets = members.join(full_sets, "a").select("hub", "a", F.lit(None).cast(kind).alias("b"), "shingles")
     rows = sets.union(placed.withColumn("shingles", F.lit(None).cast("binary")))
@@ -255,22 +262,23 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     signatures(docs, words).write.parquet(folder)
     signed = spark.read.parquet(folder)
     usable = signed.filter("doc_id is not null and set_key is not null")
-    nodes = usable.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("regions").alias("regions"),
-                                          F.first("orders").alias("orders"))
+    nodes = usable.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"),
+                                          F.first("regions").alias("regions"), F.first("orders").alias("orders"))
     nodes.write.parquet(f"{folder}-nodes")
     nodes = spark.read.parquet(f"{folder}-nodes")
 
-    def keyed(parts: DataFrame) -> DataFrame:
-        return parts.select("node", "part", F.explode(F.arrays_zip("regions", "orders")).alias("key")).select(
-            F.col("key.regions").alias("region"), F.col("key.orders").alias("place"), "node", "part")
+    def keyed(parts: DataFrame, trees: int) -> DataFrame:
+        keys = F.slice(F.arrays_zip("regions", "orders"), 1, trees)
+        return parts.select("node", "part", "size", F.explode(keys).alias("key")).select(
+            F.col("key.regions").alias("region"), F.col("key.orders").alias("place"), "node", "part", "size")
 
-    # Most links show between the closest neighbours. Others matter only between the groups
-    # that these form, so a crowded region of one group is not paired any further.
-    close = neighbours(keyed(nodes.withColumn("part", F.col("node"))), CLOSE)
+    # A few trees join most groups. Further links matter only between these groups, so a
+    # crowded region of one group is not paired any further.
+    close = neighbours(keyed(nodes.withColumn("part", F.col("node")), FIRST_TREES), CLOSE, percent)
     confirm(close, docs, words, percent).write.parquet(f"{folder}-links")
     links = spark.read.parquet(f"{folder}-links")
     grouped = nodes.join(components(links), "node", "left").withColumn("part", F.coalesce("component", "node"))
-    near = links.union(confirm(neighbours(keyed(grouped), NEAR), docs, words, percent))
+    near = links.union(confirm(neighbours(keyed(grouped, TREES), NEAR, percent), docs, words, percent))
     copies = usable.groupBy("set_key").agg(F.min("doc_id").alias("node"))
     placed = usable.select("doc_id", "set_key").join(copies, "set_key").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     found = components(near.union(placed.filter("a != b")))
