@@ -184,11 +184,13 @@ def confirm(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> Dat
     """
     kind = pairs.schema["a"].dataType.simpleString()
     full_sets = candidate_sets(both_ways(pairs).select("node").distinct(), docs, length)
-    hubs = both_ways(pairs).groupBy("node").agg(F.min("other").alias("other")).select(
-        "node", F.least("node", "other").alias("hub"))
+    around = both_ways(pairs).groupBy("node").agg(F.collect_list("other").alias("others")).withColumn(
+        "hub", F.least("node", F.array_min("others")))
+    later = F.explode(F.filter("others", lambda other: other > F.col("node")))
     folder = new_run_dir(pairs.sparkSession, "near-placed")
-    pairs.join(hubs.toDF("a", "hub_a"), "a").join(hubs.toDF("b", "hub_b"), "b").select(
-        F.least("hub_a", "hub_b").alias("hub"), "a", "b").write.parquet(folder)
+    around.select(F.col("node").alias("a"), F.col("hub").alias("hub_a"), later.alias("b")).join(
+        around.select(F.col("node").alias("b"), F.col("hub").alias("hub_b")), "b",
+    ).select(F.least("hub_a", "hub_b").alias("hub"), "a", "b").write.parquet(folder)
     placed = pairs.sparkSession.read.parquet(folder)
     members = placed.select("hub", "a").union(placed.select("hub", "b")).distinct()
     sets = members.join(full_sets, "a").select("hub", "a", F.lit(None).cast(kind).alias("b"), "shingles")
