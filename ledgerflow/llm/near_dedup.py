@@ -5,7 +5,8 @@ first DEPTH values of an order share a region of it. Sorting by the further valu
 puts those with the longest common prefix side by side, so the depth at which two sets
 meet adapts to how crowded their region is. In FIRST_TREES orders a set is compared with
 the CLOSE neighbours on either side, which joins most groups; then in every order with the
-sets of other groups up to NEAR places away.
+sets of other groups up to NEAR places away. Where a region is longer than that and still
+holds several groups, its sets are joined on their rarest shingles, which misses no pair.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ FIRST_TREES = 6
 CLOSE = 2
 NEAR = 12
 BITMAP_BITS = 1 << 27
+#: Counters that rank shingles by how rare they are; shingles that share one rank alike.
+COUNTERS = 1 << 20
+#: Pairs that one step of the join on rare shingles makes at once.
+PAIR_ROWS = 1 << 20
 
 _rng = np.random.default_rng(20240101)
 MULTIPLIERS = _rng.integers(0, 1 << 32, TREES * DEPTH, np.uint32) | np.uint32(1)
@@ -135,7 +140,8 @@ def neighbours(rows: DataFrame, near: int, percent: int) -> DataFrame:
     rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         lambda batches: pair(batches, True), schema).write.parquet(folder)
     found = rows.sparkSession.read.parquet(folder)
-    ends = found.filter("b is null").select("region", "place", F.col("a").alias("node"), "part", "size")
+    # A short partition gives some rows as both of its ends; twice, they would take up places.
+    ends = found.filter("b is null").select("region", "place", F.col("a").alias("node"), "part", "size").distinct()
     across = ends.coalesce(1).sortWithinPartitions(*order).mapInArrow(lambda batches: pair(batches, False), schema)
     met = found.filter("b is not null").unionByName(across)
     pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a != b").distinct()
@@ -218,6 +224,90 @@ def confirm(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> Dat
             .mapInArrow(compare, f"a {kind}, b {kind}"))
 
 
+def rare_shingles(full_sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of every set, one of which any two sets that overlap by ``percent`` share.
+
+    Returns ``node, shingle, size, rest``, where ``rest`` counts the shingles from this one
+    on in the common order, rarest first. Only the COUNTERS totals reach the driver.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for shingles in batch["shingles"].to_pylist():
+                np.add.at(total, np.frombuffer(shingles, np.uint64) % np.uint64(COUNTERS), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+    totals = full_sets.select("shingles").mapInArrow(count, "counter long, n long").groupBy("counter").agg(
+        F.sum("n").alias("n")).toPandas()
+    common = np.zeros(COUNTERS, np.int64)
+    common[totals["counter"].to_numpy(np.int64)] = totals["n"].to_numpy(np.int64)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, shingles in enumerate(batch["shingles"].to_pylist()):
+                own = np.frombuffer(shingles, np.uint64)
+                first = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
+                chosen = own[np.lexsort((own, common[own % np.uint64(COUNTERS)]))[:first]]
+                node = batch["a"].take(pa.array(np.full(len(chosen), at)))
+                yield pa.RecordBatch.from_arrays(
+                    [node, pa.array(chosen.view(np.int64)), pa.array(np.full(len(chosen), len(own))),
+                     pa.array(len(own) - np.arange(len(chosen)))], ["node", "shingle", "size", "rest"])
+
+    kind = full_sets.schema["a"].dataType.simpleString()
+    return full_sets.mapInArrow(choose, f"node {kind}, shingle long, size long, rest long")
+
+
+def sharing_pairs(rare: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``(a, b)`` of nodes of different parts that share a rare shingle and can overlap by ``percent``.
+
+    ``rare`` has ``node, shingle, size, rest, part``. The first shingle that two sets share
+    in the common order bounds their overlap by the shorter rest. Nodes of one part never
+    meet, so a large group costs no more than its pairs with others.
+    """
+    kind = rare.schema["node"].dataType.simpleString()
+
+    def meet(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        shingle, size, rest = (table[name].to_numpy() for name in ("shingle", "size", "rest"))
+        part, places = table["part"], np.arange(len(shingle))
+        new_key = np.append(shingle[1:] != shingle[:-1], True)
+        new_part = new_key | np.append(pc.not_equal(part.slice(1), part.slice(0, len(part) - 1)).to_numpy(), True)
+        key_end, part_end = (np.flatnonzero(new)[np.cumsum(new) - new] + 1 for new in (new_key, new_part))
+        partners = key_end - part_end
+        ends = np.cumsum(partners)
+        start = 0
+        while start < len(places):
+            end = max(start + 1, int(np.searchsorted(ends, ends[start] - partners[start] + PAIR_ROWS, "right")))
+            own = partners[start:end]
+            one = np.repeat(places[start:end], own)
+            two = np.repeat(part_end[start:end] - np.cumsum(own) + own, own) + np.arange(len(one))
+            able = (100 + percent) * np.minimum(rest[one], rest[two]) >= percent * (size[one] + size[two])
+            a, b = (table["node"].take(pa.array(side[able])) for side in (one, two))
+            yield from pa.table([a, b], ["a", "b"]).combine_chunks().to_batches()
+            start = end
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            shingle = batch["shingle"].to_numpy()
+            last = int(np.flatnonzero(shingle == shingle[-1])[0])
+            if held and (last or held[-1]["shingle"][-1].as_py() != shingle[0]):
+                yield from meet(pa.Table.from_batches([*held, batch.slice(0, last)]).combine_chunks())
+                held = []
+            elif last:
+                yield from meet(pa.Table.from_batches([batch.slice(0, last)]).combine_chunks())
+            held.append(batch.slice(last))
+        if held:
+            yield from meet(pa.Table.from_batches(held).combine_chunks())
+
+    met = rare.repartition("shingle").sortWithinPartitions("shingle", "part").mapInArrow(pair, f"a {kind}, b {kind}")
+    folder = new_run_dir(rare.sparkSession, "near-sharing")
+    met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a != b").distinct().write.parquet(folder)
+    return rare.sparkSession.read.parquet(folder)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node -> component`` (its smallest node), for every node with a link.
 
@@ -279,8 +369,23 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     close = neighbours(keyed(nodes.withColumn("part", F.col("node")), FIRST_TREES), CLOSE, percent)
     confirm(close, docs, words, percent).write.parquet(f"{folder}-links")
     links = spark.read.parquet(f"{folder}-links")
-    grouped = nodes.join(components(links), "node", "left").withColumn("part", F.coalesce("component", "node"))
-    near = links.union(confirm(neighbours(keyed(grouped, TREES), NEAR, percent), docs, words, percent))
+
+    def grouped(links: DataFrame) -> DataFrame:
+        return nodes.join(components(links), "node", "left").withColumn("part", F.coalesce("component", "node"))
+
+    confirm(neighbours(keyed(grouped(links), TREES), NEAR, percent), docs, words, percent).write.parquet(f"{folder}-near")
+    near = links.union(spark.read.parquet(f"{folder}-near"))
+
+    # Pairs further apart than NEAR places are left only in longer regions of several groups.
+    parts = grouped(near)
+    keyed(parts, TREES).groupBy("region").agg(F.count("*").alias("n"), F.min("part").alias("least"), F.max("part").alias("most")).filter(
+        (F.col("n") > NEAR + 1) & (F.col("least") != F.col("most"))).select("region").write.parquet(f"{folder}-crowded")
+    crowded = spark.read.parquet(f"{folder}-crowded")
+    if not crowded.isEmpty():
+        keyed(parts, TREES).join(crowded, "region").select("node", "part").distinct().write.parquet(f"{folder}-left")
+        left = spark.read.parquet(f"{folder}-left")
+        rare = rare_shingles(candidate_sets(left.select("node"), docs, words), percent).join(left, "node")
+        near = near.union(confirm(sharing_pairs(rare, percent), docs, words, percent))
     copies = usable.groupBy("set_key").agg(F.min("doc_id").alias("node"))
     placed = usable.select("doc_id", "set_key").join(copies, "set_key").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     found = components(near.union(placed.filter("a != b")))

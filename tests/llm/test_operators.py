@@ -118,6 +118,20 @@ def test_near_duplicates_match_all_pairs(spark):
     assert found[None].kept and found[None].component_id is None
 
 
+def test_near_duplicates_find_partners_across_a_crowded_template(spark):
+    count, form = 800, words(110, 50).split()
+    texts = []
+    for copy in range(2):  # made-up forms: 80 % alike, and each 89 % like its partner, ``count`` rows further on
+        for at in range(count):
+            own = list(form)
+            for field in range(4):
+                own[20 + 20 * field] = f"fill{at}x{field}" + f"copy{copy}" * (field < 2)
+            texts.append(" ".join(own))
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = by_id(near_dedup.near_duplicates(docs, words=3, percent=85))
+    assert [found[at].component_id for at in range(2 * count)] == [*range(count), *range(count)]
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rows = [(at, words(1 + at * 7 % 50, at), None if at % 10 == 9 else f"s{at % 10 % 4}") for at in range(5_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
