@@ -19,8 +19,8 @@ from ledgerflow.sources.tables import read_table
 
 DROPOUT = 0.1
 SEED = 20240101
-#: Different draws that occurrences of one word are spread over.
-VARIANTS = 4
+#: Occurrences of words whose draws are looked up at once.
+DRAWN_WORDS = 1 << 16
 #: No piece crosses a new line, or a space that follows another character.
 CHUNK = re.compile(r"\n| *[^ \n]+| +")
 NEVER = np.int32(2**31 - 1)
@@ -63,23 +63,30 @@ class PieceModel:
         self.pairs = np.array(sorted(pairs), np.int32)
         self.ranks = np.array([pairs[key] for key in self.pairs.tolist()], np.int32)
 
-    def rank(self, left: np.ndarray, right: np.ndarray, draws: np.ndarray, places: np.ndarray,
-             dropout: float) -> np.ndarray:
-        """Agenda rank of each candidate merge; NEVER if there is none or its keyed hash skips it."""
+    def rank(self, left: np.ndarray, right: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Agenda rank of each candidate merge, NEVER if there is none, and the key of its draw."""
         keys = np.minimum(left, self.size) << 15 | np.minimum(right, self.size)
         at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
         ranks = np.where(self.pairs[at] == keys, self.ranks[at], NEVER)
-        if dropout:
-            key = mix64((keys.astype(np.uint64) * ROLL + places.astype(np.uint64)) * ROLL + draws)
-            ranks[key >> np.uint64(11) < np.uint64(dropout * 2**53)] = NEVER
-        return ranks
+        return ranks, (keys.astype(np.uint64) * ROLL + places.astype(np.uint64)) * ROLL
 
-    def merge(self, chunks: list[str], draws: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+    def merge(self, chunks: list[str], draws: np.ndarray | None, dropout: float,
+              met: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of chunks of like length, all in one array, and their number per chunk.
 
         Every round takes the best candidate off each chunk's agenda, leftmost first,
-        joins its two pieces and enters the new candidates on either side.
+        joins its two pieces and enters the new candidates on either side. With ``draws``
+        (one per chunk) candidates are skipped; without, ``met`` receives the chunk and
+        the key of each.
         """
+        def enter(rows: np.ndarray, places: np.ndarray, following: np.ndarray) -> None:
+            ranks, keys = self.rank(pieces[rows, places], pieces[rows, following], places)
+            if draws is None:
+                met.append((rows[ranks < NEVER], keys[ranks < NEVER]))
+            else:
+                ranks[skipped(keys, draws[rows], dropout)] = NEVER
+            agenda[rows, places] = ranks
+
         longest = max(map(len, chunks))
         sizes = np.fromiter(map(len, chunks), np.int64, len(chunks))
         inside = np.arange(longest) < sizes[:, None]
@@ -89,7 +96,7 @@ class PieceModel:
         before = after - 2
         agenda = np.full(pieces.shape, NEVER, np.int32)
         rows, places = np.nonzero(inside[:, 1:])
-        agenda[rows, places] = self.rank(pieces[rows, places], pieces[rows, places + 1], draws[rows], places, dropout)
+        enter(rows, places, places + 1)
         rows = np.arange(len(chunks))
         while True:
             left = agenda[rows].argmin(1)
@@ -105,8 +112,7 @@ class PieceModel:
             more = following < sizes[rows]
             before[rows[more], following[more]] = left[more]
             for at, first, second in ((more, left, following), (previous >= 0, previous, left)):
-                row, first, second = rows[at], first[at], second[at]
-                agenda[row, first] = self.rank(pieces[row, first], pieces[row, second], draws[row], first, dropout)
+                enter(rows[at], first[at], second[at])
         kept = pieces >= 0
         return self.spell(pieces[kept], kept.sum(1))
 
@@ -121,7 +127,8 @@ class PieceModel:
         ends = np.cumsum(counts)
         return np.fromiter(chain.from_iterable(spelt), np.int32, int(total[-1])), total[ends] - total[ends - counts]
 
-    def segment(self, chunks: np.ndarray, draws: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+    def segment(self, chunks: np.ndarray, draws: np.ndarray | None, dropout: float,
+                met: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of any chunks in order, and their number per chunk; merged in groups of like length."""
         sizes = np.fromiter(map(len, chunks), np.int64, len(chunks))
         order = np.argsort(sizes, kind="stable")
@@ -130,7 +137,9 @@ class PieceModel:
             size = sizes[order[start]]
             end = min(start + max(1, TABLE_CELLS // int(2 * size)), int(np.searchsorted(sizes[order], size * 5 // 4, "right")))
             group = order[start:end]
-            pieces, number = self.merge(chunks[group].tolist(), draws[group], dropout)
+            own: list[tuple[np.ndarray, np.ndarray]] = []
+            pieces, number = self.merge(chunks[group].tolist(), None if draws is None else draws[group], dropout, own)
+            met.extend((group[rows], keys) for rows, keys in own)
             made.append(pieces)
             counts.append(number)
             start = end
@@ -138,7 +147,11 @@ class PieceModel:
         return gather(pieces, number, np.argsort(order)), number[np.argsort(order)]
 
     def encode(self, texts: list[str], keys: np.ndarray, dropout: float = DROPOUT) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces of every text, and their number per text. ``keys`` (one per text) fix the draws."""
+        """Pieces of every text, and their number per text. ``keys`` (one per text) fix the draws.
+
+        Each distinct word is cut once without dropout. That cut holds wherever the draws
+        skip none of the merges it met; every other occurrence is cut by its own draws.
+        """
         split = [CHUNK.findall(f" {text}") if text else [] for text in texts]
         counts = np.fromiter(map(len, split), np.int64, len(split))
         if not counts.sum():
@@ -146,20 +159,44 @@ class PieceModel:
         chunks = np.empty(int(counts.sum()), object)
         chunks[:] = list(chain.from_iterable(split))
         codes, distinct = pd.factorize(chunks)
-        places = np.arange(len(chunks)) - np.repeat(np.cumsum(counts) - counts, counts)
-        drawn = mix64(np.repeat(keys.astype(np.uint64), counts) + places.astype(np.uint64) * ROLL)
-        variants = drawn % np.uint64(VARIANTS) if dropout else np.zeros(len(chunks), np.uint64)
-        again, pairs = pd.factorize(codes * VARIANTS + variants.astype(np.int64))
-        pieces, number = self.segment(distinct[pairs // VARIANTS], mix64((pairs % VARIANTS).astype(np.uint64) + ROLL), dropout)
+        met: list[tuple[np.ndarray, np.ndarray]] = []
+        pieces, number = self.segment(distinct, None, 0, met)
+        again = codes
+        if dropout:
+            places = np.arange(len(chunks)) - np.repeat(np.cumsum(counts) - counts, counts)
+            draws = mix64(np.repeat(keys.astype(np.uint64), counts) + places.astype(np.uint64) * ROLL)
+            redo = np.flatnonzero(self.changed(codes, len(distinct), met, draws, dropout))
+            if len(redo):
+                more, more_number = self.segment(chunks[redo], draws[redo], dropout, [])
+                again = codes.copy()
+                again[redo] = len(distinct) + np.arange(len(redo))
+                pieces, number = np.concatenate([pieces, more]), np.concatenate([number, more_number])
         total = np.concatenate([[0], np.cumsum(number[again])])
         ends = np.cumsum(counts)
         return gather(pieces, number, again), total[ends] - total[ends - counts]
 
+    def changed(self, codes: np.ndarray, words: int, met: list[tuple[np.ndarray, np.ndarray]], draws: np.ndarray,
+                dropout: float) -> np.ndarray:
+        """Whether the draws of each occurrence skip a merge that its word met when cut without dropout."""
+        owners, merges = (np.concatenate(side) for side in zip(*met, strict=True))
+        merges, candidates = merges[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=words)
+        found = np.zeros(len(codes), bool)
+        for start in range(0, len(codes), DRAWN_WORDS):
+            own = codes[start: start + DRAWN_WORDS]
+            occurrence = np.repeat(np.arange(start, start + len(own)), candidates[own])
+            found[occurrence[skipped(gather(merges, candidates, own), draws[occurrence], dropout)]] = True
+        return found
+
     def decode(self, pieces: list[int]) -> str:
         """The text that was encoded, without the space that encoding puts in front."""
         return b"".join(map(self.bytes.__getitem__, pieces)).decode()[1:]
 
 
+def skipped(merges: np.ndarray, draws: np.ndarray, dropout: float) -> np.ndarray:
+    """Whether each candidate merge is left out, by a hash of its key and its word's draw."""
+    return mix64(merges + draws) >> np.uint64(11) < np.uint64(dropout * 2**53)
+
+
 def gather(values: np.ndarray, counts: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Concatenate the runs of ``values`` (``counts`` long each) in ``order``."""
     starts, chosen = (np.cumsum(counts) - counts)[order], counts[order]

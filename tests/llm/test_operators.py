@@ -171,6 +171,35 @@ def test_pieces_decode_to_the_text_and_equal_the_library_without_dropout(docs):
     assert sorted(map(str, dropped)) == sorted(map(str, pieces.encode_pieces(docs, pieces.model_file()).collect()))
 
 
+def test_every_occurrence_of_a_word_has_its_own_dropout():
+    model = pieces.load_model(pieces.model_file())
+
+    def cuts(text: str, size: int, key: int) -> list[tuple]:
+        cut = model.encode([text], np.array([key]))[0].tolist()
+        found, start, held = [], 0, b""
+        for at, piece in enumerate(cut):
+            held += model.bytes[piece]
+            if len(held) == size:
+                found.append(tuple(cut[start: at + 1]))
+                start, held = at + 1, b""
+        return found
+
+    long = cuts("\n".join(["international"] * 3_000), 14, 1)
+    assert len(set(long)) > 20 and long != cuts("\n".join(["international"] * 3_000), 14, 2)
+    # "in" after a new line has one candidate merge, skipped one time in ten.
+    short = model.encode(["\nin" * 5_000], np.array([3]))[1][0] - 10_001
+    assert 400 < short < 600
+    chunks = np.array([" international", "in", " the"] * 500, object)
+    draws = np.arange(1_500, dtype=np.uint64) * pieces.ROLL
+    met: list = []
+    plain, number = model.segment(chunks[:3], None, 0, met)
+    changed = model.changed(np.arange(1_500) % 3, 3, met, draws, 0.1)
+    cut, counts = model.segment(chunks, draws, 0.1, [])
+    same = [part.tolist() for part in np.split(plain, np.cumsum(number)[:-1])]
+    own = [part.tolist() for part in np.split(cut, np.cumsum(counts)[:-1])]
+    assert all(changed[at] or own[at] == same[at % 3] for at in range(1_500)) and 0 < changed.sum() < 1_500
+
+
 def test_languages_of_held_out_texts(spark):
     sounds = {"aa": "the ing tion and", "bb": "der sch ung ein", "cc": "que ción ado los"}
     rows = [(at, words(30, at, sounds[lang]), lang) for at, lang in enumerate(list(sounds) * 40)]
