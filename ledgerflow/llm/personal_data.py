@@ -16,7 +16,8 @@ from ledgerflow.llm.blocks import id_type, map_blocks, texts_of
 from ledgerflow.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-LABELS = ("other", *KINDS)
+#: The first word of a number or address has its kind as label, further words "more" of it.
+LABELS = ("other", *KINDS, *(f"more {kind}" for kind in KINDS))
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LETTER = re.compile(r"[^\W\d_]")
 
@@ -28,7 +29,8 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 #: Labelled examples for the word-shape model. All names, numbers and addresses are made
-#: up; marked words carry their label after a slash pair.
+#: up; marked words carry their kind after a slash pair. A word continues the one before it
+#: if that has the same kind, unless an exclamation mark begins another.
 EXAMPLES = """
 write to jo.doe@mail.example//email before noon .
 her address is ann_lee@post.example//email , not the old one
@@ -47,6 +49,11 @@ phone: 555-010-4477//phone , room 12
 tel +44//phone 20//phone 7946//phone 0018//phone please
 ring +49-30-5550123//phone or write
 fax 030/5550123//phone is gone
+555-010-4477//phone 555-010-4478//phone! 555-010-4479//phone!
+numbers 555-010-4477//phone 030/5550123//phone! and (555)//phone 010-4477//phone (555)//phone! 010-4478//phone
+hosts 192.0.2.17//ip 198.51.100.9//ip! 10.20.30.40//ip! are down
+cc ann_lee@post.example//email kim@mail.example//email! <m.roe@uni.example>//email! please
+cards 4000123456789010//card 4000-1234-5678-9010//card! 4000//card! 1234//card 5678//card 9010//card
 The meeting of 12 March 2024 had 350 people and 17 votes .
 It cost 1,299.00 or 4.50 each , up 12% from 2019 .
 Version 2.10.3 came out on 2024-01-05 at 10:42:07 .
@@ -62,8 +69,13 @@ and then they said that it was so , over and over again
 
 
 def labelled_examples() -> list[tuple[list[str], list[str]]]:
-    rows = [[word.split("//") for word in line.split()] for line in EXAMPLES]
-    return [([word[0] for word in row], [word[1] if len(word) > 1 else "other" for word in row]) for row in rows]
+    examples = []
+    for line in EXAMPLES:
+        words, kinds = zip(*((word.split("//") + ["other"])[:2] for word in line.split()), strict=True)
+        labels = [f"more {kind}" if kind in KINDS and kind == before.rstrip("!") else kind.rstrip("!")
+                  for before, kind in zip(("other", *kinds), kinds, strict=False)]
+        examples.append((list(words), labels))
+    return examples
 
 
 def shape_features(word: str) -> tuple[str, ...]:
@@ -178,16 +190,20 @@ def base_spans(text: str) -> list[Span]:
 
 
 def labelled_spans(text: str, labels: np.ndarray) -> Iterator[Span]:
-    """Runs of words with one label, without punctuation around them, if their numbers are valid."""
+    """Labelled numbers and addresses, each within its line and without punctuation around it, if valid."""
     words = list(WORD.finditer(text))
-    edges = np.flatnonzero(np.diff(labels, prepend=0, append=0))
-    for first, end in zip(edges, edges[1:], strict=False):
-        if labels[first]:
-            start, stop = words[first].start(), words[end - 1].end()
-            inner = re.search(r"[+(]?\w(?:.*\w)?", text[start:stop], re.S)
-            kind = KINDS[labels[first] - 1]
-            if inner and is_valid(kind, inner[0]) and (kind == "email" or not LETTER.search(inner[0])):
-                yield int(labels[first]) - 1, start + inner.start(), start + inner.end()
+    runs: list[list[int]] = []
+    for at in np.flatnonzero(labels).tolist():
+        more, kind = divmod(int(labels[at]) - 1, len(KINDS))
+        if more and runs and runs[-1][::2] == [kind, at] and "\n" not in text[words[at - 1].end(): words[at].start()]:
+            runs[-1][2] = at + 1
+        else:
+            runs.append([kind, at, at + 1])
+    for kind, first, end in runs:
+        start, stop = words[first].start(), words[end - 1].end()
+        inner = re.search(r"[+(]?\w(?:.*\w)?", text[start:stop], re.S)
+        if inner and is_valid(KINDS[kind], inner[0]) and (KINDS[kind] == "email" or not LETTER.search(inner[0])):
+            yield kind, start + inner.start(), start + inner.end()
 
 
 def write_spans(spans: list[Span]) -> str:

@@ -230,6 +230,18 @@ def test_patterns_match_plain_expressions_and_the_field_adds_spans(spark):
     assert found[2].spans == found[3].spans == ""
 
 
+def test_numbers_in_a_row_are_spans_of_their_own(spark):
+    # Made-up numbers.
+    texts = ["Desk\n555-010-4477\n555-010-4478\n", "call 555-010-4477 555-010-4478 today", "call (555) 010-4477 after six",
+             "phone +1 555 010 4477\n555-010-4478"]
+    want = [["555-010-4477", "555-010-4478"], ["555-010-4477", "555-010-4478"], ["(555) 010-4477"],
+            ["+1 555 010 4477\n555-010-4478".split("\n")[0], "555-010-4478"]]
+    found = by_id(personal_data.find_personal_data(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")))
+    for at, text in enumerate(texts):
+        spans = [span.split(":") for span in found[at].spans.split(",")]
+        assert [(kind, text[int(start): int(end)]) for kind, start, end in spans] == [("phone", part) for part in want[at]]
+
+
 def test_viterbi_equals_the_best_of_all_paths():
     rng = np.random.default_rng(5)
     lengths, moves = np.array([3, 1, 4]), rng.normal(size=(5, 5))
