@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.export import assign_positions
+from ledgerflow.llm.numbering import number_within
 from ledgerflow.sources.storage import new_run_dir
 
 LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -77,7 +77,8 @@ def spread(nodes: DataFrame, carry: Sequence[str], fanout: int, levels: int) ->
 
 def joined(digests: Sequence[str]) -> str:
     """SQL that puts digests together; missing ones leave no trace."""
-    return f"concat_ws({', '.join(['\'\'', *digests])})"
+    inputs = ", ".join(["''", *digests])
+    return f"concat_ws({inputs})"
 
 
 def prove(nodes: DataFrame, carry: Sequence[str], top: Callable[[DataFrame], DataFrame], folder: str,
@@ -110,14 +111,11 @@ def prove(nodes: DataFrame, carry: Sequence[str], top: Callable[[DataFrame], Dat
 
 def join_trees(subroots: DataFrame, folder: str) -> DataFrame:
     """Put the top nodes of all trees, in the order of their names, under one root."""
-    count = subroots.count()
-    nodes = assign_positions(subroots.select("tree", "digest"), ["tree"]).select(
-        F.lit("").alias("tree"), (F.col("position") - 1).alias("place"), F.lit(count).cast("long").alias("size"),
-        "digest", F.col("tree").alias("of_tree"))
+    nodes = number_within(subroots.select(F.lit("").alias("tree"), "digest", F.col("tree").alias("of_tree")),
+                          "tree", ["of_tree"], f"{folder}/size")
     whole = prove(nodes, ["of_tree"], lambda roots: roots.withColumns(
         {"root": F.col("digest"), "siblings": F.array().cast(PATH)}), folder)
-    return whole.select(F.col("of_tree").alias("tree"), F.lit(0).cast("long").alias("place"),
-                        F.col("digest").alias("subroot"), "root", "siblings")
+    return whole.select(F.col("of_tree").alias("tree"), F.col("digest").alias("subroot"), "root", "siblings")
 
 
 def manifest(docs: DataFrame, received: dict[str, Column] | None = None,
@@ -144,20 +142,10 @@ def manifest(docs: DataFrame, received: dict[str, Column] | None = None,
         copy = F.when(changed, leaf_digest([received.get(name, name) for name in columns]))
     docs.select(F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("tree"), "doc_id",
                 leaf_digest(columns).alias("digest"), copy.alias("copy")).write.parquet(f"{folder}/leaves")
-    ordered = assign_positions(spark.read.parquet(f"{folder}/leaves"), ["tree", "doc_id", "digest"])
-    # Written first, so that the join can split a common language.
-    ordered.groupBy("tree").agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("size")).write.parquet(
-        f"{folder}/trees")
-    nodes = ordered.join(spark.read.parquet(f"{folder}/trees"), "tree").select(
-        "tree", (F.col("position") - F.col("first")).alias("place"), "size", "digest", "doc_id", "copy")
-    proved = prove(nodes, ["doc_id", "copy"], lambda subroots: with_rows(subroots, join_trees(subroots, f"{folder}/root")),
-                   f"{folder}/levels")
+    nodes = number_within(spark.read.parquet(f"{folder}/leaves"), "tree", ["doc_id", "digest"], f"{folder}/trees")
+    proved = prove(nodes, ["doc_id", "copy"], lambda subroots: subroots.join(
+        join_trees(subroots, f"{folder}/root"), "tree"), f"{folder}/levels")
     folded = fold("siblings", F.coalesce("copy", "digest"))
     return proved.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", "siblings",
                          proof_digest("siblings").alias("proof_sha256"), folded.alias("folded_root")).withColumn(
         "verified", F.col("folded_root") == F.col("root"))
-
-
-def with_rows(nodes: DataFrame, above: DataFrame) -> DataFrame:
-    """Add what ``above`` found for each tree to its only node."""
-    return nodes.join(above.drop("place"), "tree")
