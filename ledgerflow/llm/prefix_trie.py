@@ -133,15 +133,18 @@ def subtree_totals(nodes: DataFrame, prefixes: DataFrame, folder: str, shard_nod
     shard's root found is summed by parent for the next pass.
     """
     spark = nodes.sparkSession
+    passed = spark.createDataFrame([], TOTALS)
     tier = sum((F.col("n_convs") > shard_nodes ** power).cast("int") for power in range(1, 7))
     tiered = nodes.withColumn("tier", tier)
+    whole = tiered.filter("depth = 0").select("tier").first()
+    if whole is None:
+        return passed
     common = tiered.filter("tier > 0").select("a", "b", "tier")
     tops = (
         prefixes.join(common, ["a", "b"], "left").groupBy("conv_id", F.coalesce("tier", F.lit(0)).alias("tier"))
         .agg(F.min(F.struct("place", "a", "b")).alias("top"))
     )
-    whole = tiered.filter("depth = 0").select("tier").first()
-    below_root = F.col("tier") < (whole.tier if whole else 0)
+    below_root = F.col("tier") < whole.tier
     tiered.join(tops, ["conv_id", "tier"], "left").select(
         "tier", F.floor(F.col("depth") / levels).alias("band"),
         *[F.when(below_root, F.col(f"top.{side}")).otherwise(F.lit(0)).alias(f"shard_{side}") for side in "ab"],
@@ -149,8 +152,7 @@ def subtree_totals(nodes: DataFrame, prefixes: DataFrame, folder: str, shard_nod
         ((F.col("n_convs") - 1) * F.col("words")).alias("own_tokens"),
     ).write.partitionBy("tier", "band").parquet(f"{folder}/shards")
     shards = spark.read.parquet(f"{folder}/shards")
-    passes = [] if whole is None else shards.select("tier", "band").distinct().collect()
-    passed = spark.createDataFrame([], TOTALS)
+    passes = shards.select("tier", "band").distinct().collect()
     for at, (tier_no, band) in enumerate(sorted(passes, key=lambda row: (row.tier, -row.band))):
         found = passed.filter("outside").groupBy(F.col("parent_a").alias("a"), F.col("parent_b").alias("b")).agg(
             F.count(F.lit(1)).alias("children"), F.sum("n_leaves").alias("leaves"), F.sum("saved_tokens").alias("saved"))
