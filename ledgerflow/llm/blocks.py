@@ -21,18 +21,19 @@ ROLL = np.uint64(0x9E3779B97F4A7C15)
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each block holds about BLOCK_BYTES of ``column``."""
+def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
+                block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each block holds about ``block_bytes`` of ``column``."""
     for batch in batches:
         sizes = pa.compute.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
-        block_of = (np.cumsum(sizes) - sizes) // BLOCK_BYTES
+        block_of = (np.cumsum(sizes) - sizes) // block_bytes
         edges = [*np.flatnonzero(np.diff(block_of, prepend=-1)).tolist(), batch.num_rows]
         for start, end in zip(edges, edges[1:], strict=False):
             yield batch.slice(start, end - start)
 
 
 def map_blocks(docs: DataFrame, columns: list[str], schema: str,
-               work: Callable[[pa.RecordBatch], dict[str, Any]]) -> DataFrame:
+               work: Callable[[pa.RecordBatch], dict[str, Any]], block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Apply ``work`` to blocks of ``columns``; it returns the columns of ``schema``.
 
     Only the named columns reach Python, so other columns of ``docs`` never clash.
@@ -41,7 +42,7 @@ def map_blocks(docs: DataFrame, columns: list[str], schema: str,
     names = docs.sparkSession.createDataFrame([], schema).columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, block_bytes=block_bytes):
             made = work(block)
             yield pa.RecordBatch.from_arrays([pa.array(made[name]) for name in names], names)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import Any, NamedTuple
 
@@ -23,7 +22,6 @@ EPOCHS = 4
 #: Relative frequencies are small; this brings features to the order of 1.
 SCALE = 10.0
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def gram_codes(text: str) -> np.ndarray:
@@ -51,7 +49,7 @@ class Model(NamedTuple):
         return (counts @ self.table / len(codes) + self.bias) / self.temperature
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         chances = softmax(self.scores(text))
         best = int(chances.argmax())

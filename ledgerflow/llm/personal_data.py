@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -206,6 +208,13 @@ def labelled_spans(text: str, labels: np.ndarray) -> Iterator[Span]:
             yield kind, start + inner.start(), start + inner.end()
 
 
+def clear_of(spans: Iterator[Span], taken: list[Span]) -> list[Span]:
+    """Those of ``spans`` that overlap none of ``taken``."""
+    by_start = sorted(span[1:] for span in taken)
+    starts, reach = [start for start, _ in by_start], [0, *accumulate((end for _, end in by_start), max)]
+    return [span for span in spans if reach[bisect_left(starts, span[2])] <= span[1]]
+
+
 def write_spans(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for kind, start, end in spans)
 
@@ -236,8 +245,7 @@ def find_personal_data(docs: DataFrame, field: Field | None = None) -> DataFrame
             found = base_spans(text)
             base.append(found)
             own = labels[start:end]
-            more = [span for span in labelled_spans(text, own)
-                    if all(span[2] <= other[1] or other[2] <= span[1] for other in found)] if own.any() else []
+            more = clear_of(labelled_spans(text, own), found) if own.any() else []
             spans.append(sorted(found + more))
         counts = {f"n_{kind}": [sum(span[0] == at for span in found) for found in base] for at, kind in enumerate(KINDS)}
         return {"doc_id": block["doc_id"], **counts,

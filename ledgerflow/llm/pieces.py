@@ -21,6 +21,8 @@ DROPOUT = 0.1
 SEED = 20240101
 #: Occurrences of words whose draws are looked up at once.
 DRAWN_WORDS = 1 << 16
+#: Text bytes encoded at once; merges need many times the memory of their text.
+BLOCK_BYTES = 2 << 20
 #: No piece crosses a new line, or a space that follows another character.
 CHUNK = re.compile(r"\n| *[^ \n]+| +")
 NEVER = np.int32(2**31 - 1)
@@ -48,6 +50,7 @@ class PieceModel:
         self.byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
         for byte, at in enumerate(self.byte_ids):
             self.bytes[at] = bytes([byte])
+        self.spelt = (np.frombuffer(b"".join(self.bytes), np.uint8), np.fromiter(map(len, self.bytes), np.int64, size))
         # A character that is no piece of its own is kept as size + code point until the end.
         self.chars = np.arange(0x110000, dtype=np.int32) + size
         for name, at in ids.items():
@@ -156,9 +159,11 @@ class PieceModel:
         counts = np.fromiter(map(len, split), np.int64, len(split))
         if not counts.sum():
             return np.zeros(0, np.int32), counts
-        chunks = np.empty(int(counts.sum()), object)
-        chunks[:] = list(chain.from_iterable(split))
+        chunks = np.fromiter(chain.from_iterable(split), object, int(counts.sum()))
+        del split
         codes, distinct = pd.factorize(chunks)
+        # One object per distinct word is enough.
+        chunks = distinct[codes]
         met: list[tuple[np.ndarray, np.ndarray]] = []
         pieces, number = self.segment(distinct, None, 0, met)
         again = codes
@@ -187,9 +192,9 @@ class PieceModel:
             found[occurrence[skipped(gather(merges, candidates, own), draws[occurrence], dropout)]] = True
         return found
 
-    def decode(self, pieces: list[int]) -> str:
+    def decode(self, pieces: np.ndarray) -> str:
         """The text that was encoded, without the space that encoding puts in front."""
-        return b"".join(map(self.bytes.__getitem__, pieces)).decode()[1:]
+        return gather(*self.spelt, pieces)[1:].tobytes().decode() if len(pieces) else ""
 
 
 def skipped(merges: np.ndarray, draws: np.ndarray, dropout: float) -> np.ndarray:
@@ -224,8 +229,7 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = DROPOUT, se
         texts = [text or "" for text in block["text"].to_pylist()]
         pieces, counts = model.encode(texts, block["key"].to_numpy(), dropout)
         offsets = np.concatenate([[0], np.cumsum(counts)])
-        listed = pieces.tolist()
-        equal = [model.decode(listed[start:end]) == text
+        equal = [model.decode(pieces[start:end]) == text
                  for text, start, end in zip(texts, offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
         return {"doc_id": block["doc_id"], "source": block["source"], "n_pieces": counts,
                 "pieces": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(pieces, pa.int32())),
@@ -234,7 +238,7 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = DROPOUT, se
     kinds = dict(docs.select("doc_id", "source").dtypes)
     schema = (f"doc_id {kinds['doc_id']}, source {kinds['source']}, n_pieces long, pieces array<int>, lossless boolean")
     keyed = docs.select("doc_id", "source", "text", F.xxhash64(F.lit(seed), "doc_id").alias("key"))
-    return map_blocks(keyed, ["doc_id", "source", "text", "key"], schema, work)
+    return map_blocks(keyed, ["doc_id", "source", "text", "key"], schema, work, BLOCK_BYTES)
 
 
 def model_file(folder: str | None = None) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.sources.storage import new_run_dir
@@ -33,31 +33,19 @@ RULES = (
 )
 
 
-NO_SPANS = "array<struct<start:int,end:int,rule:string>>"
+STEPS = "array<struct<rule:string,gap:int,found:int,counts:boolean>>"
 
 
-def _spans(text: Column, rule: Rule) -> Column:
-    """Matches of one rule as ``(start, end, rule)`` in code points.
-
-    The pieces between matches and the matches alternate, so adding up their lengths
-    gives every offset.
-    """
+def _steps(text: Column, rule: Rule) -> Column:
+    """Lengths of a text's pieces between matches of one rule and of the matches after them."""
     pattern = F.lit(rule.pattern)
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     tested = F.regexp_extract_all(text, pattern, F.lit(rule.group))
-    steps = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), matches.alias("found"), tested.alias("tested"))
-    none = F.array().cast(NO_SPANS)
-
-    def add(state: Column, step: Column) -> Column:
-        start = state["at"] + F.length(step["gap"])
-        end = start + F.length(step["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(rule.key).alias("rule"))
-        counts = F.length(step["tested"]) >= rule.least
-        return F.struct(F.coalesce(end, start).alias("at"),
-                        F.when(counts, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
-
-    walked = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
-    return F.when(text.rlike(rule.pattern), walked).otherwise(none)
+    pieces = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), matches.alias("found"), tested.alias("tested"))
+    steps = F.transform(pieces, lambda piece: F.struct(
+        F.lit(rule.key).alias("rule"), F.length(piece["gap"]).alias("gap"), F.length(piece["found"]).alias("found"),
+        (F.length(piece["tested"]) >= rule.least).alias("counts")))
+    return F.when(text.rlike(rule.pattern), steps).otherwise(F.array().cast(STEPS))
 
 
 def scan_blobs(versions: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -76,9 +64,16 @@ def scan_blobs(versions: DataFrame, ledger: DataFrame | None = None, rules: tupl
         left = F.array_except(keys, F.coalesce("done", F.array().cast("array<string>")))
         todo = versions.join(done, "blob", "left").select("blob", "text", left.alias("todo")).filter(F.size("todo") > 0)
     blobs = todo.groupBy("blob").agg(F.first("text").alias("text"), F.first("todo").alias("scanned"))
-    found = [F.when(F.array_contains("scanned", rule.key), _spans(F.col("text"), rule))
-             .otherwise(F.array().cast(NO_SPANS)) for rule in rules]
-    return blobs.select("blob", "scanned", F.concat(*found).alias("spans"))
+    steps = [F.when(F.array_contains("scanned", rule.key), _steps(F.col("text"), rule))
+             .otherwise(F.array().cast(STEPS)) for rule in rules]
+    walked = blobs.select("blob", "scanned", F.posexplode_outer(F.concat(*steps)).alias("at", "step")).select(
+        "blob", "scanned", "at", "step.*")
+    # Pieces and matches alternate, so their running length is where each match ends.
+    end = F.sum(F.col("gap") + F.coalesce("found", F.lit(0))).over(
+        Window.partitionBy("blob", "rule").orderBy("at")).cast("int")
+    span = F.struct((F.col("end") - F.col("found")).alias("start"), "end", "rule")
+    return walked.withColumn("end", end).groupBy("blob").agg(
+        F.first("scanned").alias("scanned"), F.collect_list(F.when(F.col("counts"), span)).alias("spans"))
 
 
 def find_secrets(docs: DataFrame, ledger_path: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:

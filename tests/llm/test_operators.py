@@ -205,7 +205,7 @@ def test_languages_of_held_out_texts(spark):
     rows = [(at, words(30, at, sounds[lang]), lang) for at, lang in enumerate(list(sounds) * 40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = language_id.train(docs.filter("doc_id % 3 != 1 or doc_id < 9"), per_language=20)
-    tests = spark.createDataFrame([*rows, (900, None, None), (901, "123 %%", None)], docs.schema)
+    tests = spark.createDataFrame([*rows, (900, None, None), (901, "123 %% ½ ² ①", None)], docs.schema)
     found = by_id(language_id.identify_languages(tests, model))
     assert sum(found[at].lang_pred == lang for at, _, lang in rows) > 0.95 * len(rows)
     assert all(0 <= row.score <= 1 for row in found.values())
@@ -274,6 +274,27 @@ def test_secrets_are_scanned_once_per_text_and_rule_version(spark, tmp_path):
     assert spark.read.parquet(ledger).count() == 8
 
 
+def test_spans_of_crowded_texts_match_plain_expressions(spark, tmp_path):
+    rng = random.Random(9)
+    # Made-up credentials and checksums, many to a text.
+    parts = ["token=abcdefgh{0:04d}", "secret: short", "AKIA{0:016d}", "{0:032x}", "{0:031x}", "é plain", "Api_Key = 'x{0:08d}'"]
+    texts = ["".join(rng.choice(parts).format(at) + rng.choice(" \n,") for at in range(size)) for size in (5, 300, 4_000)]
+    found = by_id(secret_scan.find_secrets(
+        spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), f"{tmp_path}/ledger"))
+    for at, text in enumerate(texts):
+        want = [(m.start(), place, m.end(), rule.kind) for place, rule in enumerate(secret_scan.RULES, 1)
+                for m in re.finditer(rule.pattern, text) if len(m[rule.group]) >= rule.least]
+        assert [tuple(span) for span in found[at].spans] == sorted(want)
+
+
+def test_spans_clear_of_others_match_a_pairwise_check():
+    rng = random.Random(3)
+    spans, taken = ([(0, start, start + rng.randrange(1, 9)) for start in rng.choices(range(300), k=60)] for _ in range(2))
+    want = [span for span in spans if all(span[2] <= other[1] or other[2] <= span[1] for other in taken)]
+    assert 0 < len(want) < 60 and personal_data.clear_of(iter(spans), taken) == want
+    assert personal_data.clear_of(iter(spans), []) == spans
+
+
 def test_captures_are_judged_by_the_list_of_their_time(spark):
     entries = spark.createDataFrame([
         ("bad.example", "2024-01-10", "block"), ("bad.example", "2024-02-10", "none"),
