@@ -1,6 +1,7 @@
 """Table writes: replace, replace one date, append, create-if-missing, checkpoint record.
 
-Tables are Parquet folders. Writes go data first, then derived tables, then the
+A table is a Parquet folder, given by its path, or a catalog table, given by its name
+(``database.table``, without a slash). Writes go data first, then derived tables, then the
 ledger and checkpoint, so a crash leads to a replay that insert-only merges and
 per-date replacement absorb.
 """
@@ -9,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def is_named(table: str) -> bool:
+    """Whether a table is given by its catalog name and not by its path."""
+    return "/" not in table
+
+
 def _schema_path(path: str) -> str:
     # Spark readers skip names starting with '_', so the schema record sits inside the table.
     return f"{path}/_schema"
@@ -45,7 +52,9 @@ def run_concurrently(*writes) -> None:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a table is stored at ``path``, even one created empty."""
+    """True when a table is stored at ``path`` or under that name, even one created empty."""
+    if is_named(path):
+        return spark.catalog.tableExists(path)
     if stored_schema(spark, path) is not None:
         return True
     try:
@@ -55,16 +64,35 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table, using its recorded schema so an empty table reads as empty."""
-    schema = stored_schema(spark, path)
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a table by path or name; a recorded schema lets an empty table read as empty."""
+    if is_named(path):
+        return spark.table(path)
+    schema = schema or stored_schema(spark, path)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
 
 
 def replace_table(df: DataFrame, path: str) -> None:
-    """Replace every row of the table, whatever its dates (static overwrite)."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace every row of the table, whatever its dates.
+
+    A folder is overwritten in place. A catalog table gets a new location, and only then
+    its name points there: readers find the old rows or the new ones, never none, and
+    ``df`` may be computed from the old ones. Former locations are left to the
+    warehouse's own clean-up.
+    """
+    if not is_named(path):
+        df.write.mode("overwrite").parquet(path)
+        return
+    spark = df.sparkSession
+    database, name = path.split(".")
+    location = f"{spark.catalog.getDatabase(database).locationUri}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(location)
+    if spark.catalog.tableExists(path):
+        spark.sql(f"alter table {path} set location '{location}'")
+        spark.catalog.refreshTable(path)
+    else:
+        spark.catalog.createTable(path, path=location, source="parquet", schema=df.schema)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str = "file_date") -> None:
@@ -74,6 +102,12 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str = "file_date
     ``partition_col`` in parts of even size, so the files of a date grow with its rows
     and not with the number of tasks.
     """
+    if is_named(path):
+        ensure_table(df.sparkSession, df, path, partition_col)
+        columns = [*(name for name in df.columns if name != partition_col), partition_col]
+        gathered = df.hint("rebalance", F.col(partition_col)).select(*columns)
+        gathered.write.insertInto(path, overwrite=True)
+        return
     (
         df.hint("rebalance", F.col(partition_col)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -87,7 +121,11 @@ def append_rows(df: DataFrame, path: str, partition_col: str | None = None) -> N
     writer = df.write.mode("append")
     if partition_col:
         writer = writer.partitionBy(partition_col)
-    writer.parquet(path)
+    if is_named(path):
+        # The option is kept with the table, for the overwrites of ``replace_partitions``.
+        writer.saveAsTable(path, format="parquet", partitionOverwriteMode="dynamic")
+    else:
+        writer.parquet(path)
 
 
 def append_history(df: DataFrame, path: str, replace_date: bool = False,
@@ -113,6 +151,9 @@ def ensure_table(spark: SparkSession, df: DataFrame, path: str,
     """
     if table_exists(spark, path):
         return False
+    if is_named(path):
+        append_rows(spark.createDataFrame([], df.schema), path, partition_col)
+        return True
     record = spark.createDataFrame([(df.schema.json(),)], "schema string")
     record.coalesce(1).write.mode("ignore").text(_schema_path(path))
     return True
@@ -160,7 +201,7 @@ def mark_processed(files: DataFrame, ledger: str, archive_folder: str, job: str,
         files.select("file_id", "path", "modification_time", "file_date"), archive_folder, landing_folder
     ).withColumn("job", F.lit(job))
     if table_exists(files.sparkSession, ledger):
-        rows = rows.join(files.sparkSession.read.parquet(ledger).select("file_id"), "file_id", "left_anti")
+        rows = rows.join(read_stored(files.sparkSession, ledger).select("file_id"), "file_id", "left_anti")
     append_rows(rows, ledger)
 
 
@@ -171,7 +212,7 @@ def pending_files(spark: SparkSession, files: DataFrame, ledger: str) -> DataFra
     """
     if not table_exists(spark, ledger):
         return files
-    done = spark.read.parquet(ledger).select("path", "modification_time")
+    done = read_stored(spark, ledger).select("path", "modification_time")
     return files.join(done, ["path", "modification_time"], "left_anti")
 
 

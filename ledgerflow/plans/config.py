@@ -55,3 +55,18 @@ class WorkbookInputs:
     account_map: DataFrame | None = None
     loan_rows: DataFrame | None = None
     funnel_rows: DataFrame | None = None
+
+
+@dataclass
+class TableStore:
+    """Where a job keeps its tables: below one folder, or by name in a catalog database.
+
+    ``table`` gives the path or name that readers and writers take. Working copies and
+    checkpoints always lie below ``root``.
+    """
+
+    root: str
+    database: str | None = None
+
+    def table(self, name: str) -> str:
+        return f"{self.root}/{name}" if self.database is None else f"{self.database}.{name}"

@@ -13,7 +13,6 @@ file loaded. No pending file is a quiet no-op.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +37,7 @@ from ledgerflow.operators.funnel import (
     sheet_route,
     source_candidates,
 )
-from ledgerflow.plans.config import DEFAULT, Inputs, JobConfig, WorkbookInputs
+from ledgerflow.plans.config import DEFAULT, Inputs, JobConfig, TableStore, WorkbookInputs
 from ledgerflow.sources.checkpoint import after_watermark, read_watermark
 from ledgerflow.sources.landing import loan_files, with_load_key
 from ledgerflow.sources.storage import new_run_dir
@@ -49,16 +48,17 @@ from ledgerflow.sources.workbooks import decode_values, header_cells, named_line
 MISSING_TEXTS = ["NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan"]
 
 
-@dataclass
-class FunnelStore:
-    """Tables the funnel job keeps under one folder."""
+# What a run keeps for itself; never catalog tables.
+WORKING_COPIES = ("pending_files", "gate_staging", "checkpoint")
 
-    root: str
+
+class FunnelStore(TableStore):
+    """Tables the funnel job keeps, each an attribute such as ``loan_history``."""
 
     def __getattr__(self, name: str) -> str:
-        if name.startswith("_") or name == "root":
+        if name.startswith("_") or name in ("root", "database"):
             raise AttributeError(name)
-        return f"{self.root}/{name}"
+        return f"{self.root}/{name}" if name in WORKING_COPIES else self.table(name)
 
 
 def classify_loan_files(manifest: DataFrame, headers: DataFrame, cfg: JobConfig) -> tuple[DataFrame, DataFrame]:
@@ -84,7 +84,7 @@ def _stored_with_keys(spark: SparkSession, store: FunnelStore) -> DataFrame | No
     """Stored history lines of committed files, with the load key of their file."""
     if not (sinks.table_exists(spark, store.loan_history) and sinks.table_exists(spark, store.ledger)):
         return None
-    ledger = with_load_key(spark.read.parquet(store.ledger)).select("file_id", "load_key")
+    ledger = with_load_key(sinks.read_stored(spark, store.ledger)).select("file_id", "load_key")
     return sinks.read_stored(spark, store.loan_history).join(ledger, "file_id")
 
 
@@ -101,7 +101,7 @@ def lines_between(lines: DataFrame, files: DataFrame) -> DataFrame:
 def _current_state(spark: SparkSession, store: FunnelStore) -> DataFrame | None:
     """Latest stored line per loan, from the state table (or rebuilt once from history)."""
     if sinks.table_exists(spark, store.loan_state):
-        return spark.read.parquet(store.loan_state)
+        return sinks.read_stored(spark, store.loan_state)
     stored = _stored_with_keys(spark, store)
     return latest_state(stored) if stored is not None else None
 
@@ -111,8 +111,11 @@ def _replace_from(df: DataFrame, path: str) -> None:
 
     The new rows are first written as Parquet next to the table (the job's own
     staging copy, overwritten each run), which cuts the lineage, so the final
-    overwrite no longer reads the files it replaces.
+    overwrite no longer reads the files it replaces. A catalog table needs no such copy.
     """
+    if sinks.is_named(path):
+        sinks.replace_table(df, path)
+        return
     staging = f"{path}__next"
     df.write.mode("overwrite").parquet(staging)
     sinks.replace_table(df.sparkSession.read.parquet(staging), path)
@@ -127,7 +130,7 @@ def _was_interrupted(spark: SparkSession, store: FunnelStore) -> bool:
     """Whether the latest run began to write its tables and never reached its ledger."""
     if not sinks.table_exists(spark, store.runs):
         return False
-    last = spark.read.parquet(store.runs).agg(F.max(F.struct("run_id", "committed")).alias("last")).first().last
+    last = sinks.read_stored(spark, store.runs).agg(F.max(F.struct("run_id", "committed")).alias("last")).first().last
     return not last.committed
 
 
@@ -136,7 +139,7 @@ def _sync_checkpoint(spark: SparkSession, store: FunnelStore, cfg: JobConfig, wa
     """Write the checkpoint as the greatest file_date the ledger holds, if it moved."""
     if not sinks.table_exists(spark, store.ledger):
         return
-    latest = spark.read.parquet(store.ledger).agg(F.max("file_date").alias("d")).first().d
+    latest = sinks.read_stored(spark, store.ledger).agg(F.max("file_date").alias("d")).first().d
     if latest is not None and (watermark is None or latest > watermark):
         sinks.write_checkpoint(spark, store.checkpoint, cfg.funnel_job, latest, now)
 
@@ -176,8 +179,10 @@ def run_loan_funnel(spark: SparkSession, inputs: Inputs | WorkbookInputs, manife
     else:
         state = _current_state(spark, store)
     _note_run(spark, store, run_id, committed=False)
-    prior = prior_from_state(state) if state is not None else None
-    decided = gate(conform_loan_rows(lines_between(inputs.loan_rows, files), files), prior)
+    lines = conform_loan_rows(lines_between(inputs.loan_rows, files), files)
+    # Few of the stored loans have new lines; the rest stay out of the gate's shuffles.
+    prior = None if state is None else prior_from_state(state.join(lines.select("loan_id").distinct(), "loan_id", "left_semi"))
+    decided = gate(lines, prior)
     staged = f"{store.gate_staging}/{run_id}"
     decided.write.parquet(staged)
     decided = spark.read.parquet(staged)
@@ -203,7 +208,7 @@ def run_loan_funnel(spark: SparkSession, inputs: Inputs | WorkbookInputs, manife
             "file_id", "row_no", "loan_id", "file_date", "reason", "latest_status"
         )
         if rejections_exist:
-            seen = spark.read.parquet(store.gate_rejections).join(files.select("file_id"), "file_id", "left_semi")
+            seen = sinks.read_stored(spark, store.gate_rejections).join(files.select("file_id"), "file_id", "left_semi")
             dropped = merge_insert(dropped, seen, ["file_id", "row_no"])
         sinks.append_rows(dropped, store.gate_rejections)
 
@@ -226,7 +231,7 @@ def run_loan_funnel(spark: SparkSession, inputs: Inputs | WorkbookInputs, manife
     def write_rollup() -> None:
         new_rollup = rollup(accepted).select(*ROLLUP_COLUMNS)
         if committed_rollup:
-            new_rollup = rollup(spark.read.parquet(store.loan_funnel).unionByName(new_rollup))
+            new_rollup = rollup(sinks.read_stored(spark, store.loan_funnel).unionByName(new_rollup))
         _replace_from(new_rollup.select(*ROLLUP_COLUMNS), store.loan_funnel)
 
     sinks.run_concurrently(write_history, write_quarantine, write_channels, write_state, write_rollup)
@@ -265,7 +270,7 @@ def read_rollup(spark: SparkSession, store: FunnelStore) -> DataFrame:
     """The loan rollup table; empty when nothing was ever loaded."""
     if not sinks.table_exists(spark, store.loan_funnel):
         return spark.createDataFrame([], ROLLUP_SCHEMA)
-    return spark.read.parquet(store.loan_funnel).select(*ROLLUP_COLUMNS)
+    return sinks.read_stored(spark, store.loan_funnel).select(*ROLLUP_COLUMNS)
 
 
 def first_run(spark: SparkSession, root: str, job: str = "loan-funnel") -> FunnelStore:

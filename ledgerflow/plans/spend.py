@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from ledgerflow.operators.spend import (
     snapshot_rows,
     typed_txn_rows,
 )
-from ledgerflow.plans.config import DEFAULT, Inputs, JobConfig, WorkbookInputs
+from ledgerflow.plans.config import DEFAULT, Inputs, JobConfig, TableStore, WorkbookInputs
 from ledgerflow.sources.landing import latest_file, spend_files
 from ledgerflow.sources.storage import new_run_dir
 from ledgerflow.sources.workbooks import decode_values, header_cells, named_lines
@@ -54,39 +53,32 @@ class UnboundColumns(RuntimeError):
     """A sheet of the chosen workbook lacks a column the job binds by name."""
 
 
-@dataclass
-class SpendStore:
-    """Tables the spend job keeps under one folder."""
-
-    root: str
+class SpendStore(TableStore):
+    """Tables the spend job keeps."""
 
     @property
     def snapshot(self) -> str:
-        return f"{self.root}/snapshot"
+        return self.table("snapshot")
 
     @property
     def history(self) -> str:
-        return f"{self.root}/snapshot_history"
+        return self.table("snapshot_history")
 
     @property
     def coverage(self) -> str:
-        return f"{self.root}/coverage"
+        return self.table("coverage")
 
     @property
     def audit(self) -> str:
-        return f"{self.root}/run_audit"
+        return self.table("run_audit")
 
     @property
     def ledger(self) -> str:
-        return f"{self.root}/processed_files"
+        return self.table("processed_files" if self.database is None else "spend_processed_files")
 
     @property
     def rejected(self) -> str:
-        return f"{self.root}/rejected_files"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/unmapped_accounts"
+        return self.table("rejected_files" if self.database is None else "spend_rejected_files")
 
 
 def check_bound_columns(headers: DataFrame, file_id: int) -> None:
@@ -136,7 +128,7 @@ def run_spend_snapshot(spark: SparkSession, inputs: Inputs | WorkbookInputs, sto
                              [c.file_date])
 
     sinks.replace_table(snapshot.select(*SNAPSHOT_COLUMNS), store.snapshot)
-    written = spark.read.schema(SNAPSHOT_SCHEMA).parquet(store.snapshot)
+    written = sinks.read_stored(spark, store.snapshot, SNAPSHOT_SCHEMA)
     # One snapshot row per mapping row: the seeded rows are the rows to export.
     # Both counts are cheap: Parquet footers, and one file's lines re-aggregated.
     rows = written.count()
@@ -243,7 +235,7 @@ def read_history(spark: SparkSession, store: SpendStore) -> DataFrame:
     """The snapshot history; empty when no date was written yet."""
     if not sinks.table_exists(spark, store.history):
         return _empty(spark)
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(store.history).select(*SNAPSHOT_COLUMNS)
+    return sinks.read_stored(spark, store.history, SNAPSHOT_SCHEMA).select(*SNAPSHOT_COLUMNS)
 
 
 # Registered queries -------------------------------------------------------------

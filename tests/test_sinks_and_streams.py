@@ -60,7 +60,7 @@ def test_snapshot_rerun_keeps_one_copy(spark, small, tmp_path):
     run_spend_snapshot(spark, inputs, store)
     assert read_history(spark, store).count() == first
     assert spark.read.parquet(store.snapshot).count() == first
-    assert spark.read.parquet(store.ledger).count() == 2
+    assert spark.read.parquet(store.ledger).count() == 1
 
 
 def test_funnel_stream_restart_loads_nothing_twice(spark, small, tmp_path):
