@@ -74,6 +74,15 @@ def header_collisions(headers: DataFrame) -> DataFrame:
     )
 
 
+def colliding_files(headers: DataFrame, files: DataFrame) -> DataFrame:
+    """Ids of ``files`` with a sheet on which two headers bind to one column.
+
+    Blank header cells bind to no column, so two of them are no collision.
+    """
+    own = headers.join(files.select("file_id"), "file_id", "left_semi")
+    return header_collisions(own).filter("column_name != ''").select("file_id").distinct()
+
+
 def conform_loan_rows(loan_rows: DataFrame, files: DataFrame) -> DataFrame:
     """Customer-level lines of ``files`` with loan key, file date and step dates.
 

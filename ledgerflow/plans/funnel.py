@@ -26,9 +26,9 @@ from ledgerflow.operators.funnel import (
     HISTORY_COLUMNS,
     ROLLUP_COLUMNS,
     SOURCE_HISTORY_COLUMNS,
+    colliding_files,
     conform_loan_rows,
     gate,
-    header_collisions,
     latest_state,
     merge_insert,
     merge_states,
@@ -64,10 +64,7 @@ class FunnelStore(TableStore):
 def classify_loan_files(manifest: DataFrame, headers: DataFrame, cfg: JobConfig) -> tuple[DataFrame, DataFrame]:
     """Split the loan files into loadable (dated, headers bind) and rejected with a reason."""
     files = loan_files(manifest, cfg.loan_folder)
-    routed_headers = headers.filter(sheet_route("sheet_name").isNotNull())
-    collided = header_collisions(routed_headers.join(files.select("file_id"), "file_id", "left_semi"))
-    # Blank header cells bind to no column, so two of them are no collision.
-    collided_ids = collided.filter("column_name != ''").select("file_id").distinct()
+    collided_ids = colliding_files(headers.filter(sheet_route("sheet_name").isNotNull()), files)
     dated = files.filter(F.col("file_date").isNotNull())
     loadable = dated.join(collided_ids, "file_id", "left_anti")
     rejected = files.filter(F.col("file_date").isNull()).select(

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.functions.dates import base_name
 from ledgerflow.functions.headers import normalize_header
 from ledgerflow.functions.text import strip_unicode
 from ledgerflow.operators import sinks
+from ledgerflow.operators.funnel import colliding_files, header_collisions
 from ledgerflow.operators.spend import (
     SNAPSHOT_COLUMNS,
     account_metrics,
@@ -28,7 +30,7 @@ from ledgerflow.operators.spend import (
     typed_txn_rows,
 )
 from ledgerflow.plans.config import DEFAULT, Inputs, JobConfig, TableStore, WorkbookInputs
-from ledgerflow.sources.landing import latest_file, spend_files
+from ledgerflow.sources.landing import LOCK_PREFIX, latest_file, spend_files
 from ledgerflow.sources.storage import new_run_dir
 from ledgerflow.sources.workbooks import decode_values, header_cells, named_lines
 
@@ -50,7 +52,7 @@ class WorkbookTooLarge(RuntimeError):
 
 
 class UnboundColumns(RuntimeError):
-    """A sheet of the chosen workbook lacks a column the job binds by name."""
+    """A sheet of the chosen workbook lacks a column the job binds by name, or two headers share one."""
 
 
 class SpendStore(TableStore):
@@ -82,13 +84,17 @@ class SpendStore(TableStore):
 
 
 def check_bound_columns(headers: DataFrame, file_id: int) -> None:
-    """Fail when a sheet of the file lacks a spend column by header name.
+    """Fail when a sheet of the file lacks a spend column by header name, or has a column twice.
 
     Columns bind by name, never by position; extra columns are fine. Files without
     recorded headers are not checked.
     """
+    own = headers.filter(F.col("file_id") == file_id)
+    collided = header_collisions(own).filter("column_name != ''").first()
+    if collided:
+        raise UnboundColumns(f"file {file_id}: {collided.headers} headers of {collided.sheet_name!r} are {collided.column_name}")
     names = (
-        headers.filter(F.col("file_id") == file_id)
+        own
         .groupBy("sheet_name")
         .agg(F.collect_set(normalize_header("header")).alias("names"))
     )
@@ -112,7 +118,7 @@ def run_spend_snapshot(spark: SparkSession, inputs: Inputs | WorkbookInputs, sto
     run before anything is written.
     """
     files = spend_files(inputs.landing_files, cfg.spend_folder, cfg.as_of)
-    chosen = latest_file(files).collect()
+    chosen = latest_file(files.filter(~base_name("path").startswith(LOCK_PREFIX))).collect()
     if not chosen:
         return _empty(spark)
     c = chosen[0]
@@ -175,6 +181,21 @@ def history_for_files(spark: SparkSession, inputs: Inputs | WorkbookInputs, winn
     return history_rows(inputs.account_map, metrics, [r.file_date for r in chosen])
 
 
+def refuse_files(files: DataFrame, headers: DataFrame, refused: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split spend files into those to load and those refused, with ``file_id, path, reason``.
+
+    Refused are files above the intake limit, files with colliding headers, and those in
+    ``refused`` (``file_id, reason``).
+    """
+    reasons = colliding_files(headers, files).withColumn("reason", F.lit("header_collision")).union(
+        files.filter("too_large").select("file_id", F.lit("too_large")))
+    if refused is not None:
+        reasons = reasons.union(refused.select("file_id", "reason"))
+    reasons = reasons.groupBy("file_id").agg(F.max("reason").alias("reason"))
+    return (files.join(reasons, "file_id", "left_anti"),
+            files.join(reasons, "file_id").select("file_id", "path", "reason"))
+
+
 def last_loaded(files: DataFrame) -> DataFrame:
     """The accepted file that a replay in upload order loads last."""
     return files.filter(~F.col("too_large")).orderBy(
@@ -186,16 +207,11 @@ def run_spend_backfill(spark: SparkSession, inputs: Inputs | WorkbookInputs, sto
     """Rebuild the history as if every accepted spend file had been loaded in upload order.
 
     Each date keeps the snapshot of its last accepted upload, and the last file loaded is
-    the current snapshot. Files above the limit, and those in ``refused`` (``file_id,
-    reason``), are reported in the rejection table and skipped. Accepted files are
-    recorded in the ledger after the writes.
+    the current snapshot. Files that ``refuse_files`` refuses are reported in the
+    rejection table and skipped. Accepted files are recorded in the ledger after the writes.
     """
     files = spend_files(inputs.landing_files, cfg.spend_folder, cfg.as_of)
-    rejected = files.filter("too_large").select("file_id", "path", F.lit("too_large").alias("reason"))
-    if refused is not None:
-        rejected = rejected.union(
-            files.filter(~F.col("too_large")).join(refused, "file_id").select("file_id", "path", "reason"))
-        files = files.join(refused, "file_id", "left_anti")
+    files, rejected = refuse_files(files, inputs.sheet_headers, refused)
     sinks.replace_table(rejected, store.rejected)
     history = history_for_files(spark, inputs, accepted_winners(files))
     sinks.append_history(history.select(*SNAPSHOT_COLUMNS), store.history, replace_date=True)

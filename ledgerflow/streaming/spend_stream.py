@@ -1,7 +1,6 @@
 """The spend snapshot job as a stream over the landing manifest.
 
-Every micro-batch takes its new spend workbooks in upload order: files above the
-intake limit are reported and skipped, each business date's rows are replaced by
+Every micro-batch takes its new spend workbooks in upload order: refused files are reported and skipped, each business date's rows are replaced by
 its last accepted upload, and the current snapshot becomes the newest accepted
 file's rows. The stream checkpoint keeps a restart from reprocessing any file.
 """
@@ -21,6 +20,7 @@ from ledgerflow.plans.spend import (
     history_for_files,
     last_loaded,
     read_history,
+    refuse_files,
 )
 from ledgerflow.sources.landing import spend_files
 from ledgerflow.sources.storage import new_run_dir
@@ -31,10 +31,8 @@ def load_spend_batch(spark: SparkSession, inputs: Inputs, batch: DataFrame, stor
                      cfg: JobConfig = DEFAULT) -> None:
     """Apply one micro-batch of landed drops to the snapshot and its history."""
     files = spend_files(batch, cfg.spend_folder, cfg.as_of)
-    sinks.append_rows(
-        files.filter("too_large").select("file_id", "path", F.lit("too_large").alias("reason")),
-        store.rejected,
-    )
+    files, rejected = refuse_files(files, inputs.sheet_headers)
+    sinks.append_rows(rejected, store.rejected)
     winners = accepted_winners(files)
     newest = last_loaded(files).select("file_date").collect()
     if not newest:
@@ -45,7 +43,7 @@ def load_spend_batch(spark: SparkSession, inputs: Inputs, batch: DataFrame, stor
         F.col("file_date") == F.lit(newest[0].file_date)
     )
     sinks.replace_table(current.select(*SNAPSHOT_COLUMNS), store.snapshot)
-    sinks.mark_processed(files.filter(~F.col("too_large")), store.ledger,
+    sinks.mark_processed(files, store.ledger,
                          cfg.spend_archive_folder, cfg.spend_job, cfg.spend_folder)
 
 
