@@ -43,8 +43,13 @@ def positioned_profiles(snapshot: DataFrame, cfg: JobConfig = DEFAULT) -> DataFr
 
 def stage_bodies(snapshot: DataFrame, store_root: str, cfg: JobConfig = DEFAULT,
                  responses: DataFrame | None = None) -> None:
-    """Write the request bodies of an export, sorted by batch; with recorded answers if given."""
-    payloads = batch_payloads(positioned_profiles(snapshot, cfg))
+    """Write the request bodies of an export of snapshot rows; see ``stage_profiles``."""
+    stage_profiles(positioned_profiles(snapshot, cfg), store_root, responses)
+
+
+def stage_profiles(profiles: DataFrame, store_root: str, responses: DataFrame | None = None) -> None:
+    """Write the request bodies of numbered profiles, sorted by batch; with recorded answers if given."""
+    payloads = batch_payloads(profiles)
     if responses is not None:
         payloads = with_answers(payloads, responses)
     payloads.repartitionByRange("batch_no").sortWithinPartitions("batch_no").write.parquet(f"{store_root}/bodies")

@@ -177,6 +177,30 @@ def find_stalled(funnel: DataFrame) -> DataFrame:
     )
 
 
+def booked_value_report(spark: SparkSession, root: str) -> DataFrame:
+    """Booked loans and their amount per channel, month of booking and current status."""
+    store = first_run(spark, root)
+    funnel = read_rollup(spark, store)
+    if not sinks.table_exists(spark, store.loan_state):
+        return booked_value(funnel, funnel.select("loan_id", F.col("booked_status").alias("status")))
+    state = sinks.read_stored(spark, store.loan_state)
+    return booked_value(funnel, state.select("loan_id", F.col("latest.s").alias("status")))
+
+
+def booked_value(funnel: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Sum up the booked loans of a rollup by their latest status (``loan_id, status``).
+
+    The rollup's own status is a text maximum that hides approvals. Every booked loan counts
+    once; a missing amount adds 0.
+    """
+    booked = funnel.filter("bookings is not null").join(statuses, "loan_id", "left")
+    return booked.groupBy(
+        loan_source("loan_id").alias("source"), F.trunc("bookings", "month").alias("month"),
+        strip_unicode("status").alias("status"),
+    ).agg(F.count(F.lit(1)).alias("loans"),
+          F.sum(F.coalesce(F.nanvl("booked_amount", F.lit(0.0)), F.lit(0.0))).alias("booked_amount"))
+
+
 def _all_dated_lines(inputs: Inputs) -> DataFrame:
     files = loan_files(inputs.landing_files, DEFAULT.loan_folder).filter(F.col("file_date").isNotNull())
     return conform_loan_rows(inputs.loan_rows, with_load_key(files))

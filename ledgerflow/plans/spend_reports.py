@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import DECIMAL_PATTERN, parse_decimal, strip_space, strip_unicode
@@ -10,7 +10,7 @@ from ledgerflow.operators import sinks
 from ledgerflow.operators.graph import account_components, component_sizes
 from ledgerflow.operators.spend import account_metrics, typed_txn_rows
 from ledgerflow.plans.config import DEFAULT, Inputs
-from ledgerflow.plans.spend import SpendStore, run_spend_backfill
+from ledgerflow.plans.spend import SpendStore, run_spend_backfill, spend_history_backfill
 from ledgerflow.sources.landing import spend_files
 from ledgerflow.sources.storage import new_run_dir
 
@@ -203,3 +203,38 @@ def spend_file_summary(spark: SparkSession, root: str) -> DataFrame:
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ["lines", "accounts", "junk_amounts", "junk_deciles"]],
         F.coalesce("total_spends", F.lit(0.0)).alias("total_spends"),
     )
+
+
+def unchanged_periods(history: DataFrame) -> DataFrame:
+    """Periods in which an account's metrics stayed the same, from a history with a row for every date.
+
+    Repeated rows count once. A pair of account and user has at most one row per date, so
+    its window is bounded by the calendar, and one shuffle serves all steps.
+    """
+    pair = ["account_num", "user_id"]
+    rows = history.repartition(*pair).dropDuplicates([*pair, "file_date"])
+    by_date = Window.partitionBy(*pair).orderBy("file_date")
+
+    def before(name: str) -> Column:
+        return F.lag(name).over(by_date)
+
+    same = (
+        (F.col("number_of_transactions") == before("number_of_transactions"))
+        & F.col("emi_prop_decile_count").eqNullSafe(before("emi_prop_decile_count"))
+        & (F.abs(F.col("total_spends") - before("total_spends")) <= 0.005)
+    )
+    first = F.struct("file_date", "total_spends", "number_of_transactions", "emi_prop_decile_count")
+    periods = (
+        rows.withColumn("starts", F.when(F.coalesce(same, F.lit(False)), 0).otherwise(1))
+        .withColumn("period", F.sum("starts").over(by_date)).groupBy(*pair, "period")
+        .agg(F.min(first).alias("first"), F.max("file_date").alias("valid_to"))
+    )
+    latest = history.agg(F.max("file_date")).first()[0]
+    return periods.select(*pair, F.col("first.file_date").alias("valid_from"), "valid_to", "first.total_spends",
+                          "first.number_of_transactions", "first.emi_prop_decile_count",
+                          (F.col("valid_to") == F.lit(latest)).alias("current"))
+
+
+def profile_periods(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot history of every spend workbook as periods of unchanged metrics."""
+    return unchanged_periods(spend_history_backfill(spark, root))
