@@ -1,21 +1,9 @@
-"""Conform decoded sheet lines to declared, typed columns bound by name.
-
-``bind_lines`` (in ``ledgerflow.sources.workbooks``) names each line's cells by its
-sheet's normalised headers. Here those cells are projected to a declared schema:
-a column the sheet lacks becomes NULL, text is cast with ``try_cast`` so dirty
-cells become NULL instead of failing the job, and undeclared cells are ignored.
-"""
+"""Declared columns and types of the funnel workbooks' sheets, bound by header name."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from ledgerflow.operators.funnel import STEPS
 
-# Spend sheet columns as the spend job reads them: kept as typed text, parsed later.
-SPEND_LINE_COLUMNS = {"mt_acct": "string", "txn_amount": "string", "emi_prop_decile": "string"}
-
 # Customer-level sheet columns: step flags stay text, so '1.0' and ' Yes ' survive.
 CUSTOMER_LINE_COLUMNS = {
     "source": "string", "customer_id": "string", **{s: "string" for s in STEPS},
@@ -25,28 +13,3 @@ CUSTOMER_LINE_COLUMNS = {
 
 # Funnel sheet columns: one count per step and the conversion rate.
 FUNNEL_LINE_COLUMNS = {"source": "string", **{s: "bigint" for s in STEPS}, "conversion_pct": "double"}
-
-
-def ensure_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add each declared column the frame lacks, as a typed NULL."""
-    missing = {c: F.lit(None).cast(t) for c, t in columns.items() if c not in df.columns}
-    return df.withColumns(missing) if missing else df
-
-
-def project_cells(bound: DataFrame, columns: dict[str, str], keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed columns from a ``cells`` map, by name; absent cells are NULL.
-
-    Numbers stored as text cast by value ('1.0' to 1 for integers fails and gives
-    NULL, as a count must be whole).
-    """
-    cells = F.col("cells")
-    return bound.select(*keep, *[cells[c].try_cast(t).alias(c) for c, t in columns.items()])
-
-
-def project_typed(df: DataFrame, spec: dict[str, tuple[str, str]]) -> DataFrame:
-    """Select, rename and cast columns: ``{output: (input, type)}``; absent inputs are NULL."""
-    out = []
-    for name, (source, type_) in spec.items():
-        col = F.col(source).try_cast(type_) if source in df.columns else F.lit(None).cast(type_)
-        out.append(col.alias(name))
-    return df.select(*out)

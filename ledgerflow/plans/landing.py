@@ -1,7 +1,7 @@
 """Reports on the landing folders: what each job would pick up, skip or refuse.
 
-All of them read only the file manifest (and the saved checkpoint), never file
-contents, so they stay cheap however large the drops are.
+All but ``decode_workbooks`` read only the file manifest (and the saved checkpoint),
+never file contents, so they stay cheap however large the drops are.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from ledgerflow.sources.landing import (
     manifest,
     spend_files,
 )
+from ledgerflow.sources.storage import new_run_dir
+from ledgerflow.sources.workbooks import decode_values
 
 # Days after its business date's start (UTC) past which a funnel upload counts as late.
 LATE_AFTER_DAYS = 3
@@ -171,3 +173,14 @@ def missing_step_columns(spark: SparkSession, root: str) -> DataFrame:
     )
     missing = F.array_except(F.array(*[F.lit(s) for s in STEPS]), F.coalesce("_names", F.array()))
     return sheets.select("file_id", "sheet_name", F.explode(missing).alias("step"))
+
+
+def decode_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Header and line rows of every sheet of every readable workbook file, cells as text."""
+    folder = new_run_dir(spark, "decoded-workbooks")
+    decode_values(Inputs(spark, root).workbook_files).write.parquet(folder)
+    decoded = spark.read.parquet(folder)
+    # Rows read before the damage may come with a damaged file, which is left out whole.
+    damaged = decoded.filter("not readable").select("file_id").distinct()
+    kind = F.when(F.col("row_no") == 0, "header").otherwise("line").alias("kind")
+    return decoded.join(damaged, "file_id", "left_anti").select("file_id", "sheet_name", "sheet_no", "row_no", kind, "values")

@@ -1,9 +1,9 @@
-"""Workbook drops as Spark rows: the file listing, and sheet rows decoded per file.
+"""Workbook drops as Spark rows: files of a landing folder, and their sheet rows decoded per file.
 
-``scan_files`` lists a landing folder without reading contents. ``read_workbooks``
-decodes the bytes of each file in a task of its own (workbooks cannot be split)
-into one header row and one row per line of every sheet; ``bind_lines`` then names
-each line's cells by its sheet's normalised headers, in Spark.
+``landing_workbooks`` reads a folder, once or as a stream. ``decode_values`` turns the
+bytes of each file into one header row and one row per line of every sheet, in the task
+that holds the file (workbooks cannot be split); ``named_lines`` then names each line's
+cells by its sheet's headers, in Spark.
 """
 
 from __future__ import annotations
@@ -15,118 +15,35 @@ import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerflow.functions.dates import base_name
-from ledgerflow.functions.headers import normalize_header
 from ledgerflow.session import ship_package
 
-FILES_SCHEMA = "path string, name string, modification_time timestamp, length long"
-
-DECODED_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("sheet_name", T.StringType()),
-    T.StructField("sheet_no", T.IntegerType()),
-    T.StructField("row_no", T.IntegerType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("values", T.ArrayType(T.StringType())),
-])
-
-_ARROW = pa.schema([
-    ("path", pa.string()), ("sheet_name", pa.string()), ("sheet_no", pa.int32()),
-    ("row_no", pa.int32()), ("kind", pa.string()), ("values", pa.list_(pa.string())),
-])
+FILES_SCHEMA = "file_id long, path string, modification_time timestamp, length long, content binary"
+# The columns of Spark's own listing of files.
+BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 # Rows per Arrow batch handed back to Spark while a workbook streams out.
 _ROWS_PER_BATCH = 4096
 
 
-def scan_files(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
-    """One row per file directly in ``folder`` whose name matches ``glob`` (case-sensitive).
+def landing_workbooks(spark: SparkSession, folder: str, stream: bool = False, glob: str = "*.xlsx") -> DataFrame:
+    """The files directly in ``folder`` whose name matches ``glob`` (case-sensitive), with their bytes.
 
-    File contents are pruned from the scan; a missing or empty folder gives no rows.
+    As a stream, each file is read once when it has landed. Contents are only read where
+    they are used. ``path`` is ``folder`` as given and the file's name; ``file_id`` is a hash of
+    path and upload time, so a file that is uploaded again counts as new. A missing folder
+    gives no rows.
     """
+    reader = (spark.readStream.schema(BINARY_FILES) if stream else spark.read).format("binaryFile").option(
+        "pathGlobFilter", glob).option("recursiveFileLookup", "false")
     try:
-        listing = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", glob)
-            .option("recursiveFileLookup", "false")
-            .load(folder)
-        )
+        files = reader.load(folder)
     except AnalysisException:
         return spark.createDataFrame([], FILES_SCHEMA)
-    return listing.select(
-        "path", base_name("path").alias("name"),
-        F.col("modificationTime").alias("modification_time"), "length",
-    )
-
-
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    from ledgerflow.sources.xlsx_cells import sheet_rows
-
-    out: list[dict] = []
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        for i, path in enumerate(paths):
-            header_at: dict[int, int] = {}
-            for sheet_no, sheet, number, cells in sheet_rows(contents[i].as_py()):
-                if sheet_no not in header_at:
-                    header_at[sheet_no] = number
-                    out.append({"path": path, "sheet_name": sheet, "sheet_no": sheet_no,
-                                "row_no": 0, "kind": "header", "values": cells})
-                else:
-                    out.append({"path": path, "sheet_name": sheet, "sheet_no": sheet_no,
-                                "row_no": number - header_at[sheet_no], "kind": "line", "values": cells})
-                if len(out) >= _ROWS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(out, schema=_ARROW)
-                    out = []
-    if out:
-        yield pa.RecordBatch.from_pylist(out, schema=_ARROW)
-
-
-def read_workbooks(files: DataFrame) -> DataFrame:
-    """Header and line rows of every sheet of every file in ``files`` (path, content).
-
-    The first non-empty row of a sheet is its header (``row_no`` 0); each later row
-    is a line numbered from 1 by its distance below the header. Cells stay text.
-    Size the input Arrow batches with ``spark.sql.execution.arrow.maxBytesPerBatch``
-    so a few large workbooks do not share one batch.
-    """
-    ship_package(files.sparkSession)
-    return files.select("path", "content").mapInArrow(_decode, DECODED_SCHEMA)
-
-
-def load_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
-    """Decode every matching workbook directly in ``folder``."""
-    try:
-        raw = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", glob)
-            .option("recursiveFileLookup", "false")
-            .load(folder)
-        )
-    except AnalysisException:
-        return spark.createDataFrame([], DECODED_SCHEMA)
-    return read_workbooks(raw)
-
-
-def bind_lines(decoded: DataFrame) -> DataFrame:
-    """Lines with cells named by their sheet's normalised headers: ``cells map<string,string>``.
-
-    Blank headers are dropped. Two headers with one name fail the read, as a sheet
-    whose columns cannot be bound by name must not load.
-    """
-    headers = decoded.filter(F.col("kind") == "header").select(
-        "path", "sheet_no", F.transform("values", lambda h: normalize_header(h)).alias("names")
-    )
-    lines = decoded.filter(F.col("kind") == "line")
-    joined = lines.join(headers, ["path", "sheet_no"])
-    zipped = F.arrays_zip("names", "values").cast("array<struct<k:string,v:string>>")
-    pairs = F.filter(zipped, lambda p: p["k"].isNotNull() & (p["k"] != ""))
-    return joined.select(
-        "path", "sheet_name", "sheet_no", "row_no", F.map_from_entries(pairs).alias("cells"),
-    )
+    path = F.concat(F.lit(folder.rstrip("/") + "/"), base_name("path"))
+    return files.select(F.xxhash64(path, "modificationTime").alias("file_id"), path.alias("path"),
+                        F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
 VALUES_SCHEMA = ("file_id long, sheet_no int, sheet_name string, row_no int, from_1904 boolean, "

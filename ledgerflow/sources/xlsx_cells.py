@@ -2,13 +2,9 @@
 
 A workbook cannot be split, so one task decodes one file; rows are yielded as
 they are parsed, and parsed elements are cleared, so memory stays near the size
-of the shared-string table. Cell text is kept as stored: text cells (shared or
-inline) keep leading zeros, numbers keep their stored digits, booleans read
-TRUE/FALSE, formulas give their cached value. A leading zero that exists only
+of the shared-string table. Text cells (shared or inline) keep their leading
+zeros, numbers read as their value, formulas give their stored result. A leading zero that exists only
 in a cell's display format is not in the data and does not appear.
-
-``sheet_rows`` keeps the stored text of every cell; ``value_rows`` gives its value, as
-the jobs load it.
 """
 
 from __future__ import annotations
@@ -104,19 +100,6 @@ def _rows_of(book: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tu
                 yield number, cells
 
 
-def sheet_rows(content: bytes) -> Iterator[tuple[int, str, int, list[str | None]]]:
-    """Yield ``(sheet_no, sheet_name, row_number, cells)`` for every non-empty row.
-
-    ``row_number`` is the 1-based row of the sheet; ``cells`` are positional, with
-    None for cells that are absent or empty.
-    """
-    with zipfile.ZipFile(io.BytesIO(content)) as book:
-        shared = _shared_strings(book)
-        for sheet_no, (name, part) in enumerate(_sheet_parts(book)):
-            for number, cells in _rows_of(book, part, shared):
-                yield sheet_no, name, number, [text for _, text in cells]
-
-
 def uses_1904_dates(content: bytes) -> bool:
     """Whether the workbook counts its date serials from 1904 instead of 1900."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:

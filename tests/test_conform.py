@@ -1,4 +1,4 @@
-"""Generic merge and projection operators on hand-made frames."""
+"""Generic merge operators on hand-made frames."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.conform import ensure_columns, project_cells, project_typed
 from ledgerflow.operators.funnel import merge_insert, merge_update
 
 DAY = dt.date(2024, 1, 5)
@@ -32,12 +31,3 @@ def test_insert_only_merge_keeps_new_duplicates(spark):
     first = merge_insert(new, None, ["loan_id", "file_date"])
     assert first.count() == 3
     assert merge_insert(new, first, ["loan_id", "file_date"]).count() == 0
-
-
-def test_projection_and_missing_columns(spark):
-    bound = spark.createDataFrame([({"mt_acct": " 007", "txn_amount": "1.5", "extra": "x"},)], "cells map<string,string>")
-    got = project_cells(bound, {"mt_acct": "string", "txn_amount": "double", "emi_prop_decile": "int"}).first()
-    assert tuple(got) == (" 007", 1.5, None)
-    df = spark.createDataFrame([("1", "a")], "n string, s string")
-    assert project_typed(df, {"count": ("n", "bigint"), "name": ("s", "string"), "gone": ("z", "date")}).first() == (1, "a", None)
-    assert ensure_columns(df, {"get_otp": "string", "n": "string"}).columns == ["n", "s", "get_otp"]

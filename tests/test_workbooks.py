@@ -4,10 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import uuid
 import zipfile
+from dataclasses import replace
 
-from ledgerflow.sources.workbooks import bind_lines, read_workbooks
-from ledgerflow.sources.xlsx_cells import sheet_rows
+from ledgerflow.functions.headers import normalize_header
+from ledgerflow.plans.config import DEFAULT
+from ledgerflow.plans.funnel import FunnelStore, decoded_funnel_inputs, read_rollup, run_loan_funnel
+from ledgerflow.plans.landing import decode_workbooks
+from ledgerflow.plans.named_tables import create_database
+from ledgerflow.sources.workbooks import decode_values, landing_workbooks, named_lines
+from ledgerflow.sources.xlsx_cells import value_rows
+from ledgerflow.streaming.workbook_stream import run_workbook_stream
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -45,24 +53,20 @@ def made_up_workbook() -> bytes:
 
 
 def test_cells_keep_their_text():
-    rows = list(sheet_rows(made_up_workbook()))
-    assert rows == [
-        (0, "Jan wk1", 2, ["MT_ACCT", "TXN_AMOUNT", None, "Flag"]),
-        (0, "Jan wk1", 3, ["007", "10.5", None, "TRUE"]),
-        (0, "Jan wk1", 5, [" 0042 ", "2", "#VALUE!"]),
-        (0, "Jan wk1", 6, [None, "n/a"]),
+    assert list(value_rows(made_up_workbook())) == [
+        (0, "Jan wk1", 0, ["MT_ACCT", "TXN_AMOUNT", None, "Flag"]),
+        (0, "Jan wk1", 1, ["007", "10.5", None, "true"]),
+        (0, "Jan wk1", 3, [" 0042 ", "2", None]),
+        (0, "Jan wk1", 4, [None, "n/a"]),
+        (1, "Empty", 0, []),
     ]
 
 
 def test_lines_bind_by_header(spark):
-    files = spark.createDataFrame([("/in/a.xlsx", bytearray(made_up_workbook()))], "path string, content binary")
-    decoded = read_workbooks(files)
-    kinds = sorted((r.kind, r.row_no) for r in decoded.collect())
-    assert kinds == [("header", 0), ("line", 1), ("line", 3), ("line", 4)]
-    bound = {r.row_no: dict(r.cells) for r in bind_lines(decoded).collect()}
-    assert bound[1] == {"mt_acct": "007", "txn_amount": "10.5", "flag": "TRUE"}
-    assert bound[3] == {"mt_acct": " 0042 ", "txn_amount": "2", "flag": None}
-    assert bound[4] == {"mt_acct": None, "txn_amount": "n/a", "flag": None}
+    files = spark.createDataFrame([(1, bytearray(made_up_workbook()))], "file_id long, content binary")
+    lines = named_lines(decode_values(files), normalize_header, ["flag", "mt_acct", "txn_amount", "gone"])
+    found = {row.row_no: (row.flag, row.mt_acct, row.txn_amount, row.gone) for row in lines.collect()}
+    assert found == {1: ("true", "007", "10.5", None), 3: (None, " 0042 ", "2", None), 4: (None, None, "n/a", None)}
 
 
 def made_up_funnel_workbook(from_1904: bool) -> bytes:
@@ -90,8 +94,6 @@ def made_up_funnel_workbook(from_1904: bool) -> bytes:
 
 
 def test_funnel_lines_from_workbook_bytes(spark, tmp_path):
-    from ledgerflow.plans.funnel import FunnelStore, decoded_funnel_inputs
-
     noon, folder = dt.datetime(2024, 1, 5, 12), "/mnt/landing/loans/"
     files = spark.createDataFrame([
         (1, f"{folder}a_2024-01-05.xlsx", noon, 1, bytearray(made_up_funnel_workbook(False))),
@@ -107,3 +109,29 @@ def test_funnel_lines_from_workbook_bytes(spark, tmp_path):
             (file_id, 1, "web", "42", "1", noon, None, None), (file_id, 3, "web", "43", "true", None, None, None)]]
     assert sorted(r.file_id for r in inputs.landing_files.collect()) == [1, 2]
     assert [(r.file_id, r.reason) for r in spark.read.parquet(store.rejected_files).collect()] == [(3, "unreadable")]
+
+
+def test_files_in_a_landing_folder_load_once_or_as_a_stream(spark, tmp_path):
+    folder = tmp_path / "loans"
+    folder.mkdir()
+    for name, content in (("a_2024-01-05.xlsx", made_up_funnel_workbook(False)), ("b_2024-01-06.xlsx", made_up_funnel_workbook(True)),
+                          ("~$a_2024-01-05.xlsx", b"lock"), ("c_2024-01-07.XLSX", b"other")):
+        (folder / name).write_bytes(content)
+    assert landing_workbooks(spark, str(tmp_path / "none")).count() == 0
+    cfg = replace(DEFAULT, loan_folder=str(folder))
+    store = FunnelStore(str(tmp_path / "once"))
+    inputs = decoded_funnel_inputs(spark, landing_workbooks(spark, str(folder)), store, cfg)
+    once = run_loan_funnel(spark, inputs, inputs.landing_files, store, cfg).collect()
+    assert {(row.loan_id, row.file_date.day) for row in once} == {("web_42", 6), ("web_43", 6)}
+    database = f"landing_{uuid.uuid4().hex[:8]}"
+    create_database(spark, database, str(tmp_path / "warehouse"))
+    streamed = FunnelStore(str(tmp_path / "stream"), database)
+    run_workbook_stream(spark, landing_workbooks(spark, str(folder), stream=True), streamed, cfg)
+    assert sorted(map(str, read_rollup(spark, streamed).collect())) == sorted(map(str, once))
+
+
+def test_decoded_sheets_of_the_sample_have_one_header_row_each(spark, small):
+    rows = decode_workbooks(spark, small)
+    headers = rows.filter("kind = 'header'")
+    assert headers.count() == rows.select("file_id", "sheet_no").distinct().count() > 10
+    assert rows.filter("kind = 'line'").count() > headers.count()
