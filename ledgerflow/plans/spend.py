@@ -127,7 +127,10 @@ def run_spend_snapshot(spark: SparkSession, inputs: Inputs | WorkbookInputs, sto
     check_bound_columns(inputs.sheet_headers, c.file_id)
 
     lines = typed_txn_rows(inputs.txn_rows.filter(F.col("file_id") == F.lit(c.file_id)))
-    metrics = account_metrics(lines)
+    # Stored once, so the audit counts them without adding up the workbook again.
+    staged = new_run_dir(spark, "account-metrics")
+    account_metrics(lines).write.parquet(staged)
+    metrics = spark.read.parquet(staged)
     # The intake limit bounds the packed workbook, not its lines, so adaptive execution
     # decides by the measured size whether the metrics are broadcast.
     snapshot = snapshot_rows(inputs.account_map, metrics.withColumn("file_date", F.lit(c.file_date)),
@@ -136,7 +139,7 @@ def run_spend_snapshot(spark: SparkSession, inputs: Inputs | WorkbookInputs, sto
     sinks.replace_table(snapshot.select(*SNAPSHOT_COLUMNS), store.snapshot)
     written = sinks.read_stored(spark, store.snapshot, SNAPSHOT_SCHEMA)
     # One snapshot row per mapping row: the seeded rows are the rows to export.
-    # Both counts are cheap: Parquet footers, and one file's lines re-aggregated.
+    # Both counts come from Parquet footers.
     rows = written.count()
     audit = spark.createDataFrame(
         [(rows, metrics.count(), rows, math.ceil(rows / cfg.batch_size))],
