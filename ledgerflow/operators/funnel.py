@@ -22,6 +22,8 @@ file to be dated after all stored rows, which the checkpoint rule guarantees.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,12 +120,26 @@ def latest_state(lines: DataFrame) -> DataFrame:
         "load_key", "row_no", F.upper("booked_status").alias("s"), "booked_status")).alias("latest"))
 
 
-def merge_states(*states: DataFrame) -> DataFrame:
-    """Latest line per loan over several states (max of the ``latest`` structs)."""
-    union = states[0]
-    for other in states[1:]:
-        union = union.unionByName(other)
-    return union.groupBy("loan_id").agg(F.max("latest").alias("latest"))
+def _merge_by_loan(stored: DataFrame, new: DataFrame, pick: dict[str, Callable[..., Column]]) -> DataFrame:
+    """Join two tables of one row per loan and ``pick`` each column's value from both.
+
+    A join and not an aggregate over both: it leaves stored rows that are bucketed by
+    loan where they lie, and shuffles only the new ones.
+    """
+    old = stored.select("loan_id", *[F.col(name).alias(f"_{name}") for name in pick])
+    return old.join(new, "loan_id", "full").select(
+        "loan_id", *[choose(f"_{name}", name).alias(name) for name, choose in pick.items()])
+
+
+def merge_states(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Latest line per loan of two states (the greater of the ``latest`` structs)."""
+    return _merge_by_loan(stored, new, {"latest": F.greatest})
+
+
+def merge_rollups(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The rollup of two sets of lines from the rollup of each."""
+    return _merge_by_loan(stored, new, {
+        name: F.least if name in STEPS else F.greatest for name in ROLLUP_COLUMNS if name != "loan_id"})
 
 
 def prior_from_state(state: DataFrame) -> DataFrame:

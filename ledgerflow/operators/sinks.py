@@ -73,13 +73,44 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = No
     return reader.parquet(path)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
+def bucket_count(spark: SparkSession, table: str) -> int | None:
+    """Number of buckets of a catalog table; None if it has none."""
+    found = spark.sql(f"describe table extended {table}").filter("col_name = 'Num Buckets'").first()
+    return int(found.data_type) if found else None
+
+
+def _replace_buckets(df: DataFrame, table: str, location: str, key: str) -> None:
+    """Write ``df`` bucketed by ``key`` and point ``table`` to it.
+
+    A new table gets one bucket per shuffle partition of the session, and keeps that
+    number. Only a table's own definition can carry buckets, so the rows are written
+    under a passing name, which then becomes the table or is given up.
+    """
+    spark = df.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    exists = spark.catalog.tableExists(table)
+    buckets = bucket_count(spark, table) if exists else partitions
+    if buckets < partitions:
+        # Joins then shuffle to more partitions than buckets; gather each bucket again.
+        df = df.repartition(buckets, key)
+    passing = f"{table}_{uuid.uuid4().hex[:12]}"
+    df.write.bucketBy(buckets, key).saveAsTable(passing, format="parquet", path=location)
+    if exists:
+        spark.sql(f"alter table {table} set location '{location}'")
+        spark.catalog.refreshTable(table)
+        spark.sql(f"drop table {passing}")
+    else:
+        spark.sql(f"alter table {passing} rename to {table}")
+
+
+def replace_table(df: DataFrame, path: str, key: str | None = None) -> None:
     """Replace every row of the table, whatever its dates.
 
     A folder is overwritten in place. A catalog table gets a new location, and only then
     its name points there: readers find the old rows or the new ones, never none, and
     ``df`` may be computed from the old ones. Former locations are left to the
-    warehouse's own clean-up.
+    warehouse's own clean-up. With ``key``, a new catalog table is bucketed by it: joins
+    on that column then read the table where it lies, without a shuffle.
     """
     if not is_named(path):
         df.write.mode("overwrite").parquet(path)
@@ -87,6 +118,9 @@ def replace_table(df: DataFrame, path: str) -> None:
     spark = df.sparkSession
     database, name = path.split(".")
     location = f"{spark.catalog.getDatabase(database).locationUri}/{name}-{uuid.uuid4().hex[:12]}"
+    if key is not None and (not spark.catalog.tableExists(path) or bucket_count(spark, path)):
+        _replace_buckets(df, path, location, key)
+        return
     df.write.parquet(location)
     if spark.catalog.tableExists(path):
         spark.sql(f"alter table {path} set location '{location}'")

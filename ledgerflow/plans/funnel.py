@@ -31,6 +31,7 @@ from ledgerflow.operators.funnel import (
     gate,
     latest_state,
     merge_insert,
+    merge_rollups,
     merge_states,
     prior_from_state,
     rollup,
@@ -104,14 +105,15 @@ def _current_state(spark: SparkSession, store: FunnelStore) -> DataFrame | None:
 
 
 def _replace_from(df: DataFrame, path: str) -> None:
-    """Replace a table with rows computed from its own old version.
+    """Replace a table of one row per loan with rows computed from its own old version.
 
     The new rows are first written as Parquet next to the table (the job's own
     staging copy, overwritten each run), which cuts the lineage, so the final
-    overwrite no longer reads the files it replaces. A catalog table needs no such copy.
+    overwrite no longer reads the files it replaces. A catalog table needs no such copy,
+    and is bucketed by loan: the next run joins it without shuffling what is stored.
     """
     if sinks.is_named(path):
-        sinks.replace_table(df, path)
+        sinks.replace_table(df, path, key="loan_id")
         return
     staging = f"{path}__next"
     df.write.mode("overwrite").parquet(staging)
@@ -228,8 +230,8 @@ def run_loan_funnel(spark: SparkSession, inputs: Inputs | WorkbookInputs, manife
     def write_rollup() -> None:
         new_rollup = rollup(accepted).select(*ROLLUP_COLUMNS)
         if committed_rollup:
-            new_rollup = rollup(sinks.read_stored(spark, store.loan_funnel).unionByName(new_rollup))
-        _replace_from(new_rollup.select(*ROLLUP_COLUMNS), store.loan_funnel)
+            new_rollup = merge_rollups(sinks.read_stored(spark, store.loan_funnel), new_rollup)
+        _replace_from(new_rollup, store.loan_funnel)
 
     sinks.run_concurrently(write_history, write_quarantine, write_channels, write_state, write_rollup)
 

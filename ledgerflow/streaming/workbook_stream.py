@@ -34,7 +34,7 @@ def keep_others(spark: SparkSession, table: str, new: DataFrame, loans: DataFram
     """Replace the rows of ``loans`` in a table by ``new``; rows of other loans stay."""
     if sinks.table_exists(spark, table):
         new = spark.table(table).join(loans, "loan_id", "left_anti").unionByName(new)
-    sinks.replace_table(new, table)
+    sinks.replace_table(new, table, key="loan_id")
 
 
 def load_workbook_batch(spark: SparkSession, workbooks: DataFrame, trigger: int, store: FunnelStore,
