@@ -1,9 +1,9 @@
 """Workbook drops as Spark rows: files of a landing folder, and their sheet rows decoded per file.
 
 ``landing_workbooks`` reads a folder, once or as a stream. ``decode_values`` turns the
-bytes of each file into one header row and one row per line of every sheet, in the task
-that holds the file (workbooks cannot be split); ``named_lines`` then names each line's
-cells by its sheet's headers, in Spark.
+bytes of each file into one header row and one row per line of every sheet, with the
+sheets of a file spread over tasks; ``named_lines`` then names each line's cells by its
+sheet's headers, in Spark.
 """
 
 from __future__ import annotations
@@ -55,21 +55,43 @@ _VALUES_ARROW = pa.schema([
 ])
 
 
+SHEETS_SCHEMA = "file_id long, sheet_no int, content binary"
+_SHEETS_ARROW = pa.schema([("file_id", pa.int64()), ("sheet_no", pa.int32()), ("content", pa.binary())])
+
+
+def _split_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    from ledgerflow.sources.xlsx_cells import single_sheets
+
+    def sheets_of(content: bytes) -> Iterator[tuple]:
+        try:
+            yield from single_sheets(content)
+        except Exception:
+            # No readable workbook: passed on as a sheet without content, to be reported.
+            yield None, None
+
+    for batch in batches:
+        for at in range(batch.num_rows):
+            file_id = batch["file_id"][at].as_py()
+            for sheet_no, content in sheets_of(batch["content"][at].as_py()):
+                yield pa.RecordBatch.from_pydict(
+                    {"file_id": [file_id], "sheet_no": [sheet_no], "content": [content]}, schema=_SHEETS_ARROW)
+
+
 def _decode_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from ledgerflow.sources.xlsx_cells import uses_1904_dates, value_rows
 
-    def rows_of(file_id: int, content: bytes) -> Iterator[tuple]:
+    def rows_of(file_id: int, only: int, content: bytes) -> Iterator[tuple]:
         # Whatever a damaged file raises, it is that file's fault: it is reported, not loaded.
         try:
             from_1904 = uses_1904_dates(content)
-            for sheet_no, sheet, row_no, values in value_rows(content):
+            for sheet_no, sheet, row_no, values in value_rows(content, only):
                 yield file_id, sheet_no, sheet, row_no, from_1904, True, values
         except Exception:
             yield file_id, None, None, None, None, False, None
 
     for batch in batches:
         for at in range(batch.num_rows):
-            rows = rows_of(batch["file_id"][at].as_py(), batch["content"][at].as_py())
+            rows = rows_of(*(batch[name][at].as_py() for name in ("file_id", "sheet_no", "content")))
             while chunk := list(islice(rows, _ROWS_PER_BATCH)):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, field.type) for column, field in zip(zip(*chunk), _VALUES_ARROW, strict=True)],
@@ -82,9 +104,13 @@ def decode_values(files: DataFrame) -> DataFrame:
     A file that is no readable workbook gives a row with ``readable`` false; rows read
     before the damage may come with it, so callers leave out such files whole.
     """
-    ship_package(files.sparkSession)
-    # Decoding costs far more than moving the bytes, so files spread over all tasks.
-    return files.select("file_id", "content").repartition("file_id").mapInArrow(_decode_values, VALUES_SCHEMA)
+    spark = files.sparkSession
+    ship_package(spark)
+    # Decoding costs far more than the packed bytes suggest. A stated number of partitions
+    # keeps adaptive execution from gathering small sheets in few tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sheets = files.select("file_id", "content").mapInArrow(_split_sheets, SHEETS_SCHEMA)
+    return sheets.repartition(tasks, "file_id", "sheet_no").mapInArrow(_decode_values, VALUES_SCHEMA)
 
 
 def header_cells(decoded: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Cell text of every sheet of an .xlsx workbook, streamed from its XML parts.
 
-A workbook cannot be split, so one task decodes one file; rows are yielded as
-they are parsed, and parsed elements are cleared, so memory stays near the size
-of the shared-string table. Text cells (shared or inline) keep their leading
+``single_sheets`` takes a workbook apart into its sheets, so that each can be decoded by
+itself. Rows are yielded as they are parsed, and parsed elements are cleared, so memory
+stays near the size of the shared-string table. Text cells (shared or inline) keep their leading
 zeros, numbers read as their value, formulas give their stored result. A leading zero that exists only
 in a cell's display format is not in the data and does not appear.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import io
 import posixpath
+import shutil
 import zipfile
 from collections.abc import Iterator
 from decimal import Decimal
@@ -20,6 +21,10 @@ _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _DOC_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
+# Parts that every sheet of a workbook needs.
+_STRINGS = "xl/sharedStrings.xml"
+_COMMON_PARTS = ["xl/workbook.xml", "xl/_rels/workbook.xml.rels", _STRINGS]
+
 
 def _column_index(ref: str) -> int:
     """0-based column of a cell reference such as 'C12'."""
@@ -38,11 +43,10 @@ def _text_of(element: ET.Element) -> str:
 
 
 def _shared_strings(book: zipfile.ZipFile) -> list[str]:
-    name = "xl/sharedStrings.xml"
-    if name not in book.namelist():
+    if _STRINGS not in book.namelist():
         return []
     strings = []
-    with book.open(name) as stream:
+    with book.open(_STRINGS) as stream:
         for _, element in ET.iterparse(stream):
             if element.tag == f"{_MAIN}si":
                 strings.append(_text_of(element))
@@ -119,15 +123,39 @@ def _value_text(kind: str, text: str | None) -> str | None:
     return str(int(Decimal(text.strip()))) if value.is_integer() else repr(value)
 
 
-def value_rows(content: bytes) -> Iterator[tuple[int, str, int, list[str | None]]]:
+def single_sheets(content: bytes) -> Iterator[tuple[int, bytes]]:
+    """Yield ``(sheet_no, content)`` per sheet, the content with the cells of that sheet only.
+
+    Each keeps the workbook's own list of sheets, settings and shared strings. Parts are
+    copied in pieces, so a sheet is never held unpacked.
+    """
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        sheets = [part for _, part in _sheet_parts(book)]
+        if len(sheets) == 1:
+            yield 0, content
+            return
+        common = [name for name in _COMMON_PARTS if name in book.namelist()]
+        for sheet_no, sheet in enumerate(sheets):
+            packed = io.BytesIO()
+            with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as single:
+                for name in [*common, sheet]:
+                    with book.open(name) as source, single.open(name, "w", force_zip64=True) as target:
+                        shutil.copyfileobj(source, target)
+            yield sheet_no, packed.getvalue()
+
+
+def value_rows(content: bytes, only: int | None = None) -> Iterator[tuple[int, str, int, list[str | None]]]:
     """Yield ``(sheet_no, sheet_name, row_no, values)``: headers as row 0, then the lines.
 
     The first row with a filled cell holds the headers; lines are numbered by their
-    distance below it. A sheet without rows gives an empty header row.
+    distance below it. A sheet without rows gives an empty header row. With ``only``, the
+    other sheets are left out.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         shared = _shared_strings(book)
         for sheet_no, (name, part) in enumerate(_sheet_parts(book)):
+            if only not in (None, sheet_no):
+                continue
             first = None
             for number, cells in _rows_of(book, part, shared):
                 if any(text for _, text in cells):

@@ -8,13 +8,15 @@ import uuid
 import zipfile
 from dataclasses import replace
 
+from pyspark.sql import functions as F
+
 from ledgerflow.functions.headers import normalize_header
 from ledgerflow.plans.config import DEFAULT
 from ledgerflow.plans.funnel import FunnelStore, decoded_funnel_inputs, read_rollup, run_loan_funnel
 from ledgerflow.plans.landing import decode_workbooks
 from ledgerflow.plans.named_tables import create_database
 from ledgerflow.sources.workbooks import decode_values, landing_workbooks, named_lines
-from ledgerflow.sources.xlsx_cells import value_rows
+from ledgerflow.sources.xlsx_cells import single_sheets, uses_1904_dates, value_rows
 from ledgerflow.streaming.workbook_stream import run_workbook_stream
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -69,6 +71,44 @@ def test_lines_bind_by_header(spark):
     assert found == {1: ("true", "007", "10.5", None), 3: (None, " 0042 ", "2", None), 4: (None, None, "n/a", None)}
 
 
+def made_up_long_workbook(sheets: int, lines: int) -> bytes:
+    # Made up for the test: sheets of numbered lines under one header, dates counted from 1904.
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        listed = "".join(f'<sheet name="part {n}" sheetId="{n + 1}" r:id="r{n}"/>' for n in range(sheets))
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><workbookPr date1904="1"/>'
+                   f"<sheets>{listed}</sheets></workbook>")
+        targets = "".join(f'<Relationship Id="r{n}" Target="worksheets/s{n}.xml"/>' for n in range(sheets))
+        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/'
+                   f'2006/relationships">{targets}</Relationships>')
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}"><si><t>Amount</t></si></sst>')
+        for n in range(sheets):
+            rows = "".join(f'<row r="{r + 2}"><c><v>{n * lines + r}</v></c></row>' for r in range(lines))
+            z.writestr(f"xl/worksheets/s{n}.xml", f'<worksheet xmlns="{MAIN}"><sheetData><row r="1"><c t="s"><v>0</v></c>'
+                       f"</row>{rows}</sheetData></worksheet>")
+    return buf.getvalue()
+
+
+def test_sheets_taken_apart_hold_the_same_rows():
+    for content in (made_up_workbook(), made_up_long_workbook(3, 5), made_up_long_workbook(1, 2), made_up_long_workbook(0, 0)):
+        parts = list(single_sheets(content))
+        assert [row for number, part in parts for row in value_rows(part, number)] == list(value_rows(content))
+        assert {uses_1904_dates(part) for _, part in parts} <= {uses_1904_dates(content)}
+
+
+def test_one_workbook_is_decoded_by_several_tasks(spark):
+    content = made_up_long_workbook(24, 40)
+    damaged = made_up_long_workbook(2, 3)
+    at = damaged.index(b"xl/worksheets/s1.xml") + 40
+    damaged = damaged[:at] + b"?" * 8 + damaged[at + 8:]
+    files = spark.createDataFrame([(1, bytearray(content)), (2, bytearray(damaged)), (3, None)], "file_id long, content binary")
+    rows = decode_values(files.coalesce(1)).withColumn("task", F.spark_partition_id()).collect()
+    long = [row for row in rows if row.file_id == 1]
+    assert len({row.task for row in long}) > 1
+    assert sorted(int(row["values"][0]) for row in long if row.row_no) == list(range(24 * 40))
+    assert {row.file_id for row in rows if not row.readable} == {2, 3}
+
+
 def made_up_funnel_workbook(from_1904: bool) -> bytes:
     # Made up for the test: a customer-level sheet with typed cells, a serial date, an
     # error cell, a text for a missing value and a column without a header.
