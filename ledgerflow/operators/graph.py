@@ -2,12 +2,12 @@
 
 Each account starts labelled with itself. A round gives every user the smallest
 label among its accounts, then every account the smallest label among its users
-(and its own), then lets each account jump to its label's own label (a label is
-itself an account of the component). Jumping halves long chains each round, so
+(and its own). Unless that changed nothing, each account then jumps to its label's own
+label (a label is itself an account of the component). Jumping halves long chains each round, so
 rounds grow with the logarithm of a chain's length rather than with it. Labels only
-decrease, so rounds stop when none changes. Every step is a join or an aggregate
-that partially aggregates before its shuffle, so a user or account with very many
-links never lands whole in one task. Each round's labels are written as a table in
+decrease, so rounds stop when none changes. Aggregates are partial before their shuffle,
+and the accounts of one label are dealt over many tasks for the jump, so neither a user
+with very many links nor a very large cluster lands whole in one task. Each round's labels are written as a table in
 the shared folder, which cuts the lineage.
 """
 
@@ -21,6 +21,24 @@ from pyspark.sql import functions as F
 from ledgerflow.sources.storage import new_run_dir
 
 
+# Tasks over which the accounts of one label are dealt for a jump.
+SPREAD = 32
+
+
+def jump_labels(labels: DataFrame) -> DataFrame:
+    """Give each account (``account_num, label``) the label of its label's own account.
+
+    Only labels that move take part, one row each, and these are repeated per part of a
+    label's accounts.
+    """
+    moving = labels.filter("label < account_num").select(F.col("account_num").alias("label"), F.col("label").alias("_to"))
+    moves = labels.select("label").distinct().join(moving, "label").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    dealt = labels.withColumn("_part", F.pmod(F.xxhash64("account_num"), F.lit(SPREAD)).cast("int"))
+    return dealt.join(moves, ["label", "_part"], "left").select(
+        "account_num", F.coalesce("_to", "label").alias("label"))
+
+
 def account_components(mapping: DataFrame) -> DataFrame:
     """``account_num -> cluster_id`` (smallest account_num of its component, text order).
 
@@ -45,28 +63,13 @@ def account_components(mapping: DataFrame) -> DataFrame:
             edges.join(user_labels, "user_id")
             .groupBy("account_num").agg(F.min("label").alias("offered"))
         )
-        proposed = labels.join(offered, "account_num", "left").select(
-            "account_num", "label", F.least("label", F.coalesce("offered", "label")).alias("_new")
-        )
-        hop = proposed.select(F.col("account_num").alias("_new"), F.col("_new").alias("_hop"))
-        updated = (
-            proposed.join(hop, "_new", "left")
-            .select(
-                "account_num",
-                F.least("_new", F.coalesce("_hop", "_new")).alias("new_label"),
-                "label",
-            )
-            .select(
-                "account_num",
-                F.col("new_label").alias("label"),
-                (F.col("new_label") < F.col("label")).alias("_changed"),
-            )
-        )
-        updated = stage(updated, f"labels_{round_no}")
-        changed = updated.filter("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if not changed:
-            return labels.withColumnRenamed("label", "cluster_id")
+        proposed = stage(labels.join(offered, "account_num", "left").select(
+            "account_num", F.least("label", "offered").alias("label"),
+            F.coalesce(F.col("offered") < F.col("label"), F.lit(False)).alias("_changed"),
+        ), f"proposed_{round_no}")
+        if proposed.filter("_changed").isEmpty():
+            return proposed.select("account_num", F.col("label").alias("cluster_id"))
+        labels = stage(jump_labels(proposed.drop("_changed")), f"labels_{round_no}")
 
 
 def component_sizes(mapping: DataFrame, components: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +19,8 @@ class JobConfig:
     archive_folder: str = "/mnt/landing/processed/"
     spend_archive_folder: str = "/mnt/landing/spend_processed/"
     # Date used when a spend file name carries no readable day and month; its year
-    # is the year given to every day-month name.
-    as_of: dt.date = dt.date(2024, 6, 30)
+    # is the year given to every day-month name. By default the day of the run.
+    as_of: dt.date = field(default_factory=dt.date.today)
     funnel_job: str = "loan_funnel_daily"
     spend_job: str = "spend_snapshot_daily"
     batch_size: int = 1000
@@ -30,7 +30,8 @@ class JobConfig:
     range_batches: int = 200
 
 
-DEFAULT = JobConfig()
+# Settings for the sample tables, whose file names lie in 2024.
+DEFAULT = JobConfig(as_of=dt.date(2024, 6, 30))
 
 
 class Inputs:

@@ -95,7 +95,11 @@ def latest_loan_status(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame(
             [], "loan_id string, latest_file_date date, latest_status string, open boolean, only_approval boolean"
         )
-    latest = latest_stored(_history_with_keys(spark, store))
+    return describe_status(latest_stored(_history_with_keys(spark, store)))
+
+
+def describe_status(latest: DataFrame) -> DataFrame:
+    """What the gate accepts next for each loan of ``latest_stored``: anything, an approval only, or nothing."""
     return latest.select(
         "loan_id",
         F.col("prior_date").alias("latest_file_date"),
@@ -262,7 +266,11 @@ def _funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def step_order_violations(spark: SparkSession, root: str) -> DataFrame:
     """Loans whose rollup dates a step before an earlier-listed step."""
-    f = _funnel(spark, root)
+    return find_misordered(_funnel(spark, root))
+
+
+def find_misordered(funnel: DataFrame) -> DataFrame:
+    """The first step of each loan dated before an earlier one, and how many steps it skipped."""
     bad = []
     for i, step in enumerate(STEPS[1:], start=1):
         before = F.greatest(*[F.col(s) for s in STEPS[:i]]) if i > 1 else F.col(STEPS[0])
@@ -272,32 +280,45 @@ def step_order_violations(spark: SparkSession, root: str) -> DataFrame:
     skipped = sum(
         F.when(F.col(s).isNull() & (F.lit(i) < last_reached), 1).otherwise(0) for i, s in enumerate(STEPS)
     )
-    return f.select("loan_id", first_bad.alias("first_bad_step"), skipped.cast("int").alias("skipped_steps")).filter(
+    return funnel.select("loan_id", first_bad.alias("first_bad_step"), skipped.cast("int").alias("skipped_steps")).filter(
         F.col("first_bad_step").isNotNull()
     )
 
 
 def booking_latency(spark: SparkSession, root: str) -> DataFrame:
     """Days from first OTP request to booking, per channel."""
-    f = _funnel(spark, root).filter(F.col("get_otp").isNotNull() & F.col("bookings").isNotNull())
+    return measure_latency(_funnel(spark, root))
+
+
+def measure_latency(funnel: DataFrame) -> DataFrame:
+    """Per channel, the loans with both an OTP request and a booking, and the days between."""
+    booked = funnel.filter(F.col("get_otp").isNotNull() & F.col("bookings").isNotNull())
     days = F.datediff("bookings", "get_otp")
-    return f.groupBy(loan_source("loan_id").alias("source")).agg(
+    return booked.groupBy(loan_source("loan_id").alias("source")).agg(
         F.count(F.lit(1)).alias("loans"), F.avg(days).alias("avg_days"), F.max(days).cast("int").alias("max_days")
     )
 
 
 def step_conversion_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Loans per channel that reached each step."""
-    f = _funnel(spark, root)
-    return f.groupBy(loan_source("loan_id").alias("source")).agg(
+    return count_conversion(_funnel(spark, root))
+
+
+def count_conversion(funnel: DataFrame) -> DataFrame:
+    """Loans of a rollup per channel: all, and those with a date for each step."""
+    return funnel.groupBy(loan_source("loan_id").alias("source")).agg(
         F.count(F.lit(1)).alias("loans"), *[F.count(s).alias(s) for s in STEPS]
     )
 
 
 def daily_first_steps(spark: SparkSession, root: str) -> DataFrame:
     """Per day and step, loans that reached the step for the first time."""
-    f = _funnel(spark, root)
-    long = f.unpivot("loan_id", STEPS, "step", "first_date")
+    return count_first_steps(_funnel(spark, root))
+
+
+def count_first_steps(funnel: DataFrame) -> DataFrame:
+    """Loans of a rollup per step and the date it gives for that step."""
+    long = funnel.unpivot("loan_id", STEPS, "step", "first_date")
     return (
         long.filter(F.col("first_date").isNotNull())
         .groupBy("first_date", "step")
@@ -308,15 +329,20 @@ def daily_first_steps(spark: SparkSession, root: str) -> DataFrame:
 def funnel_sheet_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Desk-report funnel counts against stored customer-level lines, per channel and date."""
     store = first_run(spark, root)
-    keys = ["file_date", "source"]
     if not sinks.table_exists(spark, store.loan_history):
         return spark.createDataFrame(
             [], "file_date date, source string, sheet_get_otp long, line_get_otp long, "
                 "sheet_bookings long, line_bookings long")
-    sheet = sinks.read_stored(spark, store.source_history).groupBy(*keys).agg(
+    return reconcile_counts(sinks.read_stored(spark, store.source_history), sinks.read_stored(spark, store.loan_history))
+
+
+def reconcile_counts(source_history: DataFrame, loan_history: DataFrame) -> DataFrame:
+    """OTP requests and bookings per date and channel, as the desks report them and as the stored lines count them."""
+    keys = ["file_date", "source"]
+    sheet = source_history.groupBy(*keys).agg(
         F.sum("get_otp").alias("sheet_get_otp"), F.sum("bookings").alias("sheet_bookings")
     )
-    lines = sinks.read_stored(spark, store.loan_history).groupBy(
+    lines = loan_history.groupBy(
         "file_date", F.coalesce(strip_unicode("source"), F.lit("nan")).alias("source")
     ).agg(F.count("get_otp").alias("line_get_otp"), F.count("bookings").alias("line_bookings"))
     joined = sheet.join(lines, keys, "full")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import strip_space
-from ledgerflow.operators.graph import account_components, component_sizes
+from ledgerflow.operators.graph import account_components, component_sizes, jump_labels
 from ledgerflow.plans import funnel_reports, spend_reports
 
 
@@ -47,6 +47,17 @@ def test_chains_join_into_one_cluster(spark):
     assert got == union_find(rows)
 
 
+def test_accounts_of_one_label_are_dealt_over_many_parts(spark):
+    # A hub with 3,000 accounts and a long chain that ends in it.
+    hub = [(f"h{i:04}", "hub") for i in range(3000)]
+    chain = [(f"z{i:02}", f"c{i + step}") for i in range(12) for step in (0, 1)] + [("h1500", "c12")]
+    mapping = spark.createDataFrame(hub + chain, "account_num string, user_id string")
+    assert {row.account_num: row.cluster_id for row in account_components(mapping).collect()} == {
+        account: "h0000" for account, _ in hub + chain}
+    labels = spark.createDataFrame([("b", "a"), ("c", "b"), ("a", "a"), ("d", "c")], "account_num string, label string")
+    assert {tuple(row) for row in jump_labels(labels).collect()} == {("a", "a"), ("b", "a"), ("c", "a"), ("d", "b")}
+
+
 def test_clusters_on_odd_sample(spark, odd):
     mapping = spark.read.parquet(f"{odd}/account_map.parquet")
     rows = [(r.account_num, r.user_id) for r in mapping.collect()]
