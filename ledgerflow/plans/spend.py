@@ -82,6 +82,10 @@ class SpendStore(TableStore):
     def rejected(self) -> str:
         return self.table("rejected_files" if self.database is None else "spend_rejected_files")
 
+    @property
+    def quarantine(self) -> str:
+        return self.table("unmapped_accounts")
+
 
 def check_bound_columns(headers: DataFrame, file_id: int) -> None:
     """Fail when a sheet of the file lacks a spend column by header name, or has a column twice.
