@@ -99,3 +99,20 @@ def test_many_dates_equal_one_snapshot_per_date(spark):
     assert sorted(map(tuple, joined.collect()), key=key) == sorted(expected, key=key)
     plan = joined._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate explode") < plan.index("Join")
+
+
+def test_unmapped_keys_get_their_own_table(spark, tmp_path):
+    from ledgerflow.plans.spend_reports import unmapped_accounts
+
+    # Made-up files and lines: one key is mapped, one is not, one is missing.
+    txn = lines(spark, [("007", "5", "2"), (" 999", "4", "4"), ("999", "1.5", "-"), (None, "n/a", "9")])
+    txn.write.parquet(f"{tmp_path}/txn_rows.parquet")
+    spark.createDataFrame(
+        [(1, "/mnt/landing/spend/spend_5Jan_z001.xlsx", dt.datetime(2024, 1, 6), 10)],
+        "file_id long, path string, modification_time timestamp, length long",
+    ).write.parquet(f"{tmp_path}/landing_files.parquet")
+    spark.createDataFrame([("007", "u1")], "account_num string, user_id string").write.parquet(
+        f"{tmp_path}/account_map.parquet")
+    unmapped = unmapped_accounts(spark, str(tmp_path))
+    assert {tuple(row) for row in unmapped.collect()} == {(1, "999", 2, 5.5), (1, None, 1, 0.0)}
+    assert all("/unmapped_accounts/" in name for name in unmapped.inputFiles())
