@@ -208,11 +208,11 @@ def spend_file_summary(spark: SparkSession, root: str) -> DataFrame:
 def unchanged_periods(history: DataFrame) -> DataFrame:
     """Periods in which an account's metrics stayed the same, from a history with a row for every date.
 
-    Repeated rows count once. A pair of account and user has at most one row per date, so
-    its window is bounded by the calendar, and one shuffle serves all steps.
+    Repeated rows count once. The window of a pair of account and user is bounded by the
+    calendar, and one shuffle and one sort serve all steps.
     """
     pair = ["account_num", "user_id"]
-    rows = history.repartition(*pair).dropDuplicates([*pair, "file_date"])
+    count, latest = history.agg(F.count(F.lit(1)), F.max("file_date")).first()
     by_date = Window.partitionBy(*pair).orderBy("file_date")
 
     def before(name: str) -> Column:
@@ -223,16 +223,18 @@ def unchanged_periods(history: DataFrame) -> DataFrame:
         & F.col("emi_prop_decile_count").eqNullSafe(before("emi_prop_decile_count"))
         & (F.abs(F.col("total_spends") - before("total_spends")) <= 0.005)
     )
-    first = F.struct("file_date", "total_spends", "number_of_transactions", "emi_prop_decile_count")
-    periods = (
-        rows.withColumn("starts", F.when(F.coalesce(same, F.lit(False)), 0).otherwise(1))
-        .withColumn("period", F.sum("starts").over(by_date)).groupBy(*pair, "period")
-        .agg(F.min(first).alias("first"), F.max("file_date").alias("valid_to"))
+    whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = (
+        history.repartition(sinks.task_count(count), *pair)
+        .select("*", before("file_date").alias("date_before"), F.max("file_date").over(whole).alias("last_date"),
+                F.coalesce(same, F.lit(False)).alias("same"))
+        .filter("date_before is null or (date_before < file_date and not same)")
     )
-    latest = history.agg(F.max("file_date")).first()[0]
-    return periods.select(*pair, F.col("first.file_date").alias("valid_from"), "valid_to", "first.total_spends",
-                          "first.number_of_transactions", "first.emi_prop_decile_count",
-                          (F.col("valid_to") == F.lit(latest)).alias("current"))
+    # A period lasts until the date before the next one starts.
+    valid_to = F.coalesce(F.lead("date_before").over(by_date), "last_date")
+    return starts.select(*pair, F.col("file_date").alias("valid_from"), valid_to.alias("valid_to"), "total_spends",
+                         "number_of_transactions", "emi_prop_decile_count",
+                         (valid_to == F.lit(latest)).alias("current"))
 
 
 def profile_periods(spark: SparkSession, root: str) -> DataFrame:

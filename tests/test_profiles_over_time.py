@@ -56,3 +56,15 @@ def test_booked_value_counts_each_loan_by_its_latest_status(spark):
     assert sorted(map(tuple, booked_value(funnel, statuses).collect()), key=str) == sorted([
         ("web", day(1), "BOOKED", 2, 10.0), ("web", dt.date(2024, 2, 1), "APPROVED", 1, 5.0),
         ("WEB", day(1), None, 1, 0.0), ("web", day(1), None, 1, 2.0)], key=str)
+
+
+def test_periods_ignore_repeated_rows_and_spread_with_the_history(spark, monkeypatch):
+    from ledgerflow.operators import sinks
+
+    # A made-up account mapped three times, with one change of its metrics.
+    rows = [("a", "u", *value, day(at)) for at, value in enumerate([(5.0, 1, 1), (5.0, 1, 1), (6.0, 2, 1)], 1)] * 3
+    monkeypatch.setattr(sinks, "TASK_ROWS", 2)
+    periods = unchanged_periods(spark.createDataFrame(rows, HISTORY))
+    assert sorted(tuple(row)[2:] for row in periods.collect()) == [
+        (day(1), day(2), 5.0, 1, 1, False), (day(3), day(3), 6.0, 2, 1, True)]
+    assert periods.rdd.getNumPartitions() == 5
