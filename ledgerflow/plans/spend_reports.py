@@ -144,15 +144,18 @@ def spend_change_between_dates(spark: SparkSession, root: str) -> DataFrame:
 def top_spenders(spark: SparkSession, root: str) -> DataFrame:
     """The ten highest-spending mapped accounts per date (ties: smaller account_num).
 
-    Planned as a grouped limit: every map task keeps only its top ten per date
-    before the shuffle.
+    Planned as a grouped limit: every task keeps only its top ten per date before they
+    are compared. The rows of an account mapped several times share one rank.
     """
-    history = _backfilled(spark, root).select("file_date", "account_num", "total_spends").distinct()
+    history = _backfilled(spark, root)
+    rows = history.select("file_date", "account_num", "total_spends").repartition(
+        sinks.task_count(history.count()), "account_num")
     rank = Window.partitionBy("file_date").orderBy(F.desc("total_spends"), "account_num")
     return (
-        history.withColumn("rank", F.row_number().over(rank))
+        rows.withColumn("rank", F.dense_rank().over(rank))
         .filter(F.col("rank") <= TOP_K)
         .select("file_date", F.col("rank").cast("int"), "account_num", "total_spends")
+        .distinct()
     )
 
 

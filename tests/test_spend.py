@@ -116,3 +116,13 @@ def test_unmapped_keys_get_their_own_table(spark, tmp_path):
     unmapped = unmapped_accounts(spark, str(tmp_path))
     assert {tuple(row) for row in unmapped.collect()} == {(1, "999", 2, 5.5), (1, None, 1, 0.0)}
     assert all("/unmapped_accounts/" in name for name in unmapped.inputFiles())
+
+
+def test_history_reports_spread_with_the_history(spark, small, monkeypatch):
+    from ledgerflow.operators import sinks
+    from ledgerflow.plans import spend_reports
+
+    monkeypatch.setattr(sinks, "TASK_ROWS", 100)
+    for report in (spend_reports.top_spenders, spend_reports.spend_change_between_dates):
+        plan = report(spark, small)._jdf.queryExecution().executedPlan().toString()
+        assert "REPARTITION_BY_NUM" in plan
