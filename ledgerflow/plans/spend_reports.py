@@ -127,18 +127,21 @@ def decile_distribution(spark: SparkSession, root: str) -> DataFrame:
 def spend_change_between_dates(spark: SparkSession, root: str) -> DataFrame:
     """Per account and date, spend and its change since the account's previous date.
 
-    After de-duplication an account has at most one row per date, so each window
-    partition is bounded by the number of dates.
+    An account that is mapped several times repeats its row on each date. The first of
+    them follows the date before, and only that one is kept.
     """
-    history = _backfilled(spark, root).select("account_num", "file_date", "total_spends").distinct()
+    history = _backfilled(spark, root)
+    rows = history.select("account_num", "file_date", "total_spends").repartition(
+        sinks.task_count(history.count()), "account_num")
     prev = Window.partitionBy("account_num").orderBy("file_date")
-    return history.select(
+    return rows.select(
         "account_num",
         "file_date",
         "total_spends",
         F.lag("file_date").over(prev).alias("prev_file_date"),
         F.lag("total_spends").over(prev).alias("prev_total_spends"),
-    ).withColumn("spend_change", F.col("total_spends") - F.col("prev_total_spends"))
+    ).filter("prev_file_date is null or prev_file_date < file_date").withColumn(
+        "spend_change", F.col("total_spends") - F.col("prev_total_spends"))
 
 
 def top_spenders(spark: SparkSession, root: str) -> DataFrame:
