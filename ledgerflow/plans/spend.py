@@ -150,7 +150,7 @@ def run_spend_snapshot(spark: SparkSession, inputs: Inputs | WorkbookInputs, sto
         "seeded_rows long, accounts_aggregated long, export_rows long, export_batches long",
     )
     sinks.run_concurrently(
-        lambda: sinks.append_history(written, store.history, replace_date=True),
+        lambda: sinks.append_history(written, store.history, replace_date=True, sizes={c.file_date: rows}),
         lambda: sinks.replace_table(coverage_stats(written), store.coverage),
         lambda: sinks.replace_table(audit, store.audit),
     )
@@ -188,6 +188,11 @@ def history_for_files(spark: SparkSession, inputs: Inputs | WorkbookInputs, winn
     return history_rows(inputs.account_map, metrics, [r.file_date for r in chosen])
 
 
+def history_sizes(accounts: DataFrame, winners: DataFrame) -> dict[dt.date, int]:
+    """Rows that the history gets on the date of each winning file: one per mapping row."""
+    return dict.fromkeys([row.file_date for row in winners.select("file_date").collect()], accounts.count())
+
+
 def refuse_files(files: DataFrame, headers: DataFrame, refused: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split spend files into those to load and those refused, with ``file_id, path, reason``.
 
@@ -220,8 +225,10 @@ def run_spend_backfill(spark: SparkSession, inputs: Inputs | WorkbookInputs, sto
     files = spend_files(inputs.landing_files, cfg.spend_folder, cfg.as_of)
     files, rejected = refuse_files(files, inputs.sheet_headers, refused)
     sinks.replace_table(rejected, store.rejected)
-    history = history_for_files(spark, inputs, accepted_winners(files))
-    sinks.append_history(history.select(*SNAPSHOT_COLUMNS), store.history, replace_date=True)
+    winners = accepted_winners(files)
+    history = history_for_files(spark, inputs, winners)
+    sinks.append_history(history.select(*SNAPSHOT_COLUMNS), store.history, replace_date=True,
+                         sizes=history_sizes(inputs.account_map, winners))
     newest = last_loaded(files).select("file_date").collect()
     if newest:
         current = read_history(spark, store).filter(F.col("file_date") == F.lit(newest[0].file_date))

@@ -68,7 +68,8 @@ def repair_history(spark: SparkSession, inputs: Inputs | WorkbookInputs, store:
         changes = repairs.select("account_num", "file_date", *METRICS).distinct()
         stale = read_history(spark, store).filter(F.col("file_date").isin(touched))
         merged = merge_update(stale, changes, ["account_num", "file_date"], METRICS)
-        sinks.append_history(merged.select(*SNAPSHOT_COLUMNS), store.history, replace_date=True)
+        sinks.append_history(merged.select(*SNAPSHOT_COLUMNS), store.history, replace_date=True,
+                             sizes=dict.fromkeys(touched, inputs.account_map.count()))
     return repairs
 
 

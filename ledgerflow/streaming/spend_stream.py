@@ -18,6 +18,7 @@ from ledgerflow.plans.spend import (
     SpendStore,
     accepted_winners,
     history_for_files,
+    history_sizes,
     last_loaded,
     read_history,
     refuse_files,
@@ -38,7 +39,7 @@ def load_spend_batch(spark: SparkSession, inputs: Inputs, batch: DataFrame, stor
     if not newest:
         return
     history = history_for_files(spark, inputs, winners).select(*SNAPSHOT_COLUMNS)
-    sinks.append_history(history, store.history, replace_date=True)
+    sinks.append_history(history, store.history, replace_date=True, sizes=history_sizes(inputs.account_map, winners))
     current = spark.read.schema(SNAPSHOT_SCHEMA).parquet(store.history).filter(
         F.col("file_date") == F.lit(newest[0].file_date)
     )
