@@ -37,6 +37,16 @@ def test_replacing_a_date_never_doubles_it(spark, tmp_path):
     assert got == [(1, dt.date(2024, 1, 1)), (2, dt.date(2024, 1, 2))]
 
 
+def test_a_large_date_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "TASK_ROWS", 25)
+    rows = spark.sql("select id, date'2024-01-01' + cast(id % 2 as int) as file_date from range(200)")
+    path = str(tmp_path / "h")
+    sinks.replace_partitions(rows, path, sizes={dt.date(2024, 1, 1): 100, dt.date(2024, 1, 2): 100})
+    stored = spark.read.parquet(path)
+    assert sorted(row.id for row in stored.collect()) == list(range(200))
+    assert len(stored.inputFiles()) == 8
+
+
 def test_checkpoint_round_trip(spark, tmp_path):
     path = str(tmp_path / "cp")
     assert read_watermark(sinks.read_checkpoint_file(spark, path), "job").first().last_processed_date is None
