@@ -21,6 +21,18 @@ from ledgerflow.sources.storage import new_run_dir
 from ledgerflow.sources.tables import read_table
 
 
+def leave_out(spark: SparkSession, docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents whose ``doc_id`` is not in ``dropped``.
+
+    The dropped ids are stored first, so Spark knows their size when it plans the join:
+    where they are few, it sends them to the documents instead of shuffling whole texts.
+    """
+    folder = new_run_dir(spark, "dropped")
+    dropped.select("doc_id").write.parquet(folder)
+    stored = spark.read.schema(dropped.select("doc_id").schema).parquet(folder)
+    return docs.join(stored, "doc_id", "left_anti").select(docs.columns)
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are long enough and do not repeat themselves."""
     return keep_rows(docs, lambda block: measure(block)["kept"])
@@ -28,12 +40,12 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text, white space aside: the longest, then the smallest doc_id."""
-    return docs.join(exact_duplicates(docs).filter("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return leave_out(spark, docs, exact_duplicates(docs).filter("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles: the smallest doc_id."""
-    return docs.join(near_duplicates(docs).filter("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return leave_out(spark, docs, near_duplicates(docs).filter("not kept"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
