@@ -12,7 +12,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,22 +72,30 @@ def send_undelivered(spark: SparkSession, store_root: str, send: Callable[[int,
     """
     bodies = spark.read.parquet(f"{store_root}/bodies")
     earlier = read_report(spark, store_root)
-    run_no = (earlier.agg(F.max("run_no")).first()[0] or 0) + 1
-    made = earlier.groupBy("batch_no").agg(F.sum("attempts").cast("int").alias("made"))
-    # Batches go out in order, so all before the first undelivered one are delivered.
-    delivered = earlier.filter("outcome = 'delivered'").agg(F.max("batch_no")).first()[0]
-    start = 0 if delivered is None else delivered + 1
+    # Batches go out in order, so all before the first undelivered one are delivered, and
+    # only that one can have been tried in vain.
+    past = earlier.agg(
+        F.max("run_no").alias("run_no"), F.max(F.when(F.col("outcome") == "delivered", F.col("batch_no"))).alias("delivered")
+    ).first()
+    run_no = (past.run_no or 0) + 1
+    start = 0 if past.delivered is None else past.delivered + 1
+    first = start
+    made = earlier.filter(F.col("batch_no") == first).agg(F.sum("attempts")).first()[0] or 0
     last = bodies.agg(F.max("batch_no")).first()[0]
     path = f"{store_root}/delivery_report"
-    failed = None
-    while last is not None and start <= last and failed is None:
+    failed = False
+    while last is not None and start <= last and not failed:
         end = start + cfg.range_batches
-        batches = bodies.filter((F.col("batch_no") >= start) & (F.col("batch_no") < end)).join(made, "batch_no", "left")
+        batches = bodies.filter((F.col("batch_no") >= start) & (F.col("batch_no") < end)).withColumn(
+            "made", F.when(F.col("batch_no") == first, made).otherwise(0).cast("int"))
         part = f"{path}/run_no={run_no}"
-        deliver_batches(batches, send, cfg.attempts, cfg.delay_s, sleep).write.mode("append").parquet(part)
-        failed = spark.read.schema(REPORT_SCHEMA).parquet(part).filter("outcome = 'failed'").first()
+        seen = Observation()
+        outcomes = deliver_batches(batches, send, cfg.attempts, cfg.delay_s, sleep)
+        outcomes.observe(seen, F.count(F.when(F.col("outcome") == "failed", 1)).alias("failed")).write.mode(
+            "append").parquet(part)
+        failed = seen.get["failed"] > 0
         start = end
-    if failed is not None:
+    if failed:
         skipped = bodies.filter(F.col("batch_no") >= start).select(
             "batch_no", "profiles", F.lit(0).alias("attempts"), F.lit("skipped").alias("outcome"),
             F.array().cast(REPORT_SCHEMA["trail"].dataType).alias("trail"))

@@ -143,3 +143,22 @@ def test_a_resumed_export_sends_only_undelivered_batches(spark, tmp_path):
         (2, 3, 2, "delivered"), (2, 4, 1, "delivered"), (2, 5, 1, "delivered"), (2, 6, 1, "delivered")]
     last = attempt_trail(read_report(spark, str(tmp_path)).filter("run_no = 2 and batch_no = 3")).collect()
     assert [(t.attempt, t.status_code, t.waited_s) for t in last] == [(4, 500, 0), (5, 200, 3)]
+
+
+def test_a_range_of_batches_takes_few_jobs(spark, tmp_path):
+    from ledgerflow.plans.config import JobConfig
+    from ledgerflow.plans.export import send_undelivered, stage_bodies
+
+    answers = spark.createDataFrame([], "batch_no long, attempt int, status_code int")
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+    stage_bodies(snapshot(spark, 600), str(tmp_path), JobConfig(batch_size=100), responses=answers)
+    for ranges in (1, 6):
+        root = tmp_path / str(ranges)
+        root.mkdir()
+        (root / "bodies").symlink_to(tmp_path / "bodies")
+        spark.sparkContext.setJobGroup(root.name, "export")
+        report = send_undelivered(spark, str(root), None, JobConfig(range_batches=6 // ranges))
+        assert report.filter("outcome = 'delivered'").count() == 6
+        jobs.append(len(tracker.getJobIdsForGroup(root.name)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] - jobs[0] <= 5 * 3, jobs
