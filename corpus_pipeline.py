@@ -8,18 +8,21 @@ together, and rows without one are never dropped as copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.blocks import keep_rows
+from ledgerflow.llm.blocks import BITMAP_BITS, has_bit, keep_rows
 from ledgerflow.llm.exact_dedup import exact_duplicates
-from ledgerflow.llm.mixing import mix_sources
+from ledgerflow.llm.mixing import MAX_COPIES, mix_sources
 from ledgerflow.llm.near_dedup import near_duplicates
 from ledgerflow.llm.pieces import encode_pieces, model_file
 from ledgerflow.llm.repetition import measure
 from ledgerflow.sources.storage import new_run_dir
 from ledgerflow.sources.tables import read_table
 
+#: Bits per document in the bitmaps of copies, as long as these stay below BITMAP_BITS.
+PLACES_PER_DOC = 64
+
 
 def leave_out(spark: SparkSession, docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Documents whose ``doc_id`` is not in ``dropped``.
@@ -49,12 +52,37 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them, 0 to 3 times."""
-    taken = mix_sources(docs).filter("copies > 0").select(
-        F.col("doc_id").alias("of_doc"), F.col("source").alias("of_source"), "copies")
-    same = docs["doc_id"].eqNullSafe(taken["of_doc"]) & docs["source"].eqNullSafe(taken["of_source"])
-    return docs.join(taken, same).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        *[docs[name] for name in docs.columns])
+    """Documents as often as the mix of sources takes them, 0 to 3 times.
+
+    Texts stay where they are. Each document reads its copies off bitmaps of hashed ids,
+    which show the most copies of any document with the same hash. The few documents that
+    are taken less often than that are stored and looked up by id.
+    """
+    chosen = mix_sources(docs).select(F.col("doc_id").alias("of_doc"), F.col("source").alias("of_source"), "copies")
+    places = min(BITMAP_BITS, PLACES_PER_DOC * max(1, chosen.count()))
+
+    def place(*names: str) -> Column:
+        return F.pmod(F.xxhash64(*names), F.lit(places)) + 1
+
+    at = place("of_doc", "of_source")
+    marks = F.broadcast(chosen.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(*[
+        F.bitmap_construct_agg(F.when(F.col("copies") >= n, F.bitmap_bit_position(at))).alias(f"marks_{n}")
+        for n in range(1, MAX_COPIES + 1)]))
+
+    def most(at: Column) -> Column:
+        return sum(has_bit(f"marks_{n}", F.bitmap_bit_position(at)).cast("int") for n in range(1, MAX_COPIES + 1))
+
+    folder = new_run_dir(spark, "fewer-copies")
+    fewer = chosen.join(marks, F.bitmap_bucket_number(at) == marks["bucket"]).filter(F.col("copies") < most(at))
+    fewer.select(chosen.columns).write.parquet(folder)
+    fewer = spark.read.schema(chosen.schema).parquet(folder)
+
+    own = place("doc_id", "source")
+    marked = docs.join(marks, F.bitmap_bucket_number(own) == marks["bucket"]).select(
+        *docs.columns, most(own).alias("most"))
+    same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & F.col("source").eqNullSafe(F.col("of_source"))
+    taken = marked.join(fewer, same, "left").withColumn("taken", F.coalesce("copies", "most")).filter("taken > 0")
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "taken"))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,9 @@ from ledgerflow.session import ship_package
 #: Text bytes that one block of documents holds; a longer document is a block of its own.
 BLOCK_BYTES = 4 << 20
 
+#: Longest bitmap of hashed ids that is sent to every task, whatever the input.
+BITMAP_BITS = 1 << 27
+
 #: Odd multiplier of the rolling hashes, and the constants of the 64-bit finaliser.
 ROLL = np.uint64(0x9E3779B97F4A7C15)
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -108,3 +111,9 @@ def word_count(text: str) -> Column:
     """Number of words of a text column, counted inside Spark; null counts as empty."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\v\f\r"))
     return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, r"[\x20\x09-\x0D]+"))).cast("long")
+
+
+def has_bit(marks: str, bit: Column) -> Column:
+    """Whether ``bit`` is set in a bitmap column made by ``bitmap_construct_agg``."""
+    byte = F.conv(F.hex(F.substring(marks, (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.blocks import ROLL, hash_words, id_type, map_blocks, mix64, split_words, texts_of
+from ledgerflow.llm.blocks import BITMAP_BITS, ROLL, has_bit, hash_words, id_type, map_blocks, mix64, split_words, texts_of
 from ledgerflow.session import ship_package
 from ledgerflow.sources.storage import new_run_dir
 from ledgerflow.sources.tables import read_table
@@ -33,7 +33,6 @@ DEPTH = 5
 FIRST_TREES = 6
 CLOSE = 2
 NEAR = 12
-BITMAP_BITS = 1 << 27
 #: Counters that rank shingles by how rare they are; shingles that share one rank alike.
 COUNTERS = 1 << 20
 #: Pairs that one step of the join on rare shingles makes at once.
@@ -163,12 +162,10 @@ def candidate_sets(nodes: DataFrame, docs: DataFrame, length: int) -> DataFrame:
 
     marked = nodes.groupBy(F.bitmap_bucket_number(place("node")).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place("node"))).alias("marks"))
-    bit = F.bitmap_bit_position(place("doc_id"))
-    byte = F.conv(F.hex(F.substring("marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     likely = (
         docs.select("doc_id", "text", F.bitmap_bucket_number(place("doc_id")).alias("bucket"))
         .join(F.broadcast(marked), "bucket")
-        .filter(F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1)
+        .filter(has_bit("marks", F.bitmap_bit_position(place("doc_id"))))
     )
     folder = new_run_dir(nodes.sparkSession, "near-sets")
     map_blocks(likely, ["doc_id", "text"], f"a {kind}, shingles binary", lambda block: {
