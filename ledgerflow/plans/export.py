@@ -12,7 +12,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,11 +89,11 @@ def send_undelivered(spark: SparkSession, store_root: str, send: Callable[[int,
         batches = bodies.filter((F.col("batch_no") >= start) & (F.col("batch_no") < end)).withColumn(
             "made", F.when(F.col("batch_no") == first, made).otherwise(0).cast("int"))
         part = f"{path}/run_no={run_no}"
-        seen = Observation()
-        outcomes = deliver_batches(batches, send, cfg.attempts, cfg.delay_s, sleep)
-        outcomes.observe(seen, F.count(F.when(F.col("outcome") == "failed", 1)).alias("failed")).write.mode(
+        # Not an Observation: after one, models fitted in the same session can no longer be scored.
+        failures = spark.sparkContext.accumulator(0)
+        deliver_batches(batches, send, cfg.attempts, cfg.delay_s, sleep, failures=failures).write.mode(
             "append").parquet(part)
-        failed = seen.get["failed"] > 0
+        failed = failures.value > 0
         start = end
     if failed:
         skipped = bodies.filter(F.col("batch_no") >= start).select(

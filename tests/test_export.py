@@ -162,3 +162,16 @@ def test_a_range_of_batches_takes_few_jobs(spark, tmp_path):
         jobs.append(len(tracker.getJobIdsForGroup(root.name)))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert jobs[1] - jobs[0] <= 5 * 3, jobs
+
+
+def test_a_model_can_be_scored_after_an_export(spark, tmp_path):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    from ledgerflow.plans.export import run_export
+
+    run_export(spark, snapshot(spark, 20), str(tmp_path), lambda batch_no, attempt, body: 200)
+    rows = spark.range(20).select("id", (F.col("id") % 2).cast("double").alias("label"))
+    features = VectorAssembler(inputCols=["id"], outputCol="features").transform(rows)
+    model = LogisticRegression(maxIter=2).fit(features)
+    assert len(model.transform(features).select("prediction").collect()) == 20
